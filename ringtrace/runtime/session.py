@@ -26,6 +26,8 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One scoring run compiles more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
