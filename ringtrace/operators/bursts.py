@@ -31,30 +31,24 @@ def burst_pairs(transactions: DataFrame, max_gap_s: int, by: Sequence[str] = ())
     within one second, is spread over many tasks. Each cut row is also put at the end of the slice
     before it, which gives that slice's last row its successor.
     """
-    order = [*by, *EVENT_COLUMNS]
-    events = timed_on_ip(transactions).select(*order)
-    cuts = sample_cuts(events, order)
+    on_ip = [*by, "ip_address"]
+    events = timed_on_ip(transactions).select(*by, *EVENT_COLUMNS)
+    cuts = sample_cuts(events, ["unix_time", "row_seq", "acc_num"], within=on_ip)
     if cuts.saw_copies:
         # Only a row with very many copies is drawn twice, and no cut can divide its copies.
-        events = events.groupBy(*order).agg(*named(copies="count(*)"))
+        events = cuts.assign(events.groupBy(*events.columns).agg(*named(copies="count(*)")))
     else:
-        events = events.selectExpr("*", "1L AS copies")
-    successors = (
-        events.sparkSession.range(0, 1, 1, 1)
-        .select(F.posexplode(cuts.rows).alias("slice", "cut"))
-        .selectExpr("cut.*", "1L AS copies", "slice")
-    )
-    in_time = f"OVER (PARTITION BY {listed([*by, 'ip_address'])}, slice ORDER BY unix_time, row_seq)"
-    steps = (
-        cuts.assign(events)
-        .unionByName(successors)
-        .selectExpr(
-            *by,
-            "acc_num",
-            "copies",
-            f"lead(acc_num) {in_time} AS next_acc",
-            f"try_subtract(lead(unix_time) {in_time}, unix_time) AS next_gap",
-        )
+        events = cuts.assign(events.selectExpr("*", "1L AS copies"))
+    if cuts.count:
+        successors = events.sparkSession.range(0, 1, 1, 1).select(F.posexplode(cuts.rows))
+        events = events.unionByName(successors.selectExpr("col.*", "1L AS copies", "pos AS slice"))
+    in_time = f"OVER (PARTITION BY {listed(on_ip)}, slice ORDER BY unix_time, row_seq)"
+    steps = events.selectExpr(
+        *by,
+        "acc_num",
+        "copies",
+        f"lead(acc_num) {in_time} AS next_acc",
+        f"try_subtract(lead(unix_time) {in_time}, unix_time) AS next_gap",
     )
     return (
         steps.selectExpr(

@@ -234,7 +234,8 @@ def _overflow_pairs(seats: DataFrame, pooled_keys: DataFrame, by: Sequence[str])
         .where("NOT array_contains(keys, key_no)")
         .selectExpr("key_no", "acc_num AS src")
     )
-    return unordered(tiled_join(overflow, seats.withColumnRenamed("acc_num", "dst"), ["key_no"]), by)
+    met = tiled_join(overflow, seats.withColumnRenamed("acc_num", "dst"), ["key_no"])
+    return unordered(met.where("src != dst"), by)
 
 
 def _pools(pooled_keys: DataFrame, by: Sequence[str]) -> Pools:

@@ -29,25 +29,24 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
         .groupBy(*keys)
         .agg(*named(left_rows="count_if(is_left)", right_rows="count_if(NOT is_left)"))
         .where("left_rows > 0 AND right_rows > 0")
+        .selectExpr("*", "monotonically_increasing_id() AS key_serial")
     )
     sizes, work = materialize_measured(sizes, matches="sum(double(left_rows) * right_rows)")
     tasks = min(math.ceil((work["matches"] or 1) / MATCHES_PER_TASK), MAX_TASKS)
-    tile = [*keys, "left_strip", "right_strip"]
+    tile = ["key_serial", "left_strip", "right_strip"]
 
     def in_tiles(side: DataFrame, own: str, other: str) -> DataFrame:
         row_hash = f"xxhash64({listed(side.columns)})"
-        return (
-            side.join(sizes, keys)
-            .selectExpr(
-                *side.columns,
-                f"pmod({row_hash}, {own}_rows DIV {TILE_ROWS} + 1) AS {own}_strip",
-                f"explode(sequence(0L, {other}_rows DIV {TILE_ROWS})) AS {other}_strip",
-            )
-            .repartition(tasks, *tile)
+        return side.join(sizes, keys).selectExpr(
+            *side.columns,
+            "key_serial",
+            f"pmod({row_hash}, {own}_rows DIV {TILE_ROWS} + 1) AS {own}_strip",
+            f"explode(sequence(0L, {other}_rows DIV {TILE_ROWS})) AS {other}_strip",
         )
 
-    rights = in_tiles(right, "right", "left").hint("merge")
-    return in_tiles(left, "left", "right").join(rights, tile).drop("left_strip", "right_strip")
+    lefts = in_tiles(left, "left", "right").repartition(tasks, *tile)
+    rights = in_tiles(right, "right", "left").drop(*keys).repartition(tasks, *tile)
+    return lefts.join(rights.hint("merge"), tile).drop(*tile)
 
 
 def with_totals(table: DataFrame, totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:

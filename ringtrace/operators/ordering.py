@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -19,36 +20,50 @@ MAX_CUTS = 32_767
 
 @dataclass(frozen=True)
 class Cuts:
-    """Sampled rows that divide a sort order into slices of similar size.
+    """Sampled rows that divide the large groups of a sorted table into slices of similar size.
 
-    Cut ``i``, counted from 1, is the first row of slice ``i``; slice 0 holds the rows before the
-    first cut. Which rows were drawn affects the balance of tasks, never a result.
+    Cut ``i``, counted from 1, is the first row of slice ``i``. A group without cuts lies wholly in
+    slice 0. Which rows were drawn affects the balance of tasks, never a result.
     """
 
-    order: tuple[str, ...]
+    columns: tuple[str, ...]
     rows: Column
     count: int
+    in_cut_group: str
     saw_copies: bool
 
     def assign(self, table: DataFrame) -> DataFrame:
-        """Add each row's ``slice``, found by a binary search that stays in generated code."""
-        key, current = F.struct(*self.order), F.col("slice")
-        table = table.withColumn("slice", F.lit(0))
-        for bit in reversed(range(self.count.bit_length())):
-            further = current + (1 << bit)
-            reached = F.try_element_at(self.rows, further) <= key
-            table = table.withColumn("slice", F.when(reached, further).otherwise(current))
-        return table
-
-
-def sample_cuts(table: DataFrame, order: Sequence[str]) -> Cuts:
-    """Draw about one cut per ``SLICE_ROWS`` rows, and never more than ``MAX_CUTS``."""
-    keys = table.select(*order)
-    drawn = keys.sample(1 / SLICE_ROWS, seed=SEED).orderBy(F.rand(SEED)).limit(MAX_CUTS)
-    texts = [row[0] for row in drawn.selectExpr("to_json(struct(*))").collect()]
-    distinct = sorted(set(texts))
-    rows = F.sort_array(F.from_json(F.lit(f"[{listed(distinct)}]"), ArrayType(keys.schema)))
-    return Cuts(tuple(order), rows, len(distinct), saw_copies=len(distinct) < len(texts))
+        """Add each row's ``slice``. Only rows of the cut groups pay for the binary search."""
+        if not self.count:
+            return table.withColumn("slice", F.lit(0))
+
+        def advance(found: Column, step: Column) -> Column:
+            reached = F.try_element_at(self.rows, found + step) <= F.struct(*self.columns)
+            return F.when(reached, found + step).otherwise(found)
+
+        steps = F.lit([1 << bit for bit in reversed(range(self.count.bit_length()))])
+        search = F.aggregate(steps, F.lit(0), advance)
+        return table.withColumn("slice", F.when(F.expr(self.in_cut_group), search).otherwise(0))
+
+
+def sample_cuts(table: DataFrame, order: Sequence[str], within: Sequence[str] = ()) -> Cuts:
+    """Draw about one row in ``SLICE_ROWS``, at most ``MAX_CUTS``, and cut the groups drawn twice."""
+    keys, group = table.select(*within, *order), f"xxhash64({listed(['0', *within])})"
+    drawn = (
+        keys.sample(1 / SLICE_ROWS, seed=SEED)
+        .selectExpr(group, "to_json(struct(*))", f"rand({SEED + 1}) AS lot")
+        .orderBy("lot")
+        .take(MAX_CUTS)
+    )
+    large = {name for name, draws in Counter(row[0] for row in drawn).items() if draws > 1}
+    texts = Counter(text for name, text, _ in drawn if name in large)
+    return Cuts(
+        tuple(keys.columns),
+        F.sort_array(F.from_json(F.lit(f"[{listed(texts)}]"), ArrayType(keys.schema))),
+        len(texts),
+        f"{group} IN ({listed(f'{name}L' for name in large)})",
+        saw_copies=texts.total() > len(texts),
+    )
 
 
 def with_position(
@@ -63,7 +78,7 @@ def with_position(
     table, size = materialize_counted(table.withColumn("slice", F.lit(0)))
     earlier = F.lit(0)
     if size > SLICE_ROWS:
-        cuts = sample_cuts(table, [*within, *order])
+        cuts = sample_cuts(table, order, within)
         table = cuts.assign(table)
         earlier = _rows_in_earlier_slices(table, cuts, within)
     place = F.row_number().over(Window.partitionBy(*within, "slice").orderBy(*order))

@@ -6,59 +6,118 @@ over to new ones, and its hidden layer says which suspects behave alike.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from ringtrace.functions.columns import named
 from ringtrace.functions.vectors import cosine
+from ringtrace.kernels.network import Network
 from ringtrace.operators.components import with_component
-from ringtrace.operators.links import Links
+from ringtrace.operators.encoding import describe_ends
+from ringtrace.operators.links import Links, active_members
+from ringtrace.plans.batch import Batch
+from ringtrace.plans.experiments import member_probabilities
+from ringtrace.plans.training import DEFAULT_SETTINGS, TrainingSet, fit, prepare_training
 from ringtrace.runtime.scratch import materialize
+from ringtrace.runtime.session import in_parallel
+from ringtrace.settings import SCORING_LINKS, TRAINING_LINKS, TrainingSettings
 
 
 @dataclass(frozen=True)
 class DiscoveryRules:
-    """How alike linked suspects must be, how many make a group, and how many may be known."""
+    """How alike tied suspects must be, how many make a group, and when a group is not new."""
 
     min_similarity: float = 0.5
     min_accounts: int = 3
     max_known_share: float = 0.25
 
 
+DEFAULT_RULES = DiscoveryRules()
+
+
+def discover_rings(
+    history: DataFrame,
+    incoming: DataFrame,
+    rules: DiscoveryRules = DEFAULT_RULES,
+    settings: TrainingSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Learn what ring members look like from the history, and group the incoming suspects."""
+    batch = Batch(incoming, SCORING_LINKS)
+
+    def learn() -> tuple[TrainingSet, Network]:
+        data = prepare_training(history, binary=True)
+        return data, fit(_without_doubtful_clean_accounts(data, rules), settings).network
+
+    (data, network), neighborhoods = in_parallel(batch.spark, learn, lambda: batch.neighborhoods)
+    suspects = (
+        member_probabilities(neighborhoods, network, data.targets, ["embedding"])
+        .where("flagged AND NOT label <=> 1")
+        .select("acc_num", "member_prob", "embedding")
+    )
+    # One batch shows only some of a ring's ties, so any contact counts, old or new.
+    past = data.batch.links
+    contacts = Links(
+        past.members.unionByName(active_members(batch.counts, TRAINING_LINKS.min_txns)),
+        past.bursts.unionByName(batch.links.bursts),
+    )
+    return propose_rings(suspects, data.targets.where("label = 1"), contacts, rules)
+
+
+def _without_doubtful_clean_accounts(data: TrainingSet, rules: DiscoveryRules) -> TrainingSet:
+    """Keep the clean accounts that share an IP with a group out of the loss.
+
+    An undiscovered ring is labeled clean, and the model would learn to clear exactly that ring.
+    """
+    links = data.batch.links
+    shared = links.key_sizes().where(f"key_type = 'ip' AND accounts >= {rules.min_accounts}")
+    in_groups = links.members.join(materialize(shared), links.key)
+    doubtful = in_groups.selectExpr("acc_num", "0L AS label").distinct()
+    trusted = data.targets.join(doubtful, doubtful.columns, "left_anti")
+    return replace(data, targets=trusted.selectExpr("* EXCEPT (is_test)", "false AS is_test"))
+
+
 def propose_rings(
-    suspects: DataFrame, links: Links, rules: DiscoveryRules = DiscoveryRules()
+    suspects: DataFrame, known: DataFrame, links: Links, rules: DiscoveryRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Group suspects, rows of (acc_num, member_prob, embedding, is_known), into candidate rings.
+    """Group suspects, rows of (acc_num, member_prob, embedding), into candidate rings.
 
     On each IP the most suspicious account stands for the others, so that no key is expanded into
     pairs. A suspect is tied to it, and to its partners in bursts, if their embeddings are alike. A
-    shared zip is too weak a tie. Groups that consist largely of known ring members are not new.
-    Returns one row per member; ``candidate`` is the smallest account of its group.
+    shared zip is too weak a tie.
+
+    Returns one row per member; ``candidate`` is the smallest account of its group. ``known_share``
+    is the part that ``known`` ring members have among the suspicious users of the group's IPs. If
+    it is high, the group has joined a known ring and is not proposed.
     """
     suspects = materialize(suspects)
-    inner = links.among(suspects)
-    on_ips = inner.members.where("key_type = 'ip'").join(suspects.drop("embedding"), "acc_num")
-    leaders = on_ips.groupBy("key_value").agg(
-        *named(dst="max_by(acc_num, struct(member_prob, acc_num))")
+    scores = suspects.drop("embedding")
+    suspicious = scores.unionByName(known.select("acc_num"), allowMissingColumns=True)
+    on_ips = links.members.where("key_type = 'ip'").select("key_value", "acc_num")
+    seats = materialize(on_ips.join(suspicious, "acc_num").distinct())
+    per_ip = named(
+        leader="max_by(acc_num, struct(member_prob, acc_num))",
+        known_share="avg(int(member_prob IS NULL))",
     )
+    ips = materialize(seats.groupBy("key_value").agg(*per_ip))
+    seats = seats.where("member_prob IS NOT NULL").join(ips, "key_value")
+
     ties = (
-        on_ips.join(materialize(leaders), "key_value")
-        .selectExpr("acc_num AS src", "dst")
-        .union(inner.bursts.select("acc_a", "acc_b"))
+        seats.selectExpr("acc_num AS src", "leader AS dst")
+        .union(links.bursts.select("acc_a", "acc_b"))
         .where("src != dst")
-        .distinct()
     )
-    for end in ("src", "dst"):
-        ties = ties.join(suspects.selectExpr(f"acc_num AS {end}", f"embedding AS at_{end}"), end)
-    alike = ties.where(f"{cosine('at_src', 'at_dst')} >= {rules.min_similarity}")
-    grouped = with_component(suspects.drop("embedding"), alike, "candidate")
+    similarity = cosine("src_embedding", "dst_embedding")
+    alike = describe_ends(ties, suspects).where(f"{similarity} >= {rules.min_similarity}")
+    groups = with_component(scores, alike, "candidate")
+    groups = groups.where(f"candidate_size >= {rules.min_accounts}")
+    per_group = named(candidate_score="avg(member_prob)", known_share="coalesce(avg(share), 0D)")
     candidates = (
-        grouped.where(f"candidate_size >= {rules.min_accounts}")
+        groups.join(seats.groupBy("acc_num").agg(*named(share="avg(known_share)")), "acc_num", "left")
         .groupBy("candidate")
-        .agg(*named(candidate_score="avg(member_prob)", known_share="avg(int(is_known))"))
+        .agg(*per_group)
         .where(f"known_share <= {rules.max_known_share}")
     )
-    return grouped.join(materialize(candidates), "candidate").select(
+    return groups.join(materialize(candidates), "candidate").select(
         "acc_num", "member_prob", "candidate", "candidate_size", "candidate_score", "known_share"
     )

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringtrace.learning.inference import apply_network
+from ringtrace.operators.encoding import unscaled
 from ringtrace.operators.rings import (
     apply_overrides,
     join_pages,
@@ -23,7 +24,7 @@ from ringtrace.plans.batch import Batch
 from ringtrace.plans.ingest import in_request_order, ingest_requests
 from ringtrace.runtime.scratch import materialize
 from ringtrace.runtime.session import in_parallel
-from ringtrace.settings import SCORING_LINKS
+from ringtrace.settings import FEATURES, SCORING_FEATURES, SCORING_LINKS
 from ringtrace.sources.models import Model, load_model
 from ringtrace.sources.property_graph import account_tables, ring_tables
 from ringtrace.sources.reports import ring_report, write_daily_reports
@@ -49,8 +50,8 @@ class ScoredBatch:
 
     def graph_tables(self) -> dict[str, DataFrame]:
         batch = self.batch
-        nodes, edges = batch.coded_profiles, batch.graph.edges()
-        accounts = account_tables(nodes, edges, scaled=False, by=batch.by)
+        numbers = [unscaled(feature, batch.recipe) for feature in FEATURES]
+        accounts = account_tables(batch.coded_profiles, numbers, batch.graph.edges(), batch.by)
         return {**accounts, **ring_tables(self.members, batch.by)}
 
 
@@ -77,7 +78,8 @@ def score_batch(
     """
     if frozen and model.encoder is None:
         raise ValueError("this model was saved without its encoder")
-    batch = Batch(transactions, SCORING_LINKS, by=by, encoder=model.encoder if frozen else None)
+    recipe = model.encoder.recipe if model.encoder else SCORING_FEATURES
+    batch = Batch(transactions, SCORING_LINKS, recipe, by, model.encoder if frozen else None)
     predictions = apply_network(
         batch.neighborhoods, model.network, ["predicted_class", "fraud_score"]
     ).selectExpr("*", f"{ring_of_class(model.ring_ids)} AS fraud_ring_id")
@@ -149,7 +151,7 @@ def delivery_days(deliveries: DataFrame) -> list[date]:
 
 
 def score_days(
-    deliveries: DataFrame, model: Model, overrides: DataFrame | None, reports: Store
+    reports: Store, deliveries: DataFrame, model: Model, overrides: DataFrame | None
 ) -> DataFrame:
     """Score each ``batch_date`` alone, all in one pass, and replace those days' reports."""
     by = ["batch_date"]

@@ -25,6 +25,7 @@ from ringtrace.plans.ingest import in_file_order, ingest_extracts
 from ringtrace.runtime.scratch import materialize
 from ringtrace.runtime.session import in_parallel
 from ringtrace.settings import (
+    FEATURES,
     SCORING_FEATURES,
     TRAINING_FEATURES,
     TRAINING_LINKS,
@@ -136,7 +137,8 @@ def train_and_predict(
 def replace_graph(store: Store, batch: Batch) -> None:
     """Make the batch's accounts, with scaled properties, and its edges all that the store holds."""
     features, graph = batch.features_and_graph()
-    tables = account_tables(features, graph.edges(), scaled=True)
+    numbers = [f"features[{index}]" for index in range(len(FEATURES))]
+    tables = account_tables(features, numbers, graph.edges())
     store.commit({name: Replace(rows) for name, rows in tables.items()}, start_over=True)
 
 

@@ -39,7 +39,7 @@ def score_daily_batches(spark: SparkSession, folder: str) -> DataFrame:
     """The rings of every daily delivery, each scored on its own graph."""
     tables = Tables(spark, folder)
     model, reports = tables.model(), tables.new_store("daily-reports")
-    return score_days(tables.incoming(), model, tables.overrides(), reports)
+    return score_days(reports, tables.incoming(), model, tables.overrides())
 
 
 def neighbor_mean_features(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,18 +48,13 @@ BULK_HEADERS = {
 
 
 def account_tables(
-    accounts: DataFrame, edges: DataFrame, scaled: bool, by: Sequence[str] = ()
+    accounts: DataFrame, numbers: Sequence[str], edges: DataFrame, by: Sequence[str] = ()
 ) -> dict[str, DataFrame]:
     """Account nodes and RELATED edges.
 
-    The numbers are the ``features`` if ``scaled``, else the coded profile's own. The IP is always
-    its text.
+    ``numbers`` has a SQL expression for each feature, scaled or not. The IP is stored as its text.
     """
-    if scaled:
-        values = {name: f"features[{index}]" for index, name in enumerate(FEATURES)}
-    else:
-        values = {**{name: name for name in FEATURES}, "state": "state_code", "zip": "zip_code"}
-    values["ip_address"] = "ip_address"
+    values = {**dict(zip(FEATURES, numbers)), "ip_address": "ip_address"}
     values["trans_count"] = f"greatest({values['trans_count']}, 0)"
     typed = {name: f"CAST({values[name]} AS {kind})" for name, kind in ACCOUNT_PROPERTIES.items()}
     return {

@@ -17,6 +17,14 @@ from ringtrace.sources.transactions import TRANSACTION_FIELDS, schema_of
 
 DELIVERY_SCHEMA = schema_of({"row_seq": "bigint", "batch_date": "date", **TRANSACTION_FIELDS})
 
+# The ids of all rows ever seen outgrow the heap, so a long-lived stream keeps its state on disk.
+LARGE_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Feed:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -13,6 +14,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from ringtrace.runtime.files import SharedPath
+from ringtrace.sources.store import Store
+
 TINY_LIMITS = {
     "operators.ordering.SLICE_ROWS": 20,
     "operators.joins.TILE_ROWS": 8,
@@ -27,6 +31,8 @@ TINY_LIMITS = {
     "learning.objective.MAX_BLOCK_LOAD": 40,
     "learning.objective.BLOCKS_PER_TASK": 3,
     "learning.objective.REDUCE_FAN_IN": 2,
+    "learning.similarity.MAX_CELL_ACCOUNTS": 32,
+    "learning.similarity.MEMBERS_PER_TASK": 25,
     "sources.store.MAX_UPSERT_LAYERS": 2,
 }
 ARROW_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
@@ -45,6 +51,33 @@ def tiny_limits(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(ARROW_BATCH)
 
 
+class Stop(Exception):
+    """Stands in for a crash."""
+
+
+@contextmanager
+def stop_at_commit(number: int, after: bool = False) -> Iterator[None]:
+    """Crash when a store's data is written, just before or after its commit takes effect."""
+    rename, commits = SharedPath.rename, itertools.count(1)
+
+    def crashing(draft: SharedPath, record: SharedPath) -> None:
+        is_fatal = next(commits) == number
+        if after or not is_fatal:
+            rename(draft, record)
+        if is_fatal:
+            raise Stop
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(SharedPath, "rename", crashing)
+        yield
+
+
+def text_of(store: Store, name: str) -> str:
+    """The files of a stored table, joined in the order of their names."""
+    files = sorted(file for path in store.paths(name) for file in Path(path).glob("part-*"))
+    return "".join(file.read_text() for file in files)
+
+
 def run_all(spark: SparkSession, queries: Iterable[Callable], folder: str) -> dict[Callable, Future]:
     """Run queries a few at a time, since small ones mostly wait. A failure stays in its future."""
     with ThreadPoolExecutor(max_workers=6) as pool:
