@@ -58,16 +58,17 @@ def score_batches(
         in_own_pool = sum_runs("own", to_vector(batch["own"]).astype(float)[:, None], ends)
         columns = {"account": batch["account"].take(ends)}
         for name, network in networks.items():
-            terms = embed(network, to_matrix(batch["inputs"], input_width(network)))
+            inputs = np.zeros((len(batch), input_width(network)))
+            inputs[~is_pool] = to_matrix(batch["inputs"], input_width(network))
+            terms = embed(network, inputs, column_major=True)
             if is_pool.any():
-                embedded, terms = terms, np.empty((len(batch), terms.shape[1]))
-                terms[~is_pool], terms[is_pool] = embedded, to_matrix(batch[name], terms.shape[1])
+                terms[is_pool] = to_matrix(batch[name], terms.shape[1])
             own = terms[ends]
             terms[ends] = 0.0
             mean = (sum_runs(name, terms, ends) - in_own_pool * own) / degrees
-            logits = classify(network, np.hstack([mean, own]))
-            results = {"embedding": to_lists(own), "logits": to_lists(logits), **scores(logits)}
-            columns[name] = pa.StructArray.from_arrays([results[key] for key in outputs], outputs)
+            results = {"embedding": own, **scores(classify(network, np.hstack([mean, own])))}
+            fields = [to_lists(r) if r.ndim > 1 else r for r in map(results.get, outputs)]
+            columns[name] = pa.StructArray.from_arrays(fields, outputs)
         yield pa.record_batch(columns)
 
 

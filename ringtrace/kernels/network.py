@@ -23,9 +23,10 @@ def input_width(network: Network) -> int:
     return len(network.first) - 1
 
 
-def embed(network: Network, inputs: np.ndarray) -> np.ndarray:
+def embed(network: Network, inputs: np.ndarray, column_major: bool = False) -> np.ndarray:
     """The first layer with its ReLU, from rows of (neighbor mean, own features)."""
-    hidden = inputs @ network.first[:-1]
+    weights = network.first[:-1]
+    hidden = (weights.T @ inputs.T).T if column_major else inputs @ weights
     hidden += network.first[-1]
     return np.maximum(hidden, 0.0, out=hidden)
 
@@ -41,6 +42,11 @@ def normalize_logits(logits: np.ndarray) -> np.ndarray:
     return (logits - logits.mean(axis=1, keepdims=True)) / (spread + LOGIT_EPSILON)
 
 
+def softmax(logits: np.ndarray) -> np.ndarray:
+    odds = np.exp(logits - logits.max(axis=1, keepdims=True))
+    return odds / odds.sum(axis=1, keepdims=True)
+
+
 def log_softmax(logits: np.ndarray) -> np.ndarray:
     shifted = logits - logits.max(axis=1, keepdims=True)
     return shifted - np.log(np.exp(shifted).sum(axis=1, keepdims=True))
@@ -48,8 +54,12 @@ def log_softmax(logits: np.ndarray) -> np.ndarray:
 
 def scores(logits: np.ndarray) -> dict[str, np.ndarray]:
     """The top class, the lowest on a tie, and probabilities from the normalized logits."""
-    probabilities = np.exp(log_softmax(normalize_logits(logits)))
+    normalized = normalize_logits(logits)
+    probabilities = softmax(normalized)
     return {
+        "logits": logits,
+        "normalized_logits": normalized,
+        "probabilities": probabilities,
         "predicted_class": logits.argmax(axis=1).astype(np.int32),
         "class_prob": probabilities.max(axis=1),
         "clean_prob": probabilities[:, 0],

@@ -19,6 +19,8 @@ from ringtrace.runtime.scratch import materialize
 OUTPUT_TYPES = {
     "embedding": "array<double>",
     "logits": "array<double>",
+    "normalized_logits": "array<double>",
+    "probabilities": "array<double>",
     "predicted_class": "int",
     "class_prob": "double",
     "clean_prob": "double",

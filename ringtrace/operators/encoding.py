@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from ringtrace.functions.columns import listed, named
 from ringtrace.operators.joins import with_totals
 from ringtrace.operators.ordering import with_position
+from ringtrace.runtime.scratch import materialize, materialize_measured
+from ringtrace.runtime.session import small_table
 from ringtrace.settings import FEATURES, FeatureRecipe
 
 NO_CODE = -1
@@ -58,13 +60,24 @@ def unscaled(feature: str, recipe: FeatureRecipe) -> str:
     return _ZIP_NUMBER if feature == "zip" else feature
 
 
-def fit_scales(coded: DataFrame, recipe: FeatureRecipe, by: Sequence[str] = ()) -> DataFrame:
-    """One row per batch with the mean and population deviation of each scaled feature."""
+def fit_scales(
+    coded: DataFrame, recipe: FeatureRecipe, by: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """The coded profiles as a stored table, and their scales.
+
+    Scales are one row per batch with the mean and population deviation of each scaled feature. A
+    single batch's are taken while its profiles are written.
+    """
     moments = {}
     for feature in recipe.scaled:
         moments[f"{feature}_center"] = f"avg({unscaled(feature, recipe)})"
         moments[f"{feature}_spread"] = f"stddev_pop({unscaled(feature, recipe)})"
-    return coded.groupBy(*by).agg(*named(**moments))
+    if by:
+        coded = materialize(coded)
+        return coded, materialize(coded.groupBy(*by).agg(*named(**moments)))
+    coded, measured = materialize_measured(coded, **moments)
+    schema = listed(f"{name} double" for name in measured)
+    return coded, small_table(coded.sparkSession, [measured.values()], schema)
 
 
 def assemble_features(

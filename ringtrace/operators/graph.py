@@ -13,7 +13,7 @@ itself, which is always in its first pool.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -173,6 +173,7 @@ class AccountGraph:
         per: Sequence[str],
         wanted: DataFrame | None,
     ) -> DataFrame:
+        """Carry the rows of ``sent`` along ``routes`` from ``origin`` to each ``dst`` that asks."""
         if wanted is None:
             return routes.join(sent, [*self.by, origin])
         receivers = wanted.selectExpr(*self.by, "acc_num AS dst", *per)
@@ -180,11 +181,20 @@ class AccountGraph:
 
 
 def build_graph(links: Links) -> AccountGraph:
-    """The set union of shared-IP, shared-zip and burst edges.
+    """The set union of shared-IP, shared-zip and burst edges, stored for repeated use.
 
     An account is its own neighbor if it has two rows on a key where it is active, or a burst with
     itself.
     """
+    return _assemble(links, keep=materialize)
+
+
+def list_edges(links: Links) -> DataFrame:
+    """Every directed edge of that graph, for a caller that reads them once."""
+    return _assemble(links, keep=lambda edges: edges).edges()
+
+
+def _assemble(links: Links, keep: Callable[[DataFrame], DataFrame]) -> AccountGraph:
     by, spark = list(links.by), links.members.sparkSession
     crowded = links.key_sizes().where(f"accounts > {MAX_LISTED_KEY_ACCOUNTS}")
     given = links.bursts.select(*by, *PAIR).union(
@@ -192,7 +202,7 @@ def build_graph(links: Links) -> AccountGraph:
     )
     if crowded.isEmpty():
         pairs = given.union(_small_key_pairs(links)).distinct()
-        return AccountGraph(materialize(both_directions(pairs, by)), None, links.by)
+        return AccountGraph(keep(both_directions(pairs, by)), None, links.by)
 
     largest_first = crowded.selectExpr(*links.key, "-accounts AS smallness")
     crowded = materialize(with_position(largest_first, ["smallness", *links.key], "key_no"))
@@ -210,7 +220,7 @@ def build_graph(links: Links) -> AccountGraph:
             keys_of_end = pooled_keys.selectExpr(*by, f"acc_num AS {end}", f"keys AS keys_{end}")
             pairs = pairs.join(keys_of_end, [*by, end], "left")
         unpooled = "acc_a = acc_b OR arrays_overlap(keys_acc_a, keys_acc_b) IS NOT TRUE"
-        return materialize(both_directions(pairs.where(unpooled), by))
+        return keep(both_directions(pairs.where(unpooled), by))
 
     return AccountGraph(*in_parallel(spark, direct, lambda: _pools(pooled_keys, by)), links.by)
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ringtrace.functions.columns import listed, named
 from ringtrace.runtime.scratch import materialize_measured
@@ -53,5 +55,8 @@ def with_totals(table: DataFrame, totals: DataFrame, by: Sequence[str] = ()) ->
     """Add the columns of ``totals``, which has one row per ``by`` group, to every row."""
     if by:
         return table.join(totals, list(by))
-    only_row = totals.selectExpr("struct(*)").scalar()
+    if totals.isLocal():
+        only_row = F.from_json(F.lit(json.dumps(totals.first().asDict())), totals.schema)
+    else:
+        only_row = totals.selectExpr("struct(*)").scalar()
     return table.withColumn("_totals", only_row).select(*table.columns, "_totals.*")

@@ -116,3 +116,13 @@ def compare_spending(profiles: DataFrame, graph: AccountGraph) -> DataFrame:
         .join(largest, "acc_num", "left")
         .fillna({"linked_accounts": 0})
     )
+
+
+def degree_histogram(labels: DataFrame, graph: AccountGraph) -> DataFrame:
+    """Accounts by their number of other neighbors, in bands that double: 0, 1, 2-3, 4-7, ..."""
+    band = "IF(degree = 0, 0, shiftleft(1L, length(bin(degree)) - 1))"
+    counts = named(
+        accounts="count(*)", ring_accounts="count_if(fraud_ring_id != 0)", edges="sum(degree)"
+    )
+    degrees = graph.without_loops().with_degree(labels)
+    return degrees.groupBy(*named(min_neighbors=band)).agg(*counts)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from ringtrace.functions.columns import listed, named
 from ringtrace.operators.ordering import with_position
+from ringtrace.runtime.scratch import materialize
 
 PAGE_ACCOUNTS = 1_000_000
 
@@ -22,19 +23,37 @@ def ring_of_class(ring_ids: Sequence[int] | None, column: str = "predicted_class
 def latest_overrides(overrides: DataFrame) -> DataFrame:
     """Each account's latest complete decision, as ``decided_ring_id``."""
     complete = overrides.dropna(subset=["acc_num", "fraud_ring_id"])
-    latest = named(decided_ring_id="max_by(fraud_ring_id, override_seq)")
+    latest = named(
+        decided_ring_id="max_by(fraud_ring_id, override_seq)", decided_seq="max(override_seq)"
+    )
     return complete.groupBy("acc_num").agg(*latest)
 
 
-def apply_overrides(predictions: DataFrame, overrides: DataFrame | None) -> DataFrame:
-    """Let analysts' decisions replace ``fraud_ring_id``; adds ``overridden`` and ``flagged``."""
-    if overrides is None:
+def audit_overrides(overrides: DataFrame, decisions: DataFrame) -> DataFrame:
+    """What became of each analyst's decision in a scored batch, beside the model's own verdict."""
+    outcome = """CASE WHEN acc_num IS NULL OR fraud_ring_id IS NULL THEN 'incomplete'
+                      WHEN override_seq < decided_seq THEN 'superseded'
+                      WHEN model_ring_id IS NULL THEN 'account_absent'
+                      WHEN fraud_ring_id = model_ring_id THEN 'confirms'
+                      WHEN fraud_ring_id = 0 THEN 'clears'
+                      WHEN model_ring_id = 0 THEN 'flags'
+                      ELSE 'moves' END"""
+    return (
+        overrides.join(materialize(latest_overrides(overrides)), "acc_num", "left")
+        .join(decisions.select("acc_num", "model_ring_id"), "acc_num", "left")
+        .select("override_seq", "acc_num", "fraud_ring_id", "model_ring_id", *named(outcome=outcome))
+    )
+
+
+def apply_overrides(predictions: DataFrame, latest: DataFrame | None) -> DataFrame:
+    """Let ``latest_overrides`` overrule ``model_ring_id``, giving each account's final ring."""
+    if latest is None:
         decided = predictions.selectExpr("*", "bigint(NULL) AS decided_ring_id")
     else:
-        decided = predictions.join(latest_overrides(overrides), "acc_num", "left")
-    ring = "coalesce(decided_ring_id, fraud_ring_id)"
+        decided = predictions.join(latest, "acc_num", "left")
+    ring = "coalesce(decided_ring_id, model_ring_id)"
     return decided.selectExpr(
-        *[column for column in predictions.columns if column != "fraud_ring_id"],
+        *predictions.columns,
         f"{ring} AS fraud_ring_id",
         "decided_ring_id IS NOT NULL AS overridden",
         f"{ring} != 0 AS flagged",

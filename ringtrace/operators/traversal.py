@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from ringtrace.functions.columns import named
 from ringtrace.kernels.traversal import local_hops
 from ringtrace.operators.components import with_root
-from ringtrace.operators.graph import AccountGraph
+from ringtrace.operators.encoding import describe_ends
+from ringtrace.operators.graph import AccountGraph, Pools
 from ringtrace.operators.links import Links, star_edges
 from ringtrace.runtime.scratch import materialize, materialize_counted, materialize_measured
 from ringtrace.runtime.session import parallelism
@@ -22,6 +23,7 @@ FIRST_LEVELS = 3
 SEATS_PER_TASK = 500_000
 SKETCH_PRECISION = 11
 ITERATIONS_PER_TABLE = 5
+LIST_LENGTH = 1024
 
 
 def link_seats(links: Links) -> DataFrame:
@@ -113,18 +115,51 @@ def _receive(seats: DataFrame, on_links: DataFrame, column: str, merge: str) ->
 def propagate(
     graph: AccountGraph, seeds: DataFrame, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
-    """Spread ``risk`` from the distinct accounts in ``seeds``, whose base value is 1.
+    """Add ``risk`` to ``seeds``, which has (acc_num, is_seed) for all accounts.
 
-    In each iteration an account's risk becomes ``1 - damping`` of its base value plus ``damping``
-    of its neighbors' mean. ``seeds`` has (acc_num, is_seed) for all accounts.
+    A seed's base value is 1, and that of others 0. In each iteration an account's risk becomes
+    ``1 - damping`` of its base value plus ``damping`` of its neighbors' mean. The loop runs on
+    numbered accounts and lists of receivers, so it joins a row per account, not per edge.
     """
-    accounts = materialize(graph.with_degree(seeds))
-    mean = "coalesce(greatest(risk, 0D) / nullif(degree, 0), 0D)"
-    update = f"least({1 - damping!r}D * int(is_seed) + {damping!r}D * {mean}, 1D) AS risk"
-    risks = accounts.selectExpr("acc_num", "is_seed", "double(is_seed) AS risk")
+    accounts = materialize(
+        graph.with_degree(seeds).selectExpr("*", "monotonically_increasing_id() AS node")
+    )
+    fans, pooled = _receiver_lists(graph, accounts), _numbered_pools(graph, accounts)
+    nodes = accounts.selectExpr("node AS acc_num", "degree", "double(is_seed) AS base")
+    mean = "coalesce(try_divide(greatest(sum(risk), 0D), max(degree)), 0D)"
+    update = named(risk=f"least({1 - damping!r}D * max(base) + {damping!r}D * {mean}, 1D)")
+    risks = nodes.selectExpr("acc_num", "base AS risk")
     for iteration in range(1, iterations + 1):
-        sums = graph.neighbor_sums(risks, ["risk"])
-        risks = accounts.join(sums, "acc_num", "left").selectExpr("acc_num", "is_seed", update)
-        if iteration % ITERATIONS_PER_TABLE == 0:
+        sent = fans.join(risks.hint("shuffle_hash"), "acc_num")
+        terms = sent.selectExpr("explode(receivers) AS acc_num", "risk")
+        if pooled:
+            terms = terms.union(pooled.neighbor_sums(risks, ["risk"]).select(*terms.columns))
+        risks = terms.unionByName(nodes, allowMissingColumns=True).groupBy("acc_num").agg(*update)
+        if pooled or iteration % ITERATIONS_PER_TABLE == 0:
             risks = materialize(risks)
-    return risks
+    named_again = accounts.join(risks.withColumnRenamed("acc_num", "node"), "node")
+    return named_again.select(*seeds.columns, "risk")
+
+
+def _receiver_lists(graph: AccountGraph, accounts: DataFrame) -> DataFrame:
+    """The listed edges by sender, in node numbers; a hub's receivers fill several rows."""
+    return materialize(
+        describe_ends(graph.direct, accounts)
+        .groupBy(*named(acc_num="src_node", part=f"pmod(hash(dst), src_degree DIV {LIST_LENGTH} + 1)"))
+        .agg(*named(receivers="collect_list(dst_node)"))
+        .drop("part")
+    )
+
+
+def _numbered_pools(graph: AccountGraph, accounts: DataFrame) -> AccountGraph | None:
+    """The pooled part of a graph in node numbers, if it has one."""
+    if graph.pools is None:
+        return None
+
+    def numbered(table: DataFrame, end: str) -> DataFrame:
+        joined = table.join(accounts.selectExpr(f"acc_num AS {end}", "node"), end)
+        return materialize(joined.drop(end).withColumnRenamed("node", end))
+
+    no_edges = accounts.selectExpr("node AS src", "node AS dst").limit(0)
+    feeds, reads = numbered(graph.pools.feeds, "src"), numbered(graph.pools.reads, "dst")
+    return AccountGraph(no_edges, Pools(feeds, reads))

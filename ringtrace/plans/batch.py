@@ -80,16 +80,20 @@ class Batch:
         return fit_codes(self.profiles, self.recipe.coded, self.by)
 
     @_once
-    def coded_profiles(self) -> DataFrame:
+    def _encoded(self) -> tuple[DataFrame, Encoder]:
         coded = apply_codes(self.profiles, self.codes, self.recipe.coded, self._fitted_by)
-        return materialize(coded)
+        if self._saved:
+            return materialize(coded), self._saved
+        coded, scales = fit_scales(coded, self.recipe, self.by)
+        return coded, Encoder(self.recipe, self.codes, scales)
 
-    @_once
+    @property
+    def coded_profiles(self) -> DataFrame:
+        return self._encoded[0]
+
+    @property
     def encoder(self) -> Encoder:
-        if self._saved:
-            return self._saved
-        scales = fit_scales(self.coded_profiles, self.recipe, self.by)
-        return Encoder(self.recipe, self.codes, materialize(scales))
+        return self._encoded[1]
 
     @_once
     def features(self) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ringtrace.functions.columns import listed, named
 from ringtrace.operators.profiles import PROFILE_COLUMNS, account_profiles
 from ringtrace.plans.scoring import delivery_days, score_batch
-from ringtrace.runtime.scratch import materialize
+from ringtrace.runtime.scratch import materialize, scratch_scope
 from ringtrace.sources.models import Model
 from ringtrace.sources.store import Append, Store, Upsert
 
@@ -30,7 +30,9 @@ def append_daily_runs(
 ) -> None:
     """Score each new day alone and append its nodes and edges, tagged with its ``batch_date``."""
     days = _new_days(store, deliveries)
-    if days or not store.tables:
+    if not days and store.tables:
+        return
+    with scratch_scope(store.spark):
         tables = score_batch(_on(deliveries, days), model, overrides, _DAY).graph_tables()
         store.commit({name: Append(rows) for name, rows in tables.items()}, map(str, days))
 
@@ -49,7 +51,14 @@ def upsert_account_nodes(
 ) -> None:
     """Give each account in ``accounts`` the profile of its latest day, and count its days."""
     days = _new_days(store, deliveries)
-    daily = materialize(account_profiles(_on(deliveries, days), _DAY))
+    with scratch_scope(store.spark):
+        profiles = materialize(account_profiles(_on(deliveries, days), _DAY))
+        for part in _parts(days, days_per_commit):
+            store.commit({"accounts": node_changes(store, _on(profiles, part))}, map(str, part))
+
+
+def node_changes(store: Store, daily_profiles: DataFrame) -> Upsert:
+    """The nodes of the accounts in these daily profiles, merged with their stored ones."""
     one_day = named(last_batch="batch_date", batches="1L", in_history="false")
     merged = named(
         profile=f"max_by(struct({listed(PROFILE_COLUMNS)}), struct(last_batch))",
@@ -57,15 +66,14 @@ def upsert_account_nodes(
         batches="sum(batches)",
         in_history="bool_or(in_history)",
     )
-    for part in _parts(days, days_per_commit):
-        new = _on(daily, part).select("acc_num", *PROFILE_COLUMNS, *one_day)
-        nodes = (
-            new.unionByName(store.lookup("accounts", new.select("acc_num"), like=new))
-            .groupBy("acc_num")
-            .agg(*merged)
-            .select("acc_num", "profile.*", "last_batch", "batches", "in_history")
-        )
-        store.commit({"accounts": Upsert(nodes, ["acc_num"])}, map(str, part))
+    new = daily_profiles.select("acc_num", *PROFILE_COLUMNS, *one_day)
+    nodes = (
+        new.unionByName(store.lookup("accounts", new.select("acc_num"), like=new))
+        .groupBy("acc_num")
+        .agg(*merged)
+        .select("acc_num", "profile.*", "last_batch", "batches", "in_history")
+    )
+    return Upsert(nodes, ["acc_num"])
 
 
 def upsert_memberships(
@@ -81,10 +89,11 @@ def upsert_memberships(
         return
     if store.applied and str(days[0]) < max(store.applied):
         raise ValueError(f"{days[0]} arrives after {max(store.applied)}; days must come in order")
-    decisions = score_batch(_on(deliveries, days), model, overrides, _DAY).decisions
-    for part in _parts(days, days_per_commit) or [[]]:
-        changes = membership_changes(store, _on(decisions, part))
-        store.commit({"memberships": changes}, map(str, part))
+    with scratch_scope(store.spark):
+        decisions = score_batch(_on(deliveries, days), model, overrides, _DAY).decisions
+        for part in _parts(days, days_per_commit) or [[]]:
+            changes = membership_changes(store, _on(decisions, part))
+            store.commit({"memberships": changes}, map(str, part))
 
 
 def membership_changes(store: Store, decisions: DataFrame) -> Upsert:

@@ -22,7 +22,7 @@ from ringtrace.operators.profiles import (
     profiles_of,
     summarize_accounts,
 )
-from ringtrace.runtime.scratch import materialize
+from ringtrace.runtime.scratch import materialize, scratch_scope
 from ringtrace.runtime.session import in_parallel
 from ringtrace.settings import LINK_FAMILIES, LinkRules
 from ringtrace.sources.store import Append, Change, Store, Upsert
@@ -46,7 +46,8 @@ def apply_delivery(
     """
     if name not in store.applied:
         (order,) = named(row_seq=f"named_struct('source', {source_no}, 'row', row_seq)")
-        store.commit(changes_for(store, transactions.withColumn("row_seq", order)), [name])
+        with scratch_scope(store.spark):
+            store.commit(changes_for(store, transactions.withColumn("row_seq", order)), [name])
 
 
 def profile_changes(store: Store, transactions: DataFrame) -> Changes:
@@ -113,26 +114,24 @@ def _key_support(
     store: Store, transactions: DataFrame, key_types: Sequence[str], min_txns: int
 ) -> tuple[DataFrame, Changes]:
     """Pair each account that has just become active on a key with all who are active there."""
-    new = materialize(key_counts(transactions, key_types).drop("first_seq"))
-    stored = store.lookup("activity", new.select(*_KEY), like=new)
-    running = named(
-        n_rows="sum(n_rows)",
-        n_txns="sum(n_txns)",
-        touched="bool_or(is_new)",
-        was_active=f"bool_or(NOT is_new AND n_txns >= {min_txns})",
-    )
-    activity = materialize(
-        new.selectExpr("*", "true AS is_new")
-        .unionByName(stored.selectExpr("*", "false AS is_new"))
-        .groupBy(*_MEMBER)
-        .agg(*running)
-    )
+    counts = key_counts(transactions, key_types).drop("first_seq")
+    activity = materialize(counts.selectExpr("*", "true AS touched", "false AS was_active"))
+    if "activity" in store.tables:
+        stored = store.read("activity", materialize(activity.select(*_KEY).distinct()))
+        running = named(
+            n_rows="sum(n_rows)",
+            n_txns="sum(n_txns)",
+            touched="bool_or(touched)",
+            was_active="bool_or(was_active)",
+        )
+        both = activity.union(stored.selectExpr("*", "false", f"n_txns >= {min_txns}"))
+        activity = materialize(both.groupBy(*_MEMBER).agg(*running))
     active = activity.where(f"n_txns >= {min_txns}")
     newcomers = active.where("NOT was_active").selectExpr(*_KEY, "acc_num AS src")
     met = tiled_join(newcomers, active.selectExpr(*_KEY, "acc_num AS dst", "was_active"), _KEY)
     loops = active.where("touched AND n_rows > 1").select("acc_num", "acc_num")
     pairs = unordered(met.where("was_active OR src < dst")).union(loops)
-    changes = {"activity": Upsert(activity.where("touched").select(*new.columns), _MEMBER)}
+    changes = {"activity": Upsert(activity.where("touched").select(*counts.columns), _MEMBER)}
     return pairs.selectExpr("*", "true AS shares_key", "0L AS bursts"), changes
 
 

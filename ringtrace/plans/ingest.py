@@ -4,8 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ringtrace.runtime.scratch import materialize
-from ringtrace.sources import csv_extracts, requests
+from ringtrace.runtime.scratch import materialize, scratch_scope
+from ringtrace.sources.csv_extracts import accepted_lines, parse_lines, read_lines, rejected_lines
+from ringtrace.sources.requests import (
+    accepted_records,
+    distinct_requests,
+    parse_requests,
+    rejected_records,
+)
 from ringtrace.sources.store import Replace, Store
 from ringtrace.sources.transactions import clean_transactions
 
@@ -14,23 +20,21 @@ def open_extracts(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a folder of CSV files, or of a ``.parquet`` table that holds such lines."""
     if str(path).rstrip("/").endswith(".parquet"):
         return spark.read.parquet(str(path)).select("file_name", "line_no", "line")
-    return csv_extracts.read_lines(spark, path)
+    return read_lines(spark, path)
 
 
 def ingest_extracts(spark: SparkSession, path: str, output_folder: str) -> Store:
     """Write the tables ``transactions`` and ``quarantine``; every data line is in one of them."""
-    parsed = materialize(csv_extracts.parse_lines(open_extracts(spark, path)))
-    return _publish(
-        output_folder, csv_extracts.accepted_lines(parsed), csv_extracts.rejected_lines(parsed)
-    )
+    with scratch_scope(spark):
+        parsed = materialize(parse_lines(open_extracts(spark, path)))
+        return _publish(output_folder, accepted_lines(parsed), rejected_lines(parsed))
 
 
 def ingest_requests(submitted: DataFrame, output_folder: str) -> Store:
     """Write the tables ``transactions`` and ``quarantine`` for rows of (request_id, payload)."""
-    parsed = materialize(requests.parse_requests(requests.distinct_requests(submitted)))
-    return _publish(
-        output_folder, requests.accepted_records(parsed), requests.rejected_records(parsed)
-    )
+    with scratch_scope(submitted.sparkSession):
+        parsed = materialize(parse_requests(distinct_requests(submitted)))
+        return _publish(output_folder, accepted_records(parsed), rejected_records(parsed))
 
 
 def in_file_order(lines: DataFrame) -> DataFrame:

@@ -16,13 +16,14 @@ from ringtrace.operators.encoding import unscaled
 from ringtrace.operators.rings import (
     apply_overrides,
     join_pages,
+    latest_overrides,
     ring_members,
     ring_of_class,
     ring_pages,
 )
 from ringtrace.plans.batch import Batch
 from ringtrace.plans.ingest import in_request_order, ingest_requests
-from ringtrace.runtime.scratch import materialize
+from ringtrace.runtime.scratch import materialize, scratch_scope
 from ringtrace.runtime.session import in_parallel
 from ringtrace.settings import FEATURES, SCORING_FEATURES, SCORING_LINKS
 from ringtrace.sources.models import Model, load_model
@@ -46,7 +47,7 @@ class ScoredBatch:
         return ring_members(self.decisions, self.batch.by)
 
     def pages(self) -> DataFrame:
-        return materialize(ring_pages(self.members, self.batch.by))
+        return ring_pages(self.members, self.batch.by)
 
     def graph_tables(self) -> dict[str, DataFrame]:
         batch = self.batch
@@ -80,10 +81,14 @@ def score_batch(
         raise ValueError("this model was saved without its encoder")
     recipe = model.encoder.recipe if model.encoder else SCORING_FEATURES
     batch = Batch(transactions, SCORING_LINKS, recipe, by, model.encoder if frozen else None)
-    predictions = apply_network(
-        batch.neighborhoods, model.network, ["predicted_class", "fraud_score"]
-    ).selectExpr("*", f"{ring_of_class(model.ring_ids)} AS fraud_ring_id")
-    return ScoredBatch(batch, materialize(apply_overrides(predictions, overrides)))
+    neighborhoods, latest = in_parallel(
+        batch.spark,
+        lambda: batch.neighborhoods,
+        lambda: None if overrides is None else materialize(latest_overrides(overrides)),
+    )
+    scores = apply_network(neighborhoods, model.network, ["predicted_class", "fraud_score"])
+    predictions = scores.selectExpr("*", f"{ring_of_class(model.ring_ids)} AS model_ring_id")
+    return ScoredBatch(batch, materialize(apply_overrides(predictions, latest)))
 
 
 def run_scoring(
@@ -102,13 +107,15 @@ def run_scoring(
     and the report is written all the same. A ``run_id`` that the graph already holds is not
     appended again.
     """
-    model = load_model(spark, model_path, model_name)
-    overrides = spark.read.parquet(overrides_path) if overrides_path else None
-    transactions = clean_transactions(spark.read.parquet(input_path))
-    scored = score_batch(transactions, model, overrides, frozen=frozen)
+    model, transactions, overrides = in_parallel(
+        spark,
+        lambda: load_model(spark, model_path, model_name),
+        lambda: clean_transactions(spark.read.parquet(input_path)),
+        lambda: spark.read.parquet(overrides_path) if overrides_path else None,
+    )
     reports = Store(spark, f"{output_folder}/reports")
 
-    def append_graph() -> Exception | None:
+    def append_graph(scored: ScoredBatch) -> Exception | None:
         try:
             append_run(Store(spark, f"{output_folder}/graph"), scored, run_id or uuid.uuid4().hex)
         except Exception as error:
@@ -116,13 +123,14 @@ def run_scoring(
             return error
         return None
 
-    def write_report() -> DataFrame:
-        pages = scored.pages()
-        reports.commit({"rings": ring_report(pages)})
-        return join_pages(pages)
-
-    rings, graph_error = in_parallel(spark, write_report, append_graph)
-    return ScoringOutcome(rings, reports, graph_error)
+    with scratch_scope(spark):
+        scored = score_batch(transactions, model, overrides, frozen=frozen)
+        graph_error, _ = in_parallel(
+            spark,
+            lambda: append_graph(scored),
+            lambda: reports.commit({"rings": ring_report(scored.pages())}),
+        )
+    return ScoringOutcome(join_pages(reports.read("rings")), reports, graph_error)
 
 
 def append_run(store: Store, scored: ScoredBatch, run_id: str) -> None:
@@ -139,10 +147,11 @@ def score_requests(
     """Score each request alone. Writes ``reports/``, and sets bad requests aside in ``ingest/``."""
     by = ["request_id"]
     records = ingest_requests(submitted, f"{output_folder}/ingest").read("transactions")
-    pages = score_batch(in_request_order(records), model, overrides, by).pages()
     reports = Store(submitted.sparkSession, f"{output_folder}/reports")
-    reports.commit({"rings": ring_report(pages, by)})
-    return join_pages(pages, by)
+    with scratch_scope(reports.spark):
+        pages = score_batch(in_request_order(records), model, overrides, by).pages()
+        reports.commit({"rings": ring_report(pages, by)})
+    return join_pages(reports.read("rings"), by)
 
 
 def delivery_days(deliveries: DataFrame) -> list[date]:

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ringtrace.operators.bursts import burst_pairs
-from ringtrace.operators.graph import build_graph
+from ringtrace.operators.graph import build_graph, list_edges
 from ringtrace.operators.labels import label_accounts
 from ringtrace.operators.link_analysis import (
     activity_on_keys,
     compare_spending,
+    degree_histogram,
     key_fanout,
     sweep_thresholds,
 )
@@ -31,12 +32,12 @@ def key_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 def shared_ip_edges(spark: SparkSession, folder: str) -> DataFrame:
     """Edges between the history's accounts that transacted from the same IP."""
-    return build_graph(find_links(Tables(spark, folder).history(), TRAINING_LINKS, ["ip"])).edges()
+    return list_edges(find_links(Tables(spark, folder).history(), TRAINING_LINKS, ["ip"]))
 
 
 def shared_zip_edges(spark: SparkSession, folder: str) -> DataFrame:
     """Edges between incoming accounts that transacted repeatedly in the same zip."""
-    return build_graph(find_links(Tables(spark, folder).incoming(), SCORING_LINKS, ["zip"])).edges()
+    return list_edges(find_links(Tables(spark, folder).incoming(), SCORING_LINKS, ["zip"]))
 
 
 def burst_edges(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,12 +47,12 @@ def burst_edges(spark: SparkSession, folder: str) -> DataFrame:
 
 def training_edges(spark: SparkSession, folder: str) -> DataFrame:
     """The training graph: shared IPs, shared zips and bursts of the history."""
-    return build_graph(find_links(Tables(spark, folder).history(), TRAINING_LINKS)).edges()
+    return list_edges(find_links(Tables(spark, folder).history(), TRAINING_LINKS))
 
 
 def scoring_edges(spark: SparkSession, folder: str) -> DataFrame:
     """The scoring graph of the incoming transactions, under its stricter thresholds."""
-    return build_graph(find_links(Tables(spark, folder).incoming(), SCORING_LINKS)).edges()
+    return list_edges(find_links(Tables(spark, folder).incoming(), SCORING_LINKS))
 
 
 def numbered_edges(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,7 +66,7 @@ def numbered_edges(spark: SparkSession, folder: str) -> DataFrame:
 def edge_evidence(spark: SparkSession, folder: str) -> DataFrame:
     """Why two incoming accounts are linked: their shared IPs, shared zips and bursts."""
     links = find_links(Tables(spark, folder).incoming(), SCORING_LINKS)
-    return links.evidence(unordered(build_graph(links).edges().where("src < dst")))
+    return links.evidence(unordered(list_edges(links).where("src < dst")))
 
 
 def link_key_fanout(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,3 +92,9 @@ def neighborhood_spend(spark: SparkSession, folder: str) -> DataFrame:
     """Each incoming account's spending beside that of the accounts it is linked to."""
     batch = Tables(spark, folder).scoring_batch()
     return compare_spending(*in_parallel(spark, lambda: batch.profiles, lambda: batch.graph))
+
+
+def degree_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """How many accounts have how many neighbors in the training graph, and how many are in rings."""
+    labels, links = Tables(spark, folder).labels_and_links()
+    return degree_histogram(labels, build_graph(links))

@@ -105,3 +105,14 @@ NEIGHBORHOOD_SPEND_SQL = statement(
     LEFT JOIN edges ON dst = own.acc_num AND src != dst
     LEFT JOIN profiles other ON other.acc_num = src GROUP BY ALL""",
 )
+
+DEGREE_DISTRIBUTION_SQL = statement(
+    HISTORY,
+    TRAINING_GRAPH,
+    LABELS,
+    """SELECT CASE WHEN n = 0 THEN 0 ELSE pow(2, floor(log2(n))) END::BIGINT AS min_neighbors,
+           count(*) AS accounts, count(nullif(ring, 0)) AS ring_accounts, sum(n)::BIGINT AS edges
+    FROM (SELECT acc_num, ring, count(src) AS n
+          FROM labeled LEFT JOIN edges ON dst = acc_num AND src != dst GROUP BY ALL)
+    GROUP BY ALL""",
+)

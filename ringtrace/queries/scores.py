@@ -5,18 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ringtrace.functions.columns import named
+from ringtrace.kernels.network import Network
 from ringtrace.learning.evaluation import compare_networks, neutralize_features
 from ringtrace.learning.explanations import explain_flagged
 from ringtrace.learning.inference import apply_network, embed_accounts
-from ringtrace.learning.neighborhoods import with_neighbor_mean
+from ringtrace.learning.neighborhoods import Neighborhoods, with_neighbor_mean
 from ringtrace.learning.similarity import most_similar
 from ringtrace.operators.graph import AccountGraph
 from ringtrace.operators.ordering import top_overall
 from ringtrace.operators.ring_analysis import summarize_rings
+from ringtrace.operators.rings import audit_overrides
 from ringtrace.operators.sampling import sample_neighbors
 from ringtrace.plans.scoring import run_scoring, score_days, score_requests
 from ringtrace.queries.tables import CURRENT_MODEL, PREVIOUS_MODEL, Tables
 from ringtrace.runtime.scratch import materialize
+from ringtrace.runtime.session import in_parallel
 
 REVIEW_QUEUE_LENGTH = 100
 
@@ -69,28 +72,34 @@ def sampled_neighbors(spark: SparkSession, folder: str) -> DataFrame:
 
 def hidden_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Every account's embedding from the current model's first layer."""
-    tables = Tables(spark, folder)
-    network = tables.model().network
-    return embed_accounts(tables.scoring_batch().neighborhoods, network)
+    return embed_accounts(*_graph_and_network(Tables(spark, folder)))
 
 
 def class_logits(spark: SparkSession, folder: str) -> DataFrame:
     """Every account's raw score for each class."""
-    tables = Tables(spark, folder)
-    network = tables.model().network
-    return apply_network(tables.scoring_batch().neighborhoods, network, ["logits"])
+    return apply_network(*_graph_and_network(Tables(spark, folder)), ["logits"])
+
+
+def class_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Every account's normalized logits and its probability of each class."""
+    outputs = ["normalized_logits", "probabilities"]
+    return apply_network(*_graph_and_network(Tables(spark, folder)), outputs)
 
 
 def account_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every account's predicted class, class probabilities and fraud score."""
-    tables = Tables(spark, folder)
-    network = tables.model().network
-    return apply_network(tables.scoring_batch().neighborhoods, network)
+    return apply_network(*_graph_and_network(Tables(spark, folder)))
 
 
 def overridden_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Every account's ring after the analysts' decisions, and where it came from."""
-    return Tables(spark, folder).scored().decisions.drop("fraud_score")
+    return Tables(spark, folder).scored().decisions.drop("fraud_score", "model_ring_id")
+
+
+def override_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Which analysts' decisions took effect, how, and why the others did not."""
+    tables = Tables(spark, folder)
+    return audit_overrides(tables.overrides(), tables.scored().decisions)
 
 
 def top_risk_accounts(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,16 +127,12 @@ def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """How much predictions change when each input is neutralized."""
-    tables = Tables(spark, folder)
-    network = tables.model().network
-    return neutralize_features(tables.scoring_batch().neighborhoods, network)
+    return neutralize_features(*_graph_and_network(Tables(spark, folder)))
 
 
 def similar_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """For every account, the five that look most alike to the model."""
-    tables = Tables(spark, folder)
-    network = tables.model().network
-    return most_similar(tables.scoring_batch().neighborhoods, network)
+    return most_similar(*_graph_and_network(Tables(spark, folder)))
 
 
 def prediction_explanations(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,3 +140,9 @@ def prediction_explanations(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     network, batch = tables.model().network, tables.scoring_batch()
     return explain_flagged(batch.neighborhoods, batch.links, network)
+
+
+def _graph_and_network(tables: Tables) -> tuple[Neighborhoods, Network]:
+    """The incoming batch and the current model, which is checked before any work on the batch."""
+    batch, model = in_parallel(tables.spark, tables.scoring_batch, tables.model)
+    return batch.neighborhoods, model.network

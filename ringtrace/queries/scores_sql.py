@@ -33,6 +33,18 @@ HIDDEN_EMBEDDINGS_SQL = statement(INCOMING, SCORING, "SELECT acc_num, x AS embed
 
 CLASS_LOGITS_SQL = statement(INCOMING, SCORING, "SELECT acc_num, x AS logits FROM layer2")
 
+CLASS_PROBABILITIES_SQL = statement(
+    INCOMING,
+    SCORING,
+    """SELECT acc_num, list(z ORDER BY place) AS normalized_logits,
+           list(share ORDER BY place) AS probabilities
+    FROM (SELECT *, exp(z) / sum(exp(z)) OVER (PARTITION BY acc_num) AS share
+          FROM (SELECT acc_num, generate_subscripts(x, 1) AS place,
+                       (unnest(x) - center) / (spread + 1e-6) AS z
+                FROM (SELECT *, list_avg(x) AS center, list_stddev_samp(x) AS spread FROM layer2)))
+    GROUP BY acc_num""",
+)
+
 ACCOUNT_SCORES_SQL = statement(INCOMING, SCORING, "SELECT * EXCLUDE (batch) FROM scores")
 
 OVERRIDDEN_PREDICTIONS_SQL = statement(
@@ -42,6 +54,21 @@ OVERRIDDEN_PREDICTIONS_SQL = statement(
     FROM decisions""",
 )
 
+OVERRIDE_AUDIT_SQL = statement(
+    INCOMING,
+    SCORING,
+    """SELECT override_seq, acc_num, fraud_ring_id, predicted_class::BIGINT AS model_ring_id,
+           CASE WHEN acc_num IS NULL OR fraud_ring_id IS NULL THEN 'incomplete'
+                WHEN EXISTS (SELECT 1 FROM ring_overrides later
+                             WHERE later.acc_num = given.acc_num AND later.fraud_ring_id IS NOT NULL
+                               AND later.override_seq > given.override_seq) THEN 'superseded'
+                WHEN predicted_class IS NULL THEN 'account_absent'
+                WHEN predicted_class = fraud_ring_id THEN 'confirms'
+                WHEN predicted_class = 0 THEN 'flags'
+                WHEN fraud_ring_id = 0 THEN 'clears' ELSE 'moves' END AS outcome
+    FROM ring_overrides given LEFT JOIN scores USING (acc_num)""",
+)
+
 TOP_RISK_ACCOUNTS_SQL = statement(
     INCOMING,
     SCORING,

@@ -38,6 +38,11 @@ def graph_scoring_export(spark: SparkSession, folder: str) -> DataFrame:
     return property_graph.stored_accounts(store).join(rings, "acc_num", "left")
 
 
+def graph_relationships(spark: SparkSession, folder: str) -> DataFrame:
+    """The published graph's RELATED and IN_FRAUD_RING edges, as a bulk loader would see them."""
+    return property_graph.stored_relationships(_export_scored_batch(Tables(spark, folder)))
+
+
 def ring_member_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """The first 50 matches of an account and its ring in the published graph."""
     return property_graph.first_ring_matches(_export_scored_batch(Tables(spark, folder)))

@@ -36,6 +36,13 @@ GRAPH_SCORING_EXPORT_SQL = statement(
     FROM coded LEFT JOIN members USING (acc_num)""",
 )
 
+GRAPH_RELATIONSHIPS_SQL = statement(
+    INCOMING,
+    SCORING,
+    """SELECT src, dst, 'RELATED' AS type FROM edges
+    UNION ALL SELECT acc_num, fraud_ring_id::VARCHAR, 'IN_FRAUD_RING' FROM members""",
+)
+
 RING_MEMBER_LOOKUP_SQL = statement(
     INCOMING,
     SCORING,

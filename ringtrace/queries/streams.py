@@ -41,6 +41,13 @@ def stream_shared_ip_edges(spark: SparkSession, folder: str) -> DataFrame:
     return stored_edges(Store(spark, output)).select("src", "dst")
 
 
+def stream_scoring_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole scoring graph, with all three kinds of link, kept current on the feed."""
+    feed, output = _open(Tables(spark, folder))
+    await_all(transactions.maintain_edges(feed, output))
+    return stored_edges(Store(spark, output)).select("src", "dst")
+
+
 def stream_burst_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions in which several accounts transact back to back from one IP."""
     feed, output = _open(Tables(spark, folder))

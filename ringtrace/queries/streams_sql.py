@@ -27,6 +27,8 @@ STREAM_SHARED_IP_EDGES_SQL = statement(
     INCOMING, SCORING_GRAPH, "SELECT DISTINCT src, dst FROM key_edges WHERE key_type = 'ip'"
 )
 
+STREAM_SCORING_EDGES_SQL = statement(INCOMING, SCORING_GRAPH, "SELECT src, dst FROM edges")
+
 STREAM_BURST_SESSIONS_SQL = statement(
     INCOMING,
     """

@@ -53,8 +53,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         lines.where("line_no = 1")
         .select("file_name", _split_fields())
         .selectExpr("file_name", "size(fields) AS width", f"array({places}) AS places")
-        .where("array_min(places) > 0")
-    )
+    ).where("array_min(places) > 0")
     texts = {}
     for index, name in enumerate(LABELED_FIELDS):
         text = f"get(fields, places[{index}] - 1)"

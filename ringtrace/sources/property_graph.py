@@ -7,6 +7,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -112,6 +113,13 @@ def stored_accounts(store: Store) -> DataFrame:
     )
 
 
+def stored_relationships(store: Store) -> DataFrame:
+    """All edges as rows of (src, dst, type); the ``dst`` of a membership is its ring id as text."""
+    memberships = read_graph_table(store, "in_fraud_ring")
+    related = read_graph_table(store, "related").select("src", "dst", "type")
+    return related.union(memberships.selectExpr("acc_num", "string(ring_id)", "type"))
+
+
 def first_ring_matches(store: Store, limit: int = 50) -> DataFrame:
     """The first paths from an Account over IN_FRAUD_RING to a FraudRing, by ring and account."""
     matches = (
@@ -131,8 +139,6 @@ def run_sizes(store: Store, run: str) -> DataFrame:
         "rings": "ring_nodes",
         "in_fraud_ring": "ring_edges",
     }
-    first, *others = [store.read(name).selectExpr(run, f"'{name}' AS kind") for name in measures]
-    for rows in others:
-        first = first.union(rows)
+    tagged = [store.read(name).selectExpr(run, f"'{name}' AS kind") for name in measures]
     counts = {measure: f"count_if(kind = '{name}')" for name, measure in measures.items()}
-    return first.groupBy(run).agg(*named(**counts))
+    return reduce(DataFrame.union, tagged).groupBy(run).agg(*named(**counts))

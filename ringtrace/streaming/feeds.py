@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from ringtrace.kernels.copies import first_of_each
 from ringtrace.plans.incremental import Changes
 from ringtrace.runtime.files import SharedPath
 from ringtrace.runtime.scratch import materialize, scratch_scope
@@ -83,6 +85,16 @@ class Feed:
         return writer.trigger(**pace).option("checkpointLocation", f"{folder}/checkpoint").start()
 
 
+def without_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each value of ``keys`` once, however far apart its copies arrive.
+
+    Tasks first drop the copies that they read themselves, so that a flood of one row does not all
+    travel to the task that holds its state.
+    """
+    thinned = rows.mapInArrow(partial(first_of_each, keys=list(keys)), rows.schema)
+    return thinned.dropDuplicates(list(keys))
+
+
 def await_all(*queries: StreamingQuery) -> None:
     """Wait until the queries have ended; if one fails, stop the others."""
     running = list(queries)

@@ -19,7 +19,7 @@ from ringtrace.runtime.scratch import materialize
 from ringtrace.settings import SCORING_LINKS
 from ringtrace.sources.store import Append, Store, Upsert
 from ringtrace.sources.transactions import conform
-from ringtrace.streaming.feeds import Feed
+from ringtrace.streaming.feeds import Feed, without_copies
 
 _SESSION = ["ip_address", "start_time"]
 _SLOT = ["ip_address", "slot"]
@@ -32,7 +32,7 @@ def maintain_sessions(
     """Keep the table ``sessions`` current. Copies of a row count once."""
     rows = timed_on_ip(conform(feed.transactions())).select(*EVENT_COLUMNS, "amt")
     changes_for = partial(session_changes, max_gap_s=max_gap_s)
-    return feed.merge_into(rows.dropDuplicates(["row_seq"]), folder, changes_for)
+    return feed.merge_into(without_copies(rows, ["row_seq"]), folder, changes_for)
 
 
 def shared_sessions(store: Store) -> DataFrame:

@@ -16,7 +16,7 @@ from ringtrace.plans.incremental import edge_changes, profile_changes
 from ringtrace.runtime.scratch import materialize
 from ringtrace.settings import LINK_FAMILIES, SCORING_LINKS, LinkRules
 from ringtrace.sources.transactions import clean_transactions, conform
-from ringtrace.streaming.feeds import DELIVERY_SCHEMA, Feed
+from ringtrace.streaming.feeds import DELIVERY_SCHEMA, Feed, without_copies
 
 ALERT_SCHEMA = (
     "row_seq bigint, fraud_ring_id bigint, acc_num string, ip_address string, unix_time bigint,"
@@ -31,7 +31,7 @@ def land_transactions(feed: Feed, folder: str) -> list[StreamingQuery]:
     destinations = {"landed": "acc_num IS NOT NULL", "quarantine": "acc_num IS NULL"}
     return [
         feed.append_to(
-            rows.where(condition).dropDuplicates(["row_seq"]), f"{folder}/{name}", ["batch_date"]
+            without_copies(rows.where(condition), ["row_seq"]), f"{folder}/{name}", ["batch_date"]
         )
         for name, condition in destinations.items()
     ]
@@ -77,9 +77,8 @@ def alert_on_ring_ips(feed: Feed, history: DataFrame, folder: str) -> StreamingQ
         .join(members, ["acc_num", "fraud_ring_id", "salt"], "left")
         .fillna({"is_member": False})
         .drop("salt")
-        .dropDuplicates(["row_seq", "fraud_ring_id"])
     )
-    return feed.append_to(alerts, folder)
+    return feed.append_to(without_copies(alerts, ["row_seq", "fraud_ring_id"]), folder)
 
 
 def read_alerts(spark: SparkSession, folder: str) -> DataFrame:

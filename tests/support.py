@@ -26,6 +26,7 @@ TINY_LIMITS = {
     "operators.components.EDGES_PER_TASK": 40,
     "operators.traversal.SEATS_PER_TASK": 30,
     "operators.traversal.FIRST_LEVELS": 1,
+    "operators.traversal.LIST_LENGTH": 4,
     "operators.rings.PAGE_ACCOUNTS": 3,
     "learning.neighborhoods.HUB_DEGREE": 6,
     "learning.objective.MAX_BLOCK_LOAD": 40,
