@@ -41,6 +41,7 @@ def score_batches(
     Neighbors and accounts carry ``inputs``, and pools their embedding sums. A run may span batches,
     and only its running sum is kept.
     """
+    (width,) = set(map(input_width, networks.values()))
     unfinished: dict[str, np.ndarray] = {}
 
     def sum_runs(name: str, terms: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -57,9 +58,9 @@ def score_batches(
         degrees = np.maximum(to_vector(batch["degree"].take(ends)), 1)[:, None]
         in_own_pool = sum_runs("own", to_vector(batch["own"]).astype(float)[:, None], ends)
         columns = {"account": batch["account"].take(ends)}
+        inputs = np.zeros((len(batch), width))
+        inputs[~is_pool] = to_matrix(batch["inputs"], width)
         for name, network in networks.items():
-            inputs = np.zeros((len(batch), input_width(network)))
-            inputs[~is_pool] = to_matrix(batch["inputs"], input_width(network))
             terms = embed(network, inputs, column_major=True)
             if is_pool.any():
                 terms[is_pool] = to_matrix(batch[name], terms.shape[1])

@@ -10,7 +10,9 @@ from ringtrace.kernels.arrays import to_matrix, to_vector
 from ringtrace.kernels.network import Network, embed, input_width
 
 
-def assign_to_pivots(members: pa.Table, pivots: pa.Table, network: Network, copies: int) -> pa.Table:
+def assign_to_pivots(
+    members: pa.Table, pivots: pa.Table, network: Network, copies: int
+) -> pa.Table:
     """Put each member into the cells of its ``copies`` nearest pivots.
 
     A tiny pseudo-random term breaks ties, so that equal embeddings divide among equal pivots.

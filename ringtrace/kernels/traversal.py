@@ -37,7 +37,8 @@ def local_hops(seats: pa.Table) -> pa.Table:
     Returns the other accounts that it reaches, with their hops and the smallest nearest source.
     """
     links_of, members_of, frontier = defaultdict(list), defaultdict(list), {}
-    for link, account, source in zip(*seats.select(["link", "acc_num", "source"]).to_pydict().values()):
+    columns = [seats[name].to_pylist() for name in ("link", "acc_num", "source")]
+    for link, account, source in zip(*columns):
         links_of[account].append(link)
         members_of[link].append(account)
         if source is not None:

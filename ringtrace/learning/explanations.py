@@ -50,7 +50,8 @@ def explain_flagged(
     strongest = materialize(graph.top_neighbors(sent, "effect", top, _CLASS, flagged))
 
     by_feature = listed(
-        f"named_struct('effect', as_self[{i}] + coalesce(part_{i} / neighbors, 0D), 'name', '{name}')"
+        f"named_struct('effect', as_self[{i}] + coalesce(part_{i} / neighbors, 0D),"
+        f" 'name', '{name}')"
         for i, name in enumerate(FEATURES)
     )
     own_effect = "aggregate(as_self, 0D, (total, part) -> total + part)"

@@ -17,10 +17,11 @@ HUB_DEGREE = 20_000
 
 @dataclass(frozen=True)
 class Neighborhoods:
-    """``accounts`` has ``degree``, ``listed_neighbors`` and ``inputs``: neighbor mean, then features.
+    """A graph, and its ``accounts`` with their ``degree``, ``listed_neighbors`` and ``inputs``.
 
-    The first layer's neighbor mean depends on no weight, so it is computed once for all models and
-    training steps. No account of ``graph`` has more than ``HUB_DEGREE`` listed neighbors.
+    ``inputs`` is the mean of the neighbors' features, followed by the account's own. It depends on
+    no weight, so it is computed once for all models and training steps. No account of ``graph`` has
+    more than ``HUB_DEGREE`` listed neighbors.
     """
 
     accounts: DataFrame

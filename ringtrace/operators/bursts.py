@@ -31,9 +31,9 @@ def burst_pairs(transactions: DataFrame, max_gap_s: int, by: Sequence[str] = ())
     within one second, is spread over many tasks. Each cut row is also put at the end of the slice
     before it, which gives that slice's last row its successor.
     """
-    on_ip = [*by, "ip_address"]
+    on_ip, order = [*by, "ip_address"], ["unix_time", "row_seq", "acc_num"]
     events = timed_on_ip(transactions).select(*by, *EVENT_COLUMNS)
-    cuts = sample_cuts(events, ["unix_time", "row_seq", "acc_num"], within=on_ip)
+    cuts = sample_cuts(events, order, within=on_ip)
     if cuts.saw_copies:
         # Only a row with very many copies is drawn twice, and no cut can divide its copies.
         events = cuts.assign(events.groupBy(*events.columns).agg(*named(copies="count(*)")))
@@ -42,7 +42,7 @@ def burst_pairs(transactions: DataFrame, max_gap_s: int, by: Sequence[str] = ())
     if cuts.count:
         successors = events.sparkSession.range(0, 1, 1, 1).select(F.posexplode(cuts.rows))
         events = events.unionByName(successors.selectExpr("col.*", "1L AS copies", "pos AS slice"))
-    in_time = f"OVER (PARTITION BY {listed(on_ip)}, slice ORDER BY unix_time, row_seq)"
+    in_time = f"OVER (PARTITION BY {listed(on_ip)}, slice ORDER BY {listed(order)})"
     steps = events.selectExpr(
         *by,
         "acc_num",

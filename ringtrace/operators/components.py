@@ -1,9 +1,9 @@
 """Connected components by repeated contraction.
 
-Each task merges the nodes that its own edges connect into the one with the lowest pseudo-random lot.
-What different tasks chose for the same node becomes the next, smaller graph. With new lots in each
-pass a constant share of the nodes goes, also on a long chain (Bögeholz, Brand and Todor, 2020), and
-as edges are dealt out by their hash, a hub burdens no task.
+Each task merges the nodes that its own edges connect into the one with the lowest pseudo-random
+lot. What different tasks chose for the same node becomes the next, smaller graph. With new lots in
+each pass a constant share of the nodes goes, also on a long chain (Bögeholz, Brand and Todor,
+2020). Edges are dealt out by their hash, so a hub burdens no task.
 """
 
 from __future__ import annotations

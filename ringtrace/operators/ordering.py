@@ -47,7 +47,7 @@ class Cuts:
 
 
 def sample_cuts(table: DataFrame, order: Sequence[str], within: Sequence[str] = ()) -> Cuts:
-    """Draw about one row in ``SLICE_ROWS``, at most ``MAX_CUTS``, and cut the groups drawn twice."""
+    """Draw about one row in ``SLICE_ROWS``, at most ``MAX_CUTS``; groups drawn twice get cut."""
     keys, group = table.select(*within, *order), f"xxhash64({listed(['0', *within])})"
     drawn = (
         keys.sample(1 / SLICE_ROWS, seed=SEED)

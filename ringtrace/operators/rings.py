@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ringtrace.functions.columns import listed, named
 from ringtrace.operators.ordering import with_position
@@ -41,7 +42,8 @@ def audit_overrides(overrides: DataFrame, decisions: DataFrame) -> DataFrame:
     return (
         overrides.join(materialize(latest_overrides(overrides)), "acc_num", "left")
         .join(decisions.select("acc_num", "model_ring_id"), "acc_num", "left")
-        .select("override_seq", "acc_num", "fraud_ring_id", "model_ring_id", *named(outcome=outcome))
+        .withColumn("outcome", F.expr(outcome))
+        .select("override_seq", "acc_num", "fraud_ring_id", "model_ring_id", "outcome")
     )
 
 
@@ -83,5 +85,5 @@ def join_pages(pages: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def nest_accounts(rings: DataFrame) -> DataFrame:
     """Wrap each member of ``accounts`` in a record with the field ``acc_num``."""
-    (records,) = named(accounts="transform(accounts, a -> named_struct('acc_num', a))")
+    records = F.expr("transform(accounts, a -> named_struct('acc_num', a))")
     return rings.withColumn("accounts", records)

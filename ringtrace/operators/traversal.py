@@ -130,8 +130,7 @@ def propagate(
     update = named(risk=f"least({1 - damping!r}D * max(base) + {damping!r}D * {mean}, 1D)")
     risks = nodes.selectExpr("acc_num", "base AS risk")
     for iteration in range(1, iterations + 1):
-        sent = fans.join(risks.hint("shuffle_hash"), "acc_num")
-        terms = sent.selectExpr("explode(receivers) AS acc_num", "risk")
+        terms = fans.join(risks, "acc_num").selectExpr("explode(receivers) AS acc_num", "risk")
         if pooled:
             terms = terms.union(pooled.neighbor_sums(risks, ["risk"]).select(*terms.columns))
         risks = terms.unionByName(nodes, allowMissingColumns=True).groupBy("acc_num").agg(*update)
@@ -143,9 +142,10 @@ def propagate(
 
 def _receiver_lists(graph: AccountGraph, accounts: DataFrame) -> DataFrame:
     """The listed edges by sender, in node numbers; a hub's receivers fill several rows."""
+    part = f"pmod(hash(dst), src_degree DIV {LIST_LENGTH} + 1)"
     return materialize(
         describe_ends(graph.direct, accounts)
-        .groupBy(*named(acc_num="src_node", part=f"pmod(hash(dst), src_degree DIV {LIST_LENGTH} + 1)"))
+        .groupBy(*named(acc_num="src_node", part=part))
         .agg(*named(receivers="collect_list(dst_node)"))
         .drop("part")
     )

@@ -112,8 +112,9 @@ def propose_rings(
     groups = with_component(scores, alike, "candidate")
     groups = groups.where(f"candidate_size >= {rules.min_accounts}")
     per_group = named(candidate_score="avg(member_prob)", known_share="coalesce(avg(share), 0D)")
+    shares = seats.groupBy("acc_num").agg(*named(share="avg(known_share)"))
     candidates = (
-        groups.join(seats.groupBy("acc_num").agg(*named(share="avg(known_share)")), "acc_num", "left")
+        groups.join(shares, "acc_num", "left")
         .groupBy("candidate")
         .agg(*per_group)
         .where(f"known_share <= {rules.max_known_share}")

@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ringtrace.functions.columns import named
 from ringtrace.operators.bursts import EVENT_COLUMNS, burst_pairs, time_slot, timed_on_ip
@@ -22,7 +23,7 @@ from ringtrace.operators.profiles import (
     profiles_of,
     summarize_accounts,
 )
-from ringtrace.runtime.scratch import materialize, scratch_scope
+from ringtrace.runtime.scratch import materialize, materialize_measured, scratch_scope
 from ringtrace.runtime.session import in_parallel
 from ringtrace.settings import LINK_FAMILIES, LinkRules
 from ringtrace.sources.store import Append, Change, Store, Upsert
@@ -45,7 +46,7 @@ def apply_delivery(
     ``row_seq`` orders rows within a source; all rows of a lower ``source_no`` come earlier.
     """
     if name not in store.applied:
-        (order,) = named(row_seq=f"named_struct('source', {source_no}, 'row', row_seq)")
+        order = F.expr(f"named_struct('source', {source_no}, 'row', row_seq)")
         with scratch_scope(store.spark):
             store.commit(changes_for(store, transactions.withColumn("row_seq", order)), [name])
 
@@ -110,6 +111,15 @@ def stored_edges(store: Store) -> DataFrame:
     return both_directions(store.read("pairs").where("shares_key OR bursts > 0"), ["since_version"])
 
 
+def read_slots(store: Store, name: str, slots: DataFrame) -> DataFrame:
+    """The rows of an appended table on the given (ip_address, slot).
+
+    Deliveries come roughly in time order, so the range of slots lets the scan skip older files.
+    """
+    slots, span = materialize_measured(slots, earliest="min(slot)", latest="max(slot)")
+    return store.read(name, slots).where(F.col("slot").between(span["earliest"], span["latest"]))
+
+
 def _key_support(
     store: Store, transactions: DataFrame, key_types: Sequence[str], min_txns: int
 ) -> tuple[DataFrame, Changes]:
@@ -151,5 +161,5 @@ def _burst_support(
     if "events" not in store.tables:
         return counted(new, 1), {"events": Append(new)}
     slots = new.selectExpr("ip_address", "explode(sequence(slot - 1, slot + 1)) AS slot").distinct()
-    nearby = materialize(store.read("events", materialize(slots)))
+    nearby = materialize(read_slots(store, "events", slots))
     return counted(nearby.unionByName(new), 1).union(counted(nearby, -1)), {"events": Append(new)}

@@ -116,7 +116,8 @@ labeled AS (
     FROM first_labels),
 classes AS (
     SELECT class_no, ring AS fraud_ring_id, count(*) AS accounts,
-           least(greatest(count(*) OVER () / count(*) / sum(1 / count(*)) OVER (), 0.1), 5) AS weight
+           least(greatest(count(*) OVER () / count(*) / sum(1 / count(*)) OVER (), 0.1), 5)
+               AS weight
     FROM labeled GROUP BY class_no, ring)"""
 
 

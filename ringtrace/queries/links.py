@@ -95,6 +95,6 @@ def neighborhood_spend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def degree_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    """How many accounts have how many neighbors in the training graph, and how many are in rings."""
+    """How many accounts, and how many ring members, have how many training-graph neighbors."""
     labels, links = Tables(spark, folder).labels_and_links()
     return degree_histogram(labels, build_graph(links))

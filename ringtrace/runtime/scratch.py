@@ -1,7 +1,7 @@
 """Intermediate tables in the shared folder that ``spark.checkpoint.dir`` names.
 
-A written table survives the loss of any executor, cuts the lineage, and tells the optimizer its true
-size, so a join broadcasts it only when it really is small.
+A written table survives the loss of any executor, cuts the lineage, and tells the optimizer its
+true size, so a join broadcasts it only when it really is small.
 """
 
 from __future__ import annotations

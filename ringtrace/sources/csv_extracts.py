@@ -47,10 +47,12 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """One row per data line: its typed fields or, if it is rejected, the ``reason`` and ``line``."""
+    """One row per data line: its typed fields and, if it is rejected, ``reason`` and ``line``."""
     places = listed(f"int(array_position(fields, '{name}'))" for name in LABELED_FIELDS)
     headers = materialize(
         lines.where("line_no = 1")
+        .groupBy("file_name")
+        .agg(*named(line="min(line)"))
         .select("file_name", _split_fields())
         .selectExpr("file_name", "size(fields) AS width", f"array({places}) AS places")
     ).where("array_min(places) > 0")

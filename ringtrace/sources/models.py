@@ -58,7 +58,8 @@ def tensor_table(spark: SparkSession, network: Network, column: str = "weights")
         for name, tensor in tensors(network)
         for row_no, row in enumerate(tensor.tolist())
     ]
-    return small_table(spark, rows, f"tensor string, row_no int, {column} array<double>").coalesce(1)
+    schema = f"tensor string, row_no int, {column} array<double>"
+    return small_table(spark, rows, schema).coalesce(1)
 
 
 def check_models(weights: DataFrame, shape: ModelShape = SCORER_SHAPE) -> DataFrame:

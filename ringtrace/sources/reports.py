@@ -1,7 +1,7 @@
 """JSON ring reports, written in parallel and replaced atomically.
 
-A report has a line ``{"fraud_ring_id": ..., "accounts": [...]}`` per ring, in ascending order across
-its files. A ring too large for one line continues on the next ones.
+A report has a line ``{"fraud_ring_id": ..., "accounts": [...]}`` per ring, in ascending order
+across its files. A ring too large for one line continues on the next ones.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ def ring_report(pages: DataFrame, by: Sequence[str] = (), nested: bool = False)
 
 
 def write_daily_reports(store: Store, pages: DataFrame, days: Iterable[object]) -> None:
-    """Replace the report of each of ``days``, a table named by its date; others stay as they are."""
+    """Replace the report of each of ``days``, a table named by its date; the others stay."""
     store.replace_each("batch_date", map(str, days), ring_report(pages, ["batch_date"]))
 
 

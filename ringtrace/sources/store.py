@@ -146,7 +146,7 @@ class Store:
         self._publish(written, (), {}, start_over=False)
 
     def unused_folders(self) -> list[str]:
-        """Subfolders that the latest version doesn't use: replaced ones, and those of failed runs."""
+        """Subfolders that the latest version doesn't use: replaced ones and failed writes."""
         parts = [part for table in self._record["tables"].values() for part in table["parts"]]
         used = {part.split("/")[1] for part in parts}
         data = self.folder / "data"

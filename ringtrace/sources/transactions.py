@@ -39,8 +39,8 @@ def schema_of(fields: Mapping[str, str]) -> str:
 def conform(table: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Cast the transaction fields to their types; NaN and infinite numbers become null.
 
-    ``row_seq`` gives the input order and may have any sortable type. It, a ``fraud_ring_id`` and
-    the columns in ``keep`` stay; all others are dropped.
+    ``row_seq`` gives the input order, as a number, as text or as a struct of those. It, a
+    ``fraud_ring_id`` and the columns in ``keep`` stay; all others are dropped.
     """
     require_columns(table, ["row_seq", *keep, *TRANSACTION_FIELDS])
     fields = LABELED_FIELDS if "fraud_ring_id" in table.columns else TRANSACTION_FIELDS

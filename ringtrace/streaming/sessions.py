@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ringtrace.functions.columns import named
 from ringtrace.operators.bursts import EVENT_COLUMNS, time_slot, timed_on_ip
-from ringtrace.plans.incremental import Changes
+from ringtrace.plans.incremental import Changes, read_slots
 from ringtrace.runtime.scratch import materialize
 from ringtrace.settings import SCORING_LINKS
 from ringtrace.sources.store import Append, Store, Upsert
@@ -65,10 +65,11 @@ def session_changes(store: Store, rows: DataFrame, max_gap_s: int) -> Changes:
         .where("changed")
         .selectExpr("*", f"explode(sequence({first_slot}, {last_slot})) AS slot")
     )
-    visitors = visits.select(*_SLOT, "acc_num")
+    everyone = visitors = visits.select(*_SLOT, "acc_num")
+    if "visitors" in store.tables:
+        everyone = visitors.union(read_slots(store, "visitors", covered.select(*_SLOT)))
     sessions = (
-        visitors.union(store.lookup("visitors", covered.select(*_SLOT), like=visitors))
-        .join(covered, _SLOT)
+        everyone.join(covered, _SLOT)
         .groupBy(*_SESSION, *_TOTALS)
         .agg(*named(accounts="count(DISTINCT acc_num)"))
         .select(*_SESSION, "end_time", "n_rows", "accounts", "total_amt")

@@ -42,10 +42,11 @@ SCHEMAS = {
     ],
 }
 
-AWKWARD_ACCOUNTS = ["", " 7", "7 ", "007", "a,b", 'q"q', "b\\", "x\ny", "r\r\nn", "#c", "[z]", "null"]
+ODD_ACCOUNTS = ["", " 7", "7 ", "007", "a,b", 'q"q', "b\\", "x\ny", "r\r\nn", "#c", "[z]", "null"]
 WIDE_ACCOUNTS = ["é", "é", "ｗ", "𝐰", "L" * 300]
-ACCOUNTS = [*AWKWARD_ACCOUNTS, *WIDE_ACCOUNTS, *map(str, range(73))]
+ACCOUNTS = [*ODD_ACCOUNTS, *WIDE_ACCOUNTS, *map(str, range(73))]
 RINGS = [-4, 12, 977, 5_000_000_123]
+DECISIONS = [("3", 5), ("3", 900), ("3", None), ("4", 0), (None, 1), ("3 ", 2), ("", 8), ("#c", 8)]
 HEADER = ",".join(LABELED_FIELDS)
 
 
@@ -162,7 +163,8 @@ def model_weights() -> list[dict]:
     for seed, name in enumerate(["current", "previous"]):
         network = random_network(SCORER_SHAPE, seed)
         network.second[-1, 0] += 0.9
-        found += [(name, t, i, row) for t, m in tensors(network) for i, row in enumerate(m.tolist())]
+        for tensor, matrix in tensors(network):
+            found += [(name, tensor, row_no, row) for row_no, row in enumerate(matrix.tolist())]
     found += [
         ("broken", "layer1_bias", 0, [np.nan, None]),
         ("broken", "layer1_bias", -1, [1.0]),
@@ -178,13 +180,12 @@ def write_table(path: Path, name: str, content: list[dict]) -> None:
 def write_tables(folder: Path, empty: bool = False) -> str:
     """Write all standard tables. With ``empty``, only the models have rows."""
     lines = [(f, n, text) for f, texts in csv_files().items() for n, text in enumerate(texts, 1)]
-    decisions = [(1, "3", 5), (2, "3", 900), (3, "3", None), (4, "4", 0), (5, None, 1), (6, "3 ", 2)]
     tables = {
         "txn_history": history(),
         "txn_incoming": incoming(),
         "csv_lines": _named("csv_lines", [*lines, ("headless.csv", 2, "1,t,1,AA,1,1,1,ip,1")]),
         "score_requests": requests(),
-        "ring_overrides": _named("ring_overrides", [*decisions, (7, "", 8), (8, "x\ny", 8)]),
+        "ring_overrides": _named("ring_overrides", [(n, *row) for n, row in enumerate(DECISIONS)]),
         "model_weights": model_weights(),
     }
     for name, content in tables.items():

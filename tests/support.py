@@ -79,7 +79,7 @@ def text_of(store: Store, name: str) -> str:
     return "".join(file.read_text() for file in files)
 
 
-def run_all(spark: SparkSession, queries: Iterable[Callable], folder: str) -> dict[Callable, Future]:
+def run_all(spark: SparkSession, queries: list[Callable], folder: str) -> dict[Callable, Future]:
     """Run queries a few at a time, since small ones mostly wait. A failure stays in its future."""
     with ThreadPoolExecutor(max_workers=6) as pool:
         return {q: pool.submit(lambda query: query(spark, folder).toArrow(), q) for q in queries}

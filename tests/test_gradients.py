@@ -30,7 +30,13 @@ def dense(odd_tables):
 
 def numerical_gradient(dense: DenseGraph, network: Network, kept=1.0) -> np.ndarray:
     shape = shape_of(network)
-    return np.array([dense.slope(network, unflatten(e, shape), kept) for e in np.eye(shape.parameters)])
+    axes = [unflatten(axis, shape) for axis in np.eye(shape.parameters)]
+    return np.array([dense.slope(network, axis, kept) for axis in axes])
+
+
+def lose_cached_blocks(spark) -> None:
+    for cached in list(spark.sparkContext._jsc.getPersistentRDDs().values()):
+        cached.unpersist(True)
 
 
 @pytest.mark.parametrize("pooled", [False, True])
@@ -45,6 +51,8 @@ def test_blocks_add_up_to_the_whole_graph_gradient(spark, odd_tables, dense, poo
         data = prepare_training(Tables(spark, odd_tables).history())
         with Objective(data.batch.neighborhoods, data.targets) as objective:
             plain, dropped, held_out = objective(requests)
+            lose_cached_blocks(spark)
+            (rebuilt,) = objective(requests[:1])
     assert bool(data.batch.neighborhoods.graph.pools) == pooled
 
     details = data.targets.selectExpr("*", "xxhash64(acc_num) AS hash")
@@ -54,11 +62,12 @@ def test_blocks_add_up_to_the_whole_graph_gradient(spark, odd_tables, dense, poo
     )
     kept = dropout_mask(hashes.view(np.uint64), 3, 0.3, (4, 2)) / 0.7
     training_side = replace(dense, weights=dense.weights * ~is_test)
-    assert plain.loss == pytest.approx(training_side.loss(network))
+    test_side = replace(dense, weights=dense.weights * is_test)
+    assert [plain.loss, rebuilt.loss] == pytest.approx([training_side.loss(network)] * 2)
     assert plain.gradient == pytest.approx(numerical_gradient(training_side, network))
     assert dropped.loss == pytest.approx(training_side.loss(narrow, kept))
     assert dropped.gradient == pytest.approx(numerical_gradient(training_side, narrow, kept))
-    assert held_out.loss == pytest.approx(replace(dense, weights=dense.weights * is_test).loss(network))
+    assert held_out.loss == pytest.approx(test_side.loss(network))
 
 
 def test_gradient_and_first_update_of_a_saved_model(spark, odd_tables, dense):
@@ -80,7 +89,8 @@ def test_gradient_and_first_update_of_a_saved_model(spark, odd_tables, dense):
 
 
 def test_adam_corrects_the_bias_of_both_moments():
-    run = Run.fresh(TrainingSettings(hidden_units=1, learning_rate=0.1, weight_decay=0.0), classes=1)
+    settings = TrainingSettings(hidden_units=1, learning_rate=0.1, weight_decay=0.0)
+    run = Run.fresh(settings, classes=1)
     ones = np.ones_like(run.weights)
     after = run.advance(Result(1.0, ones)).advance(Result(1.0, 3 * ones))
     second_step = (0.39 / 0.19) / np.sqrt(0.009999 / 0.001999)

@@ -68,7 +68,8 @@ def test_components(result, incoming):
 
 
 def test_fragments_use_only_links_within_a_ring(result, folder, incoming):
-    ring = {a: ring_id for ring_id, members in rows(run_sql(folder, SCORE_RINGS_SQL)) for a in members}
+    predicted = rows(run_sql(folder, SCORE_RINGS_SQL))
+    ring = {account: ring_id for ring_id, members in predicted for account in members}
     fragments = brute_force.components(brute_force.within_groups(incoming, ring))
     counts = Counter(ring[first] for first, _ in set(fragments.values()))
     expected = [(a, ring[a], *fragments[a], counts[ring[a]]) for a in ring]
@@ -129,7 +130,8 @@ def test_sampled_neighbors(result, folder, incoming):
 
 def test_similar_accounts(result, folder):
     embedding = by_account(run_sql(folder, HIDDEN_EMBEDDINGS_SQL), "embedding")
-    matrix, found = np.array(list(embedding.values())), sorted(rows(result(scores.similar_accounts)))
+    matrix = np.array(list(embedding.values()))
+    found = sorted(rows(result(scores.similar_accounts)))
     assert [row[:2] for row in found] == [(a, n) for a in sorted(embedding) for n in range(1, 6)]
     close_enough = 0
     for start in range(0, len(found), 5):
@@ -148,7 +150,8 @@ def test_explanations_add_up_and_name_the_strongest_neighbors(spark, result, fol
     evidence = {row[:2]: row[2:5] for row in rows(run_sql(folder, EDGE_EVIDENCE_SQL))}
     second = Tables(spark, folder).model().network.second
     found = records(result(scores.prediction_explanations))
-    assert sorted(row["acc_num"] for row in found) == sorted(a for a in logits if np.argmax(logits[a]))
+    flagged = sorted(account for account in logits if np.argmax(logits[account]))
+    assert sorted(row["acc_num"] for row in found) == flagged
     for row in found:
         account, slope = row["acc_num"], second[:, row["predicted_class"]] - second[:, 0]
         effects = {a: slope[:128] @ embedding[a] / row["degree"] for a in incoming[account]}

@@ -50,7 +50,7 @@ def test_a_folder_of_files_is_loaded_and_bad_lines_are_set_aside(spark, extracts
 
 
 def ingest(spark, folder, *payloads):
-    submitted = spark.createDataFrame(list(enumerate(payloads)), "request_id bigint, payload string")
+    submitted = spark.createDataFrame(enumerate(payloads), "request_id bigint, payload string")
     store = ingest_requests(submitted, folder)
     return store.read("transactions"), store.read("quarantine")
 

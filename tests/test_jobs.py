@@ -80,7 +80,8 @@ def test_train_then_score_from_the_command_line(spark, tables, tmp_path, capsys)
         (extracts / name).write_text("\n".join(lines))
     Store(spark, output / "graph").commit({"stale": Append(spark.range(1))})
 
-    assert main(f"train --input {extracts} --model {model} --output {output} --steps 9".split()) == 0
+    command = f"train --input {extracts} --model {model} --output {output} --steps 9"
+    assert main(command.split()) == 0
     graph, rings = Store(spark, output / "graph"), reported(Store(spark, output / "reports"))
     assert sorted(graph.tables) == ["accounts", "in_fraud_ring", "related", "rings"]
     assert rings and {ring for ring, _ in rings} <= set(load_model(spark, str(model)).ring_ids)
@@ -124,8 +125,8 @@ def test_a_rerun_replaces_only_that_days_report(spark, tables, tmp_path):
 
 def test_daily_runs_are_appended_exactly_once(spark, tables, tmp_path):
     def submit(condition: str) -> None:
-        deliveries = tables.incoming().where(condition)
-        daily.append_daily_runs(Store(spark, tmp_path), deliveries, tables.model(), tables.overrides())
+        scorer = tables.model(), tables.overrides()
+        daily.append_daily_runs(Store(spark, tmp_path), tables.incoming().where(condition), *scorer)
 
     submit("batch_date < '2024-07-04'")
     with pytest.raises(Stop), stop_at_commit(1):
@@ -183,5 +184,6 @@ def test_a_ring_whose_labels_are_withheld_is_discovered(spark, sample_tables):
     )
     proposed = by_account(discover_rings(history, tables.incoming()), "candidate")
     groups = [{a for a in proposed if proposed[a] == name} for name in set(proposed.values())]
-    assert max(len(group & members[hidden]) / len(group | members[hidden]) for group in groups) > 0.5
-    assert sum(labels.get(account, 0) not in (0, hidden) for account in proposed) < len(proposed) / 4
+    overlaps = [len(group & members[hidden]) / len(group | members[hidden]) for group in groups]
+    assert max(overlaps) > 0.5
+    assert {labels.get(account, 0) for account in proposed} <= {0, hidden}

@@ -105,7 +105,8 @@ def test_only_valid_models_are_loaded_or_published(spark, odd_tables, tmp_path):
 @pytest.mark.parametrize("rings", [RINGS, []])
 def test_reports_are_sorted_json(spark, tmp_path, rings):
     store, members = Store(spark, tmp_path), members_of(spark, rings)
-    store.commit({"lines": ring_report(ring_pages(members)), "array": indented_report(members, True)})
+    store.commit({"lines": ring_report(ring_pages(members))})
+    store.commit({"array": indented_report(members, single_file=True)})
     assert list(map(json.loads, text_of(store, "lines").splitlines())) == rings
     assert text_of(store, "array") == json.dumps(rings, indent=2, ensure_ascii=False) + "\n"
     assert len(list(Path(store.paths("array")[0]).glob("part-*"))) == 1
@@ -122,7 +123,7 @@ def test_edges_to_absent_accounts_are_dropped_but_their_ring_stays(spark):
     tables = without_dangling_edges(
         {
             "accounts": spark.createDataFrame([("a",), ("b",)], "acc_num string"),
-            "related": spark.createDataFrame(map(tuple, ["ab", "ax", "xb"]), "src string, dst string"),
+            "related": spark.createDataFrame(map(tuple, ["ab", "ax", "xb"]), ["src", "dst"]),
             **ring_tables(spark.createDataFrame([(1, "a"), (2, "x")], MEMBERS)),
         }
     )

@@ -122,7 +122,7 @@ def test_a_late_row_withdraws_the_burst_that_it_falls_into(rig):
 def test_a_second_shared_ip_does_not_write_the_edge_again(spark, rig):
     job = partial(transactions.maintain_edges, families=["ip"])
     for ip in ("first", "second"):
-        rig.run(job, [{"row_seq": 1, "acc_num": a, "trans_num": "t", "ip_address": ip} for a in "abab"])
+        rig.run(job, [{"acc_num": name, "trans_num": "t", "ip_address": ip} for name in "abab"])
     written = spark.read.parquet(*rig.store.paths("pairs")).select("acc_a", "acc_b")
     assert_same_rows(written, ["aa", "ab", "bb"])
 
