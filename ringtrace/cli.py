@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,11 +23,12 @@ from ringtrace.queries import (
     structure,
     training,
 )
+from ringtrace.runtime.files import SharedPath
 from ringtrace.runtime.session import build_session
 from ringtrace.settings import SCORING_FEATURES, TRAINING_FEATURES, TrainingSettings
-from ringtrace.sources.models import Model, load_model
+from ringtrace.sources.models import Model, ModelError, load_model
 from ringtrace.sources.store import Store
-from ringtrace.sources.transactions import clean_transactions
+from ringtrace.sources.transactions import MissingColumnError, clean_transactions
 from ringtrace.streaming import transactions
 from ringtrace.streaming.feeds import LARGE_STATE_SETTINGS, Feed, await_all
 from ringtrace.streaming.requests import serve_requests
@@ -49,7 +51,11 @@ FEED_JOBS = {
 
 def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
-    return options.command(build_session(options.master), options) or 0
+    try:
+        return options.command(build_session(options.master), options) or 0
+    except (ModelError, MissingColumnError, FileNotFoundError) as error:
+        print(f"ringtrace: {error}", file=sys.stderr)
+        return 2
 
 
 def train(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -109,19 +115,32 @@ def alert(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of the standard tables, and show or save its result."""
-    result = QUERIES[options.name](spark, options.tables)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=60)
+    _show_or_save(QUERIES[options.name](spark, options.tables), options.output)
+
+
+def read(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show or save the current rows of one table of a store."""
+    _show_or_save(Store(spark, options.store).read(options.table), options.output)
 
 
 def locate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Print the folders that hold the current version of each table in an output folder."""
-    store = Store(spark, options.folder)
-    _print_tables(store)
-    for path in store.unused_folders():
-        print(f"(unused)\t{path}")
+    folder = SharedPath(spark, options.folder)
+    candidates = [Store(spark, path) for path in [folder, *(folder / n for n in folder.names())]]
+    found = [store for store in candidates if store.version]
+    if not found:
+        raise FileNotFoundError(f"nothing has been committed in {folder}")
+    for store in found:
+        _print_tables(store)
+        for path in store.unused_folders():
+            print(f"(unused)\t{path}")
+
+
+def _show_or_save(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=60)
 
 
 def _print_tables(store: Store) -> None:
@@ -142,7 +161,7 @@ def _feed(spark: SparkSession, options: argparse.Namespace) -> Feed:
 
 
 def _parser() -> argparse.ArgumentParser:
-    paths, scorer, feed = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    paths, scorer, feed, result = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     paths.add_argument("--input", required=True)
     paths.add_argument("--output", required=True)
     scorer.add_argument("--model", required=True, help="a model folder, or a table of weights")
@@ -150,6 +169,7 @@ def _parser() -> argparse.ArgumentParser:
     scorer.add_argument("--overrides", help="a Parquet table of analysts' decisions")
     feed.add_argument("--interval", help="keep running at this pace, such as '1 minute'")
     feed.add_argument("--files-per-batch", type=int, default=Feed.files_per_batch)
+    result.add_argument("--output", help="a new folder for the result as Parquet")
 
     parser = argparse.ArgumentParser(prog="ringtrace", description="Find fraud rings with Spark.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
@@ -176,9 +196,11 @@ def _parser() -> argparse.ArgumentParser:
     add(serve, paths, scorer, feed)
     add(follow, paths, feed).add_argument("job", choices=FEED_JOBS)
     add(alert, paths, feed).add_argument("--history", required=True)
-    ready_made = add(query)
+    ready_made = add(query, result)
     ready_made.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
     ready_made.add_argument("--tables", required=True)
-    ready_made.add_argument("--output", help="a new folder for the result as Parquet")
+    stored = add(read, result)
+    stored.add_argument("store")
+    stored.add_argument("table")
     add(locate).add_argument("folder")
     return parser

@@ -21,14 +21,14 @@ def embed_batches(batches: Iterable[pa.RecordBatch], network: Network) -> Iterat
 def sum_by_pool(
     batches: Iterable[pa.RecordBatch], networks: Mapping[str, Network]
 ) -> Iterator[pa.RecordBatch]:
-    """Each batch's share of the pools' embedding sums, with a column per network."""
+    """Each batch's share of the pools' signed embedding sums, with a column per network."""
     for batch in batches:
         pools = batch["pool"].dictionary_encode()
         columns = {"pool": pools.dictionary}
         for name, network in networks.items():
             hidden = embed(network, to_matrix(batch["inputs"], input_width(network)))
             totals = np.zeros((len(pools.dictionary), hidden.shape[1]))
-            np.add.at(totals, to_vector(pools.indices), hidden)
+            np.add.at(totals, to_vector(pools.indices), hidden * to_vector(batch["sign"])[:, None])
             columns[name] = to_lists(totals)
         yield pa.record_batch(columns)
 
@@ -56,7 +56,7 @@ def score_batches(
         ends = np.flatnonzero(to_vector(batch["account"].is_valid()))
         is_pool = to_vector(batch["inputs"].is_null())
         degrees = np.maximum(to_vector(batch["degree"].take(ends)), 1)[:, None]
-        in_own_pool = sum_runs("own", to_vector(batch["own"]).astype(float)[:, None], ends)
+        own_share = sum_runs("own", to_vector(batch["own"]).astype(float)[:, None], ends)
         columns = {"account": batch["account"].take(ends)}
         inputs = np.zeros((len(batch), width))
         inputs[~is_pool] = to_matrix(batch["inputs"], width)
@@ -66,7 +66,7 @@ def score_batches(
                 terms[is_pool] = to_matrix(batch[name], terms.shape[1])
             own = terms[ends]
             terms[ends] = 0.0
-            mean = (sum_runs(name, terms, ends) - in_own_pool * own) / degrees
+            mean = (sum_runs(name, terms, ends) - own_share * own) / degrees
             results = {"embedding": own, **scores(classify(network, np.hstack([mean, own])))}
             fields = [to_lists(r) if r.ndim > 1 else r for r in map(results.get, outputs)]
             columns[name] = pa.StructArray.from_arrays(fields, outputs)

@@ -69,7 +69,7 @@ def apply_networks(
     messages = graph.direct.join(senders, [*by, "src"]).drop("src")
     if graph.pools:
         sums = _pool_sums(graph.pools.feeds.join(senders, [*by, "src"]), networks)
-        pooled = graph.pools.reads.join(sums, "pool").drop("pool")
+        pooled = graph.pools.reads.join(sums, "pool").select(*by, "dst", "own", *networks)
         messages = messages.unionByName(pooled, allowMissingColumns=True)
     runs = (
         accounts.unionByName(messages.withColumnRenamed("dst", "acc_num"), allowMissingColumns=True)
@@ -79,7 +79,7 @@ def apply_networks(
             f"IF(degree IS NULL, NULL, struct({listed(carried)})) AS account",
             "degree",
             "inputs",
-            *(["own IS TRUE AS own", *networks] if graph.pools else ["false AS own"]),
+            *(["coalesce(own, 0) AS own", *networks] if graph.pools else ["0 AS own"]),
         )
     )
     result = listed(f"{name}: {OUTPUT_TYPES[name]}" for name in outputs)
@@ -92,7 +92,7 @@ def apply_networks(
 def _pool_sums(fed: DataFrame, networks: Mapping[str, Network]) -> DataFrame:
     """Each pool's embedding sums. Tasks add up their own rows first, wherever those lie."""
     schema = listed(["pool string", *[f"`{name}` array<double>" for name in networks]])
-    shares = fed.select("pool", "inputs").mapInArrow(
+    shares = fed.select("pool", "sign", "inputs").mapInArrow(
         partial(sum_by_pool, networks=dict(networks)), schema
     )
     totals = [

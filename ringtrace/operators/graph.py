@@ -3,12 +3,11 @@
 All accounts on a key are neighbors of each other. For a small key those edges are listed. A crowded
 key is never expanded: its members feed a *pool*, whose aggregate is computed once and read by all.
 
-A neighbor must count once even if several keys are shared. So crowded keys are ordered, largest
-first, and two accounts meet only through the first one that they share. An account with the crowded
-keys A, B, C reads three pools: the members of A, those of B without A, and those of C without A and
-B. Accounts with the same leading keys read the same pools, and the largest key has just one. An
-account's neighbors are the disjoint union of its listed neighbors and its pools, less the account
-itself, which is always in its first pool.
+A neighbor must count once even if several keys are shared. By inclusion and exclusion, an account
+with the crowded keys A and B therefore reads three pools: the members of A, those of B and, with a
+negative sign, those of both. It also feeds exactly these, so the size of the pools depends only on
+how many crowded keys each account has, not on how crowded they are. An account's neighbors are its
+listed ones plus the signed sum of its pools, less the account's own share in them.
 """
 
 from __future__ import annotations
@@ -22,25 +21,36 @@ from ringtrace.functions.columns import listed, named
 from ringtrace.operators.joins import tiled_join
 from ringtrace.operators.links import PAIR, Links, both_directions, unordered
 from ringtrace.operators.ordering import top_per_group, with_position
-from ringtrace.runtime.scratch import materialize
+from ringtrace.runtime.scratch import materialize, materialize_counted
 from ringtrace.runtime.session import in_parallel
 
 # These choose how an edge is stored, never whether it exists.
 MAX_LISTED_KEY_ACCOUNTS = 128
-MAX_POOLS_PER_ACCOUNT = 16
+MAX_POOLED_KEYS_PER_ACCOUNT = 12
+
+# Holds in exactly one of the pools in which a feeder meets another account that reads it.
+FIRST_MEETING = "src != dst AND NOT arrays_overlap(larger_keys, readers_keys)"
 
 
 @dataclass(frozen=True)
 class Pools:
     """Which accounts make up each pool, and which have its members as neighbors.
 
-    ``feeds`` has (pool, src). ``reads`` has (pool, dst, own), where ``own`` says that the pool
-    holds the reader too.
+    ``feeds`` has (pool, src, sign). ``reads`` has (pool, dst, own), where ``own`` is the sign with
+    which the reader itself is in the pool, or 0. In a pool that is no intersection, both tables
+    also have the account's ``larger_keys``; two accounts that share one of those have met already.
     """
 
     feeds: DataFrame
     reads: DataFrame
 
+    def where(self, condition: str) -> Pools:
+        return Pools(self.feeds.where(condition), self.reads.where(condition))
+
+    def without_intersections(self) -> Pools:
+        """Pools that hold the same neighbors, though some of them more than once."""
+        return self.where("larger_keys IS NOT NULL")
+
 
 @dataclass(frozen=True)
 class AccountGraph:
@@ -55,17 +65,17 @@ class AccountGraph:
         columns = [*self.by, "src", "dst"]
         if self.pools is None:
             return self.direct.select(*columns)
-        pooled = tiled_join(self.pools.feeds, self.pools.reads, [*self.by, "pool"])
-        return self.direct.select(*columns).union(pooled.where("src != dst").select(*columns))
+        whole = self.pools.without_intersections()
+        readers = whole.reads.withColumnRenamed("larger_keys", "readers_keys")
+        pooled = tiled_join(whole.feeds, readers, [*self.by, "pool"]).where(FIRST_MEETING)
+        return self.direct.select(*columns).union(pooled.select(*columns))
 
     def without_loops(self) -> AccountGraph:
         return AccountGraph(self.direct.where("src != dst"), self.pools, self.by)
 
     def batches(self, condition: str) -> AccountGraph:
         """The graphs of the batches that meet a SQL condition on the ``by`` columns."""
-        pools = self.pools and Pools(
-            self.pools.feeds.where(condition), self.pools.reads.where(condition)
-        )
+        pools = self.pools and self.pools.where(condition)
         return AccountGraph(self.direct.where(condition), pools, self.by)
 
     def neighbor_sums(
@@ -82,7 +92,6 @@ class AccountGraph:
         *per), limits which sums are computed. An account without such neighbors has no row.
         """
         by, amounts = list(self.by), ["neighbors", *columns]
-        sums = [f"sum({amount})" for amount in amounts]
         sent = values.selectExpr(*by, "acc_num AS src", *per, "1L AS neighbors", *columns)
         if self.pools:
             sent = materialize(sent)
@@ -94,17 +103,17 @@ class AccountGraph:
             totals = (
                 self.pools.feeds.join(sent, [*by, "src"])
                 .groupBy(*by, "pool", *per)
-                .agg(*named(**dict(zip(amounts, sums))))
+                .agg(*named(**{amount: f"sum(sign * {amount})" for amount in amounts}))
             )
             pooled = self._deliver(self.pools.reads, materialize(totals), "pool", per, wanted)
-            to_self = self.pools.reads.where("own").selectExpr(*by, "dst AS src", "dst")
+            to_self = self.pools.reads.groupBy(*by, "dst").agg(*named(own="sum(own)", src="dst"))
             itself = self._deliver(to_self, sent, "src", per, wanted)
             terms = terms.union(pooled.selectExpr(*receiver, *amounts, "0L")).union(
-                itself.selectExpr(*receiver, *[f"-{amount}" for amount in amounts], "0L")
+                itself.selectExpr(*receiver, *[f"-own * {amount}" for amount in amounts], "0L")
             )
         return (
             terms.groupBy(*receiver)
-            .agg(*named(**dict(zip(amounts, sums)), listed_neighbors="sum(listed_neighbors)"))
+            .agg(*named(**{name: f"sum({name})" for name in [*amounts, "listed_neighbors"]}))
             .where("neighbors > 0")
             .withColumnRenamed("dst", "acc_num")
         )
@@ -132,11 +141,13 @@ class AccountGraph:
         sent = values.selectExpr(*by, "acc_num AS src", *per, column)
         offers = self._deliver(self.direct, sent, "src", per, wanted)
         if self.pools:
+            whole = self.pools.without_intersections()
             # One more than the limit, as the reader itself may be among the best of its pool.
-            fed = self.pools.feeds.join(sent, [*by, "src"])
+            fed = whole.feeds.join(sent, [*by, "src"]).select("pool", *sent.columns)
             best = materialize(top_per_group(fed, ["pool", *per], order, limit + 1))
-            pooled = self._deliver(self.pools.reads, best, "pool", per, wanted)
-            offers = offers.union(pooled.where("NOT own OR src != dst").select(*offers.columns))
+            pooled = self._deliver(whole.reads, best, "pool", per, wanted)
+            others = pooled.where("own = 0 OR src != dst").select(*offers.columns)
+            offers = offers.union(others.distinct())
         return top_per_group(offers, [*by, "dst", *per], order, limit)
 
     def senders(self, wanted: DataFrame, per: Sequence[str]) -> DataFrame:
@@ -147,8 +158,9 @@ class AccountGraph:
             self.direct.join(receivers, [*by, "dst"]).select(*by, "src", *per)
         )
         if self.pools:
-            read = self.pools.reads.join(receivers, [*by, "dst"]).select("pool", *per).distinct()
-            fed = self.pools.feeds.join(materialize(read), "pool")
+            whole = self.pools.without_intersections()
+            read = whole.reads.join(receivers, [*by, "dst"]).select("pool", *per).distinct()
+            fed = whole.feeds.join(materialize(read), "pool")
             found = found.union(fed.select(*by, "src", *per))
         return found.distinct()
 
@@ -156,10 +168,12 @@ class AccountGraph:
         """The same neighborhoods, with the listed neighbors of each hub moved to a pool."""
         receiver = [*self.by, "dst"]
         hubs = hubs.selectExpr(*self.by, "acc_num AS dst").selectExpr(
-            "*", f"to_json(struct({listed(receiver)})) AS pool"
+            "*",
+            f"to_json(struct({listed(receiver)})) AS pool",
+            "CAST(array() AS ARRAY<BIGINT>) AS larger_keys",
         )
-        feeds = self.direct.join(hubs, receiver).drop("dst")
-        reads = hubs.selectExpr("*", "false AS own")
+        feeds = self.direct.join(hubs, receiver).selectExpr("* EXCEPT (dst)", "1 AS sign")
+        reads = hubs.selectExpr("*", "0 AS own")
         if self.pools:
             feeds, reads = feeds.unionByName(self.pools.feeds), reads.unionByName(self.pools.reads)
         direct = self.direct.join(hubs, receiver, "left_anti")
@@ -204,14 +218,7 @@ def _assemble(links: Links, keep: Callable[[DataFrame], DataFrame]) -> AccountGr
         pairs = given.union(_small_key_pairs(links)).distinct()
         return AccountGraph(keep(both_directions(pairs, by)), None, links.by)
 
-    largest_first = crowded.selectExpr(*links.key, "-accounts AS smallness")
-    crowded = materialize(with_position(largest_first, ["smallness", *links.key], "key_no"))
-    seats = materialize(links.members.join(crowded, links.key).select(*by, "acc_num", "key_no"))
-    pooled_keys = materialize(
-        top_per_group(seats, [*by, "acc_num"], "key_no", MAX_POOLS_PER_ACCOUNT)
-        .groupBy(*by, "acc_num")
-        .agg(*named(keys="sort_array(collect_list(key_no))"))
-    )
+    crowded, seats, pooled_keys = _rank_crowded_keys(links, crowded)
 
     def direct() -> DataFrame:
         small = _small_key_pairs(links.without_keys(crowded))
@@ -225,6 +232,23 @@ def _assemble(links: Links, keep: Callable[[DataFrame], DataFrame]) -> AccountGr
     return AccountGraph(*in_parallel(spark, direct, lambda: _pools(pooled_keys, by)), links.by)
 
 
+def _rank_crowded_keys(links: Links, crowded: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The crowded keys numbered from the largest, their members, and each one's keys to pool."""
+    account = [*links.by, "acc_num"]
+    largest_first = crowded.selectExpr("*", "-accounts AS smallness")
+    crowded = materialize(with_position(largest_first, ["smallness", *links.key], "key_no"))
+    members = links.members.join(crowded, links.key)
+    seats = materialize(members.select(*account, "key_no", "accounts"))
+    # Each further key doubles an account's pools, which pays only while its pairs would be more.
+    pooled_keys = materialize(
+        top_per_group(seats, account, "key_no", MAX_POOLED_KEYS_PER_ACCOUNT)
+        .where("shiftleft(1L, place - 1) <= accounts")
+        .groupBy(*account)
+        .agg(*named(keys="sort_array(collect_list(key_no))"))
+    )
+    return crowded, seats, pooled_keys
+
+
 def _small_key_pairs(links: Links) -> DataFrame:
     """The pairs on keys that are known to hold at most ``MAX_LISTED_KEY_ACCOUNTS`` accounts."""
     return (
@@ -240,7 +264,7 @@ def _small_key_pairs(links: Links) -> DataFrame:
 def _overflow_pairs(seats: DataFrame, pooled_keys: DataFrame, by: Sequence[str]) -> DataFrame:
     """The pairs on the smallest crowded keys of the rare accounts that have too many to pool."""
     overflow = (
-        seats.join(pooled_keys.where(f"size(keys) = {MAX_POOLS_PER_ACCOUNT}"), [*by, "acc_num"])
+        seats.join(pooled_keys, [*by, "acc_num"])
         .where("NOT array_contains(keys, key_no)")
         .selectExpr("key_no", "acc_num AS src")
     )
@@ -249,18 +273,23 @@ def _overflow_pairs(seats: DataFrame, pooled_keys: DataFrame, by: Sequence[str])
 
 
 def _pools(pooled_keys: DataFrame, by: Sequence[str]) -> Pools:
-    seats = pooled_keys.selectExpr("*", "posexplode(keys) AS (place, key_no)").selectExpr(
-        *by,
-        "acc_num",
-        "key_no",
-        "slice(keys, 1, place) AS larger_keys",
-        "array_join(slice(keys, 1, place + 1), '/') AS pool",
+    """A pool for every subset of an account's pooled keys that another account has too."""
+    subsets = materialize(
+        pooled_keys.selectExpr("*", "explode(sequence(1, shiftleft(1, size(keys)) - 1)) AS choice")
+        .selectExpr("*", "filter(keys, (key, place) -> getbit(choice, place) = 1) AS chosen")
+        .selectExpr(
+            *by,
+            "acc_num",
+            "array_join(chosen, '/') AS pool",
+            "IF(size(chosen) % 2 = 1, 1, -1) AS sign",
+            "IF(size(chosen) = 1, filter(keys, key -> key < chosen[0]), NULL) AS larger_keys",
+        )
     )
-    pools = materialize(seats.selectExpr("key_no", "pool", "larger_keys AS excluded").distinct())
-    feeds = (
-        tiled_join(pools, seats.drop("pool"), ["key_no"])
-        .where("NOT arrays_overlap(larger_keys, excluded)")
-        .selectExpr(*by, "pool", "acc_num AS src")
+    lonely = subsets.where("larger_keys IS NULL").groupBy("pool").count().where("count = 1")
+    lonely, any_lonely = materialize_counted(lonely)
+    if any_lonely:
+        subsets = materialize(subsets.join(lonely, "pool", "left_anti"))
+    return Pools(
+        feeds=subsets.withColumnRenamed("acc_num", "src"),
+        reads=subsets.withColumnsRenamed({"acc_num": "dst", "sign": "own"}),
     )
-    reads = seats.selectExpr(*by, "pool", "acc_num AS dst", "size(larger_keys) = 0 AS own")
-    return Pools(materialize(feeds), reads)

@@ -26,7 +26,7 @@ from ringtrace.plans.ingest import in_request_order, ingest_requests
 from ringtrace.runtime.scratch import materialize, scratch_scope
 from ringtrace.runtime.session import in_parallel
 from ringtrace.settings import FEATURES, SCORING_FEATURES, SCORING_LINKS
-from ringtrace.sources.models import Model, load_model
+from ringtrace.sources.models import Model, ModelError, load_model
 from ringtrace.sources.property_graph import account_tables, ring_tables
 from ringtrace.sources.reports import ring_report, write_daily_reports
 from ringtrace.sources.store import Append, Store
@@ -78,7 +78,7 @@ def score_batch(
     so that an account's features don't depend on unrelated accounts.
     """
     if frozen and model.encoder is None:
-        raise ValueError("this model was saved without its encoder")
+        raise ModelError("this model was saved without its encoder")
     recipe = model.encoder.recipe if model.encoder else SCORING_FEATURES
     batch = Batch(transactions, SCORING_LINKS, recipe, by, model.encoder if frozen else None)
     neighborhoods, latest = in_parallel(

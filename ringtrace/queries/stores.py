@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,7 +46,8 @@ def graph_relationships(spark: SparkSession, folder: str) -> DataFrame:
 
 def ring_member_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """The first 50 matches of an account and its ring in the published graph."""
-    return property_graph.first_ring_matches(_export_scored_batch(Tables(spark, folder)))
+    store = _export_scored_batch(Tables(spark, folder), without={"related"})
+    return property_graph.first_ring_matches(store)
 
 
 def graph_append_runs(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,7 +96,8 @@ def edges_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     return stored_edges(store).selectExpr("src", "dst", is_new)
 
 
-def _export_scored_batch(tables: Tables) -> Store:
-    store = tables.new_store("bulk-load")
-    property_graph.export_for_bulk_load(store, tables.scored().graph_tables())
+def _export_scored_batch(tables: Tables, without: Collection[str] = ()) -> Store:
+    store, graph = tables.new_store("bulk-load"), tables.scored().graph_tables()
+    needed = {name: rows for name, rows in graph.items() if name not in without}
+    property_graph.export_for_bulk_load(store, needed)
     return store

@@ -15,8 +15,8 @@ class SharedPath:
 
     def __init__(self, spark: SparkSession, path: object):
         self._spark = spark
-        self._text = str(path)
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+        self._text = self._path.toString()
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._made_here = False
 
@@ -24,7 +24,7 @@ class SharedPath:
         return self._text
 
     def __truediv__(self, name: str) -> SharedPath:
-        return SharedPath(self._spark, f"{self._text.rstrip('/')}/{name}")
+        return SharedPath(self._spark, f"{self._text}/{name}")
 
     def exists(self) -> bool:
         return self._system.exists(self._path)

@@ -85,3 +85,11 @@ class TrainingSettings:
     dropout: float = 0.3
     patience: int | None = None
     seed: int = SEED
+
+    def __post_init__(self) -> None:
+        if self.hidden_units < 1 or self.steps < 1:
+            raise ValueError("training needs at least one hidden unit and one step")
+        if not 0 <= self.dropout < 1:
+            raise ValueError("dropout must be at least 0 and below 1")
+        if self.patience is not None and self.patience < 1:
+            raise ValueError("patience must be at least 1")

@@ -63,11 +63,15 @@ class Feed:
 
         def merge(batch: DataFrame, number: int) -> None:
             store = Store(self.spark, folder)
+            stream = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            if store.notes.get("stream", stream) != stream:
+                raise RuntimeError(f"{folder} was filled by a stream with another checkpoint")
             with scratch_scope(self.spark):
                 # Even a replayed batch must be read to its end, or Spark's state is not saved.
                 arrived = materialize(batch, self.spark)
                 if number > store.notes.get("last_batch", -1):
-                    store.commit(changes_for(store, arrived), notes={"last_batch": number})
+                    progress = {"stream": stream, "last_batch": number}
+                    store.commit(changes_for(store, arrived), notes=progress)
 
         return self._start(rows.writeStream.foreachBatch(merge), folder)
 

@@ -22,7 +22,7 @@ TINY_LIMITS = {
     "operators.joins.TILE_ROWS": 8,
     "operators.joins.MATCHES_PER_TASK": 2000,
     "operators.graph.MAX_LISTED_KEY_ACCOUNTS": 5,
-    "operators.graph.MAX_POOLS_PER_ACCOUNT": 3,
+    "operators.graph.MAX_POOLED_KEYS_PER_ACCOUNT": 3,
     "operators.components.EDGES_PER_TASK": 40,
     "operators.traversal.SEATS_PER_TASK": 30,
     "operators.traversal.FIRST_LEVELS": 1,

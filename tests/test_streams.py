@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -132,3 +133,10 @@ def test_a_late_row_joins_two_sessions(rig):
     assert shared_sessions(rig.store).count() == 2
     rig.run(maintain_sessions, on_one_ip(a=400))
     assert rows(shared_sessions(rig.store)) == [("ip", 0, 600, 5, 4, 5.0)]
+
+
+def test_a_store_whose_checkpoint_was_lost_is_not_continued(rig):
+    rig.run(transactions.maintain_profiles, on_one_ip(a=0))
+    Path(rig.output, "checkpoint").rename(Path(rig.output, "misplaced"))
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        rig.run(transactions.maintain_profiles, on_one_ip(b=1))
