@@ -81,7 +81,8 @@ class Feed:
             # The file source takes a folder or a pattern, so the name is made a pattern.
             folder, separator, name = path.rpartition("/")
             path = f"{folder}{separator}{{{name}}}"
-        reader = self.spark.readStream.schema(schema)
+        # By default Spark ignores a file that is a week older than the newest one it has seen.
+        reader = self.spark.readStream.schema(schema).option("maxFileAge", "36500d")
         return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(path)
 
     def _start(self, writer: DataStreamWriter, folder: str) -> StreamingQuery:

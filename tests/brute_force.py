@@ -38,7 +38,7 @@ def distances(graph: Adjacency, starts: Iterable[str]) -> dict[str, int]:
     found = dict.fromkeys(starts, 0)
     queue = list(found)
     for account in queue:
-        for other in graph[account] - found.keys():
+        for other in graph[account].difference(found):
             found[other] = found[account] + 1
             queue.append(other)
     return found

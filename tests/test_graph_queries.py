@@ -41,8 +41,13 @@ def folder(request):
 
 
 @pytest.fixture(scope="module")
-def result(spark, folder, odd_tables):
-    with tiny_limits(spark) if folder == odd_tables else nullcontext():
+def limits(spark, folder, odd_tables):
+    return lambda: tiny_limits(spark) if folder == odd_tables else nullcontext()
+
+
+@pytest.fixture(scope="module")
+def result(spark, folder, limits):
+    with limits():
         finished = run_all(spark, QUERIES, folder)
     return lambda query: finished[query].result()
 
@@ -128,6 +133,16 @@ def test_sampled_neighbors(result, folder, incoming):
         np.testing.assert_allclose(mean, np.mean(vectors, axis=0), atol=1e-9)
 
 
+def test_random_looking_choices_ignore_how_rows_are_stored(spark, result, folder, limits, tmp_path):
+    for name in ("txn_history.parquet", "txn_incoming.parquet"):
+        spark.read.parquet(f"{folder}/{name}").repartition(3).write.parquet(str(tmp_path / name))
+    queries = [structure.link_communities, scores.sampled_neighbors, accounts.account_split]
+    with limits():
+        again = run_all(spark, queries, str(tmp_path))
+    for query in queries:
+        assert_same_rows(again[query].result(), result(query))
+
+
 def test_similar_accounts(result, folder):
     embedding = by_account(run_sql(folder, HIDDEN_EMBEDDINGS_SQL), "embedding")
     matrix = np.array(list(embedding.values()))
@@ -140,7 +155,8 @@ def test_similar_accounts(result, folder):
         assert matches == sorted(matches)
         assert len({other for _, other in matches} - {account}) == 5
         assert all(distance == pytest.approx(true[other], abs=1e-8) for distance, other in matches)
-        close_enough += sum(true[other] <= sorted(true.values())[5] + 1e-9 for _, other in matches)
+        fifth = sorted(true.values())[5]
+        close_enough += sum(true[other] <= fifth + 1e-9 for _, other in matches)
     assert close_enough >= 0.8 * len(found)
 
 

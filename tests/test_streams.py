@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import time
 from functools import partial
 from pathlib import Path
 
@@ -19,9 +21,11 @@ from ringtrace.streaming.sessions import maintain_sessions, shared_sessions
 from tests import made_up
 from tests.support import assert_same_rows, rows, run_sql, stop_at_commit
 
+MONTH_S = 30 * 24 * 3600
+
 
 class Rig:
-    """A feed folder that a test fills, and the output folder of the job under test."""
+    """A feed in which each file is older than the last, and the output folder of a job."""
 
     def __init__(self, spark, folder):
         self.inbox, self.output = folder / "inbox", str(folder / "output")
@@ -34,8 +38,10 @@ class Rig:
 
     def run(self, job, content=None, table="txn_incoming") -> None:
         if content:
-            name = f"{len(list(self.inbox.iterdir()))}.parquet"
-            made_up.write_table(self.inbox / name, table, content)
+            number = len(list(self.inbox.iterdir()))
+            path, modified = self.inbox / f"{number}.parquet", time.time() - number * MONTH_S
+            made_up.write_table(path, table, content)
+            os.utime(path, (modified, modified))
         started = job(self.feed, folder=self.output)
         await_all(*(started if isinstance(started, list) else [started]))
 
@@ -61,8 +67,8 @@ def expected(odd_tables):
 
 def on_one_ip(**times: int) -> list[dict]:
     return [
-        {"row_seq": time, "acc_num": account, "ip_address": "ip", "unix_time": time, "amt": 1.0}
-        for account, time in times.items()
+        {"row_seq": second, "acc_num": account, "ip_address": "ip", "unix_time": second, "amt": 1.0}
+        for account, second in times.items()
     ]
 
 
