@@ -84,14 +84,17 @@ class DenseGraph:
         mean = linked / np.maximum(linked.sum(axis=1, keepdims=True), 1)
         return cls(list(accounts), features, mean, classes, weights)
 
-    def loss(self, network: Network, kept: np.ndarray | float = 1.0) -> complex:
-        """The weighted loss. Works on complex weights too, for exact numerical derivatives."""
+    def logits(self, network: Network, kept: np.ndarray | float = 1.0) -> np.ndarray:
+        """The forward pass. Works on complex numbers too, for exact numerical derivatives."""
 
         def layer(values: np.ndarray, matrix: np.ndarray) -> np.ndarray:
             return np.hstack([self.mean @ values, values]) @ matrix[:-1] + matrix[-1]
 
         sums = layer(self.features, network.first)
-        logits = layer(sums * (sums.real > 0) * kept, network.second)
+        return layer(sums * (sums.real > 0) * kept, network.second)
+
+    def loss(self, network: Network, kept: np.ndarray | float = 1.0) -> complex:
+        logits = self.logits(network, kept)
         errors = np.log(np.exp(logits).sum(axis=1)) - logits[range(len(logits)), self.classes]
         return self.weights @ errors / self.weights.sum()
 

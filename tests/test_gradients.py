@@ -10,15 +10,17 @@ import pytest
 
 from ringtrace.kernels.blocks import Evaluation, dropout_mask
 from ringtrace.kernels.network import Network
+from ringtrace.learning.explanations import explain_flagged
 from ringtrace.learning.objective import Objective, Result
 from ringtrace.learning.training import Run, flatten, random_network, shape_of, train, unflatten
+from ringtrace.plans.batch import Batch
 from ringtrace.plans.training import prepare_training
 from ringtrace.queries import training
 from ringtrace.queries.tables import Tables
-from ringtrace.settings import ModelShape, TrainingSettings
+from ringtrace.settings import FEATURES, TRAINING_LINKS, ModelShape, TrainingSettings
 from ringtrace.sources.models import model_from_table
 from tests.brute_force import DenseGraph
-from tests.support import by_account, rows, tiny_limits
+from tests.support import by_account, records, rows, tiny_limits
 
 SMALL = ModelShape(hidden_units=6, classes=5)
 
@@ -88,6 +90,22 @@ def test_gradient_and_first_update_of_a_saved_model(spark, odd_tables, dense):
         assert norm == pytest.approx(np.linalg.norm(expected))
 
 
+def test_a_features_effect_is_the_slope_of_the_margin_by_its_scale(spark, odd_tables, dense):
+    network = random_network(SMALL, 3)
+    batch = Batch(Tables(spark, odd_tables).history(), TRAINING_LINKS)
+    explained = records(explain_flagged(batch.neighborhoods, batch.links, network))
+    slopes = [
+        replace(dense, features=dense.features * (1 + 1e-20j * axis)).logits(network).imag / 1e-20
+        for axis in np.eye(len(FEATURES))
+    ]
+    assert explained
+    for row in explained:
+        of_account = np.array(slopes)[:, dense.accounts.index(row["acc_num"])]
+        effects = of_account[:, row["predicted_class"]] - of_account[:, 0]
+        largest = {FEATURES[index]: effects[index] for index in np.argsort(effects)[-3:]}
+        assert dict(map(dict.values, row["top_features"])) == pytest.approx(largest)
+
+
 def test_adam_corrects_the_bias_of_both_moments():
     settings = TrainingSettings(hidden_units=1, learning_rate=0.1, weight_decay=0.0)
     run = Run.fresh(settings, classes=1)

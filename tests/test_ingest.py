@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+import random
+
 import pytest
 
 from ringtrace.plans.ingest import ingest_extracts, ingest_requests
@@ -68,6 +71,35 @@ def test_only_one_well_formed_array_is_a_valid_payload(spark, tmp_path):
     assert_same_rows(rejected, [(n, None, "invalid_payload") for n in range(len(invalid))])
 
 
+def test_damaged_payloads_are_judged_as_a_strict_parser_judges_them(spark, tmp_path):
+    pick = random.Random(0)
+    intact = r'[{"acc_num": "a\"é", "amt": -1.5e2, "x": [1, {"y": null}]}, 7, {"acc_num": 12}]'
+
+    def damaged(text: str) -> str:
+        for _ in range(pick.randint(1, 3)):
+            place, noise = pick.randrange(len(text) + 1), pick.choice([*'[]{},:"\\ 1e.-x/', ""])
+            text = text[:place] + noise + text[place + pick.randrange(2) :]
+        return text
+
+    def accounts_in(text: str) -> list[tuple] | None:
+        try:
+            items = json.loads(text)
+        except ValueError:
+            return None
+        keys = [item.get("acc_num") if isinstance(item, dict) else None for item in items]
+        found = [(place, str(key)) for place, key in enumerate(keys) if type(key) in (str, int)]
+        return found if isinstance(items, list) else None
+
+    payloads = [damaged(intact) for _ in range(20_000)]
+    expected = dict(enumerate(map(accounts_in, payloads)))
+    accepted, rejected = ingest(spark, tmp_path, *payloads)
+    invalid = {row[0] for row in rows(rejected.where("reason = 'invalid_payload'"))}
+    assert [payloads[n] for n in expected if (expected[n] is None) != (n in invalid)] == []
+    found = set(rows(accepted.select("request_id", "record_no", "acc_num")))
+    wanted = {(n, *record) for n, records in expected.items() for record in records or ()}
+    assert [payloads[row[0]] for row in found ^ wanted] == []
+
+
 def test_each_field_takes_only_its_own_kind_of_value(spark, tmp_path):
     elements = [
         r'{"acc_num": "é\"\\ ", "amt": 1e2, "unix_time": -5, "zip": 501, "memo": {"amt": 1}}',

@@ -18,7 +18,7 @@ from ringtrace.plans.discovery import discover_rings
 from ringtrace.plans.scoring import run_scoring, score_batch, score_days
 from ringtrace.plans.training import fit, prepare_training
 from ringtrace.queries import stores_sql
-from ringtrace.queries.scores_sql import SCORE_RINGS_SQL
+from ringtrace.queries.scores_sql import SCORE_EACH_REQUEST_SQL, SCORE_RINGS_SQL
 from ringtrace.queries.tables import Tables
 from ringtrace.settings import SCORER_SHAPE, TrainingSettings
 from ringtrace.sources.models import Model, ModelError, load_model
@@ -94,6 +94,17 @@ def test_train_then_score_from_the_command_line(spark, tables, tmp_path, capsys)
     assert Store(spark, scored / "reports").paths("rings")[0] in capsys.readouterr().out
 
 
+def test_requests_and_errors_on_the_command_line(spark, tables, tmp_path, capsys):
+    requests, weights = tables.path("score_requests"), tables.path("model_weights")
+    command = f"answer --input {requests} --output {tmp_path} --model {weights}".split()
+    assert main([*command, "--model-name", "absent"]) == 2
+    assert "model 'absent' does not exist" in capsys.readouterr().err
+    overrides = tables.path("ring_overrides")
+    assert main([*command, "--model-name", "current", "--overrides", overrides]) == 0
+    expected = sorted(rows(run_sql(tables.folder, SCORE_EACH_REQUEST_SQL)))
+    assert reported(Store(spark, tmp_path / "reports")) == expected
+
+
 def test_training_resumes_from_the_last_complete_checkpoint(spark, tables, tmp_path, monkeypatch):
     data, settings = prepare_training(tables.history()), TrainingSettings(hidden_units=8, steps=7)
     unbroken, folder, passes = fit(data, settings), str(tmp_path), []

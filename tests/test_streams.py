@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import time
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
@@ -141,6 +142,18 @@ def test_a_late_row_joins_two_sessions(rig):
     assert rows(shared_sessions(rig.store)) == [("ip", 0, 600, 5, 4, 5.0)]
 
 
+def test_a_running_stream_picks_up_new_files(rig):
+    query = maintain_sessions(replace(rig.feed, interval="1 second"), rig.output)
+    try:
+        for number, content in enumerate([on_one_ip(a=0), on_one_ip(a=0, b=5)]):
+            made_up.write_table(rig.inbox / ".arriving", "txn_incoming", content)
+            (rig.inbox / ".arriving").rename(rig.inbox / f"{number}.parquet")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows(shared_sessions(rig.store)) == [("ip", 0, 5, 2, 2, 2.0)]
+
+
 def test_a_store_whose_checkpoint_was_lost_is_not_continued(rig):
     rig.run(transactions.maintain_profiles, on_one_ip(a=0))
     Path(rig.output, "checkpoint").rename(Path(rig.output, "misplaced"))
