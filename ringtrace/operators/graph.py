@@ -1,7 +1,7 @@
 """The account graph, stored so that a crowded IP or zip costs no more than its members.
 
 All accounts on a key are neighbors of each other. For a small key those edges are listed. A crowded
-key is never expanded: its members feed a *pool*, whose aggregate is computed once and read by all.
+key is not expanded: its members feed a *pool*, whose aggregate is computed once and read by all.
 
 A neighbor must count once even if several keys are shared. By inclusion and exclusion, an account
 with the crowded keys A and B therefore reads three pools: the members of A, those of B and, with a

@@ -142,6 +142,18 @@ def test_a_late_row_joins_two_sessions(rig):
     assert rows(shared_sessions(rig.store)) == [("ip", 0, 600, 5, 4, 5.0)]
 
 
+@pytest.mark.parametrize(
+    ("job", "read"),
+    [(transactions.maintain_edges, stored_edges), (maintain_sessions, shared_sessions)],
+)
+def test_a_delivery_without_usable_rows_changes_nothing(rig, job, read):
+    rig.run(job, on_one_ip(a=0, b=1))
+    before = rows(read(rig.store))
+    rig.run(job, [{"row_seq": 9}])
+    assert before and rig.store.version == 2
+    assert_same_rows(read(rig.store), before)
+
+
 def test_a_running_stream_picks_up_new_files(rig):
     query = maintain_sessions(replace(rig.feed, interval="1 second"), rig.output)
     try:
