@@ -20,8 +20,8 @@ from ringtrace.runtime.session import parallelism
 EDGES_PER_TASK = 2_000_000
 
 
-def with_root(accounts: DataFrame, edges: DataFrame) -> DataFrame:
-    """Add ``root``, which two accounts share exactly if a path of edges (src, dst) joins them."""
+def with_root(nodes: DataFrame, edges: DataFrame, key: str = "acc_num") -> DataFrame:
+    """Add ``root``, which two nodes share exactly if a path of edges (src, dst) joins their keys."""
     edges, size = materialize_counted(edges.select("src", "dst").where("src != dst"))
     tasks = max(math.ceil(size / EDGES_PER_TASK), parallelism(edges.sparkSession))
     passes: list[DataFrame] = []
@@ -36,7 +36,7 @@ def with_root(accounts: DataFrame, edges: DataFrame) -> DataFrame:
     roots = materialize(_merge_locally(edges, 1, len(passes)))
     for parents in reversed(passes[1:]):
         roots = materialize(_follow(parents, roots))
-    rooted = accounts.selectExpr("*", "acc_num AS root")
+    rooted = nodes.selectExpr("*", f"{key} AS root")
     for step in [*passes[:1], roots]:
         rooted = _follow(rooted, step)
     return rooted
@@ -50,11 +50,10 @@ def with_component(accounts: DataFrame, edges: DataFrame, name: str = "component
 
 
 def _merge_locally(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
-    return (
-        edges.repartition(tasks, "src", "dst")
-        .selectExpr("*", f"xxhash64({seed}, src) AS src_lot", f"xxhash64({seed}, dst) AS dst_lot")
-        .mapInArrow(local_roots, "node string, root string")
-    )
+    key_type = edges.schema["src"].dataType.simpleString()
+    dealt = edges.repartition(tasks, "src", "dst") if tasks > 1 else edges.coalesce(1)
+    lots = f"xxhash64({seed}, src) AS src_lot", f"xxhash64({seed}, dst) AS dst_lot"
+    return dealt.selectExpr("*", *lots).mapInArrow(local_roots, f"node {key_type}, root {key_type}")
 
 
 def _contract(chosen: DataFrame, parents: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -63,9 +63,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialize(table: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute a table once and return it as read back, by its own session or by ``spark``."""
     spark = spark or table.sparkSession
+    return _write_and_read(spark, table, scratch_path(spark, "table"))
+
+
+def materialize_scoped(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what ``compute`` returns, and remove the tables that it made on the way."""
     path = scratch_path(spark, "table")
-    table.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
+    with scratch_scope(spark):
+        return _write_and_read(spark, compute(), path)
 
 
 def materialize_measured(table: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
@@ -79,3 +84,8 @@ def materialize_counted(table: DataFrame) -> tuple[DataFrame, int]:
     """``materialize``, with the number of rows."""
     written, measures = materialize_measured(table, rows="count(*)")
     return written, measures["rows"]
+
+
+def _write_and_read(spark: SparkSession, table: DataFrame, path: str) -> DataFrame:
+    table.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
