@@ -32,6 +32,13 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
+    def nearest_folder(self) -> str:
+        """The absolute path of this folder, or of the one that holds this file or pattern."""
+        path = self._system.makeQualified(self._path)
+        while not (path.isRoot() or self._system.isDirectory(path)):
+            path = path.getParent()
+        return path.toUri().getPath()
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it doesn't exist."""
         if not self.exists():

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringtrace.functions.columns import finite, listed, named
+from ringtrace.runtime.files import SharedPath
 from ringtrace.runtime.scratch import materialize
 from ringtrace.sources.transactions import LABELED_FIELDS
 
@@ -25,11 +26,16 @@ _INTEGER = r"^ *+([+-]?[0-9]++)(?:\.0)? *+\z"
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of a folder as rows of (file_name, line_no, line), with lines counted from 1."""
+    """The files of a folder as rows of (file_name, line_no, line), with lines counted from 1.
+
+    Subfolders are read too, and ``file_name`` is a file's path below the folder.
+    """
+    prefix = SharedPath(spark, folder).nearest_folder().rstrip("/") + "/"
+    encoded = "regexp_replace(_metadata.file_path, '^[^:]+:(//[^/]*)?', '')"
     split = ["file_name", "split_start"]
     lines = materialize(
-        spark.read.text(str(folder)).selectExpr(
-            "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+        spark.read.text(str(folder), recursiveFileLookup=True).selectExpr(
+            f"substr(url_decode(replace({encoded}, '+', '%2B')), {len(prefix) + 1}) AS file_name",
             "_metadata.file_block_start AS split_start",
             "monotonically_increasing_id() AS serial",
             "value AS line",
