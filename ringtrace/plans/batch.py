@@ -117,6 +117,12 @@ class Batch:
     def neighborhoods(self) -> Neighborhoods:
         return gather_neighborhoods(*self.features_and_graph())
 
+    @_once
+    def fingerprint(self) -> str:
+        """Changes with any value of any transaction and with the settings, but not with storage."""
+        checksum = "sum(CAST(xxhash64(to_json(struct(*))) AS DECIMAL(38, 0)))"
+        return f"{self.transactions.selectExpr(checksum).first()[0]}/{self.rules}/{self.recipe}"
+
     def features_and_graph(self) -> tuple[DataFrame, AccountGraph]:
         """Both, computed side by side."""
         return tuple(in_parallel(self.spark, lambda: self.features, lambda: self.graph))

@@ -95,13 +95,14 @@ def fit(
     """Train from random weights.
 
     With a ``model_folder``, the state is saved after every step, a stopped run goes on from its
-    last complete checkpoint, and the finished model is saved there.
+    last complete checkpoint, and the finished model is saved there. Changed data start afresh.
     """
     run, spark = Run.fresh(settings, len(data.ring_ids)), data.batch.spark
     with Objective(data.batch.neighborhoods, data.targets) as objective:
         if model_folder is None:
             return train(objective, [run], track_test_loss, stop_after=stop_after)[0]
-        with Checkpoints(spark, f"{model_folder}/checkpoints", run, objective.fingerprint) as saved:
+        fingerprint = f"{data.batch.fingerprint}/{objective.fingerprint}"
+        with Checkpoints(spark, f"{model_folder}/checkpoints", run, fingerprint) as saved:
             (run,) = train(objective, [saved.latest()], track_test_loss, saved.save, stop_after)
     if run.is_finished:
         save_model(spark, model_folder, data.model(run))
