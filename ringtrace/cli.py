@@ -72,7 +72,8 @@ def train(spark: SparkSession, options: argparse.Namespace) -> None:
 def score(spark: SparkSession, options: argparse.Namespace) -> int:
     """Score a Parquet table as one batch. Exits with 1 if only the report could be written."""
     paths = options.input, options.model, options.overrides, options.output
-    outcome = run_scoring(spark, *paths, options.model_name, options.run_id, options.frozen)
+    names = dict(options.column)
+    outcome = run_scoring(spark, *paths, options.model_name, options.run_id, options.frozen, names)
     _print_tables(outcome.reports)
     return int(outcome.graph_error is not None)
 
@@ -191,6 +192,14 @@ def _parser() -> argparse.ArgumentParser:
     one_batch = add(score, paths, scorer)
     one_batch.add_argument("--run-id", help="a run that the graph holds is not appended again")
     one_batch.add_argument("--frozen", action="store_true", help="encode as in training")
+    one_batch.add_argument(
+        "--column",
+        action="append",
+        default=[],
+        nargs=2,
+        metavar=("FIELD", "NAME"),
+        help="read a transaction field from the column of this name",
+    )
     add(backfill, paths, scorer).add_argument("into", choices=["reports", "graph", "memberships"])
     add(answer, paths, scorer)
     add(serve, paths, scorer, feed)

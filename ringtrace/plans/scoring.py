@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -100,17 +100,18 @@ def run_scoring(
     model_name: str | None = None,
     run_id: str | None = None,
     frozen: bool = False,
+    columns: Mapping[str, str] | None = None,
 ) -> ScoringOutcome:
     """Score a Parquet table as one batch, append it to ``graph/`` and replace ``reports/``.
 
     Nothing is written if the model cannot be loaded. A failed graph write is logged and returned,
     and the report is written all the same. A ``run_id`` that the graph already holds is not
-    appended again.
+    appended again. ``columns`` maps transaction fields to the table's own names.
     """
     model, transactions, overrides = in_parallel(
         spark,
         lambda: load_model(spark, model_path, model_name),
-        lambda: clean_transactions(spark.read.parquet(input_path)),
+        lambda: clean_transactions(spark.read.parquet(input_path), columns=columns),
         lambda: spark.read.parquet(overrides_path) if overrides_path else None,
     )
     reports = Store(spark, f"{output_folder}/reports")

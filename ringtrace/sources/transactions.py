@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ringtrace.functions.columns import finite, listed
@@ -21,6 +23,8 @@ TRANSACTION_FIELDS = {
 }
 LABELED_FIELDS = {**TRANSACTION_FIELDS, "fraud_ring_id": "bigint"}
 
+_FILE_ORDER = "struct(_metadata.file_path, _metadata.row_index)"
+
 
 class MissingColumnError(ValueError):
     """A table lacks a column that a job needs."""
@@ -36,12 +40,21 @@ def schema_of(fields: Mapping[str, str]) -> str:
     return listed(f"{name} {kind}" for name, kind in fields.items())
 
 
-def conform(table: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def conform(
+    table: DataFrame, keep: Sequence[str] = (), columns: Mapping[str, str] | None = None
+) -> DataFrame:
     """Cast the transaction fields to their types; NaN and infinite numbers become null.
 
-    ``row_seq`` gives the input order, as a number, as text or as a struct of those. It, a
-    ``fraud_ring_id`` and the columns in ``keep`` stay; all others are dropped.
+    ``columns`` maps fields to the names that they have in ``table``. ``row_seq`` gives the input
+    order, as a number, as text or as a struct of those; Parquet files without it are ordered by path
+    and position. It, a ``fraud_ring_id`` and the columns in ``keep`` stay; all others are dropped.
     """
+    if columns:
+        require_columns(table, columns.values())
+        table = table.withColumns({field: table[f"`{name}`"] for field, name in columns.items()})
+    if "row_seq" not in table.columns:
+        with suppress(AnalysisException):
+            table = table.selectExpr("*", f"{_FILE_ORDER} AS row_seq")
     require_columns(table, ["row_seq", *keep, *TRANSACTION_FIELDS])
     fields = LABELED_FIELDS if "fraud_ring_id" in table.columns else TRANSACTION_FIELDS
     typed = []
@@ -51,9 +64,11 @@ def conform(table: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return table.selectExpr("row_seq", *keep, *typed)
 
 
-def clean_transactions(table: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def clean_transactions(
+    table: DataFrame, keep: Sequence[str] = (), columns: Mapping[str, str] | None = None
+) -> DataFrame:
     """``conform``, without the rows that have no account."""
-    return conform(table, keep).where("acc_num IS NOT NULL")
+    return conform(table, keep, columns).where("acc_num IS NOT NULL")
 
 
 def from_records(spark: SparkSession, records: Iterable[Mapping[str, object]]) -> DataFrame:
