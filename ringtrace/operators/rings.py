@@ -8,11 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringtrace.functions.columns import listed, named
-from ringtrace.operators.ordering import with_position
 from ringtrace.runtime.scratch import materialize
 
-PAGE_ACCOUNTS = 1_000_000
-
 
 def ring_of_class(ring_ids: Sequence[int] | None, column: str = "predicted_class") -> str:
     """The ring id of a class by a model's dictionary; without one, the class number itself."""
@@ -67,23 +64,7 @@ def ring_members(accounts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return accounts.where("fraud_ring_id != 0").select(*by, "fraud_ring_id", "acc_num")
 
 
-def ring_pages(members: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Each ring's sorted ``accounts``, on as many rows of at most ``PAGE_ACCOUNTS`` as it takes."""
-    ring = [*by, "fraud_ring_id"]
-    return (
-        with_position(members, ["acc_num"], "place", within=ring)
-        .groupBy(*ring, *named(page=f"place DIV {PAGE_ACCOUNTS}"))
-        .agg(*named(accounts="sort_array(collect_list(acc_num))"))
-    )
-
-
-def join_pages(pages: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row per ring with all its ``accounts``, for callers whose rings fit in a row."""
-    whole = named(accounts="flatten(sort_array(collect_list(accounts)))")
-    return pages.groupBy(*by, "fraud_ring_id").agg(*whole)
-
-
-def nest_accounts(rings: DataFrame) -> DataFrame:
-    """Wrap each member of ``accounts`` in a record with the field ``acc_num``."""
-    records = F.expr("transform(accounts, a -> named_struct('acc_num', a))")
-    return rings.withColumn("accounts", records)
+def collect_rings(members: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per ring with its sorted ``accounts``, for callers whose rings fit in a row."""
+    accounts = named(accounts="sort_array(collect_list(acc_num))")
+    return members.groupBy(*by, "fraud_ring_id").agg(*accounts)

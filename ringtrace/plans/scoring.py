@@ -15,20 +15,19 @@ from ringtrace.learning.inference import apply_network
 from ringtrace.operators.encoding import unscaled
 from ringtrace.operators.rings import (
     apply_overrides,
-    join_pages,
+    collect_rings,
     latest_overrides,
     ring_members,
     ring_of_class,
-    ring_pages,
 )
 from ringtrace.plans.batch import Batch
 from ringtrace.plans.ingest import in_request_order, ingest_requests
-from ringtrace.runtime.scratch import materialize, scratch_scope
+from ringtrace.runtime.scratch import materialize, materialize_scoped, scratch_scope
 from ringtrace.runtime.session import in_parallel
 from ringtrace.settings import FEATURES, SCORING_FEATURES, SCORING_LINKS
 from ringtrace.sources.models import Model, ModelError, load_model
 from ringtrace.sources.property_graph import account_tables, ring_tables
-from ringtrace.sources.reports import ring_report, write_daily_reports
+from ringtrace.sources.reports import read_report, ring_report, write_daily_reports
 from ringtrace.sources.store import Append, Store
 from ringtrace.sources.transactions import clean_transactions
 
@@ -46,9 +45,6 @@ class ScoredBatch:
     def members(self) -> DataFrame:
         return ring_members(self.decisions, self.batch.by)
 
-    def pages(self) -> DataFrame:
-        return ring_pages(self.members, self.batch.by)
-
     def graph_tables(self) -> dict[str, DataFrame]:
         batch = self.batch
         numbers = [unscaled(feature, batch.recipe) for feature in FEATURES]
@@ -129,9 +125,9 @@ def run_scoring(
         graph_error, _ = in_parallel(
             spark,
             lambda: append_graph(scored),
-            lambda: reports.commit({"rings": ring_report(scored.pages())}),
+            lambda: reports.commit({"rings": ring_report(scored.members)}),
         )
-    return ScoringOutcome(join_pages(reports.read("rings")), reports, graph_error)
+    return ScoringOutcome(read_report(reports, "rings"), reports, graph_error)
 
 
 def append_run(store: Store, scored: ScoredBatch, run_id: str) -> None:
@@ -150,9 +146,9 @@ def score_requests(
     records = ingest_requests(submitted, f"{output_folder}/ingest").read("transactions")
     reports = Store(submitted.sparkSession, f"{output_folder}/reports")
     with scratch_scope(reports.spark):
-        pages = score_batch(in_request_order(records), model, overrides, by).pages()
-        reports.commit({"rings": ring_report(pages, by)})
-    return join_pages(reports.read("rings"), by)
+        members = score_batch(in_request_order(records), model, overrides, by).members
+        reports.commit({"rings": ring_report(members, by)})
+    return read_report(reports, "rings", by)
 
 
 def delivery_days(deliveries: DataFrame) -> list[date]:
@@ -164,11 +160,13 @@ def score_days(
     reports: Store, deliveries: DataFrame, model: Model, overrides: DataFrame | None
 ) -> DataFrame:
     """Score each ``batch_date`` alone, all in one pass, and replace those days' reports."""
-    by = ["batch_date"]
-    pages, days = in_parallel(
-        reports.spark,
-        lambda: score_batch(deliveries, model, overrides, by).pages(),
-        lambda: delivery_days(deliveries),
+    spark, by = reports.spark, ["batch_date"]
+
+    def score() -> DataFrame:
+        return score_batch(deliveries, model, overrides, by).members
+
+    members, days = in_parallel(
+        spark, lambda: materialize_scoped(spark, score), lambda: delivery_days(deliveries)
     )
-    write_daily_reports(reports, pages, days)
-    return join_pages(pages, by)
+    write_daily_reports(reports, members, days)
+    return collect_rings(members, by)

@@ -19,7 +19,7 @@ from ringtrace.operators.labels import (
     split_accounts,
     weigh_classes,
 )
-from ringtrace.operators.rings import ring_members, ring_of_class, ring_pages
+from ringtrace.operators.rings import ring_members, ring_of_class
 from ringtrace.plans.batch import Batch
 from ringtrace.plans.ingest import in_file_order, ingest_extracts
 from ringtrace.runtime.scratch import materialize
@@ -166,7 +166,7 @@ def run_training(
     in_parallel(
         spark,
         lambda: graph.commit({name: Replace(rows) for name, rows in ring_tables(members).items()}),
-        lambda: reports.commit({"rings": ring_report(ring_pages(members))}),
+        lambda: reports.commit({"rings": ring_report(members)}),
     )
     degrees = data.batch.neighborhoods.accounts.select("acc_num", "degree")
     return predictions.join(degrees, "acc_num").select(

@@ -7,26 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 from ringtrace.operators import ring_analysis
 from ringtrace.operators.graph import build_graph
 from ringtrace.operators.labels import label_accounts
-from ringtrace.operators.rings import join_pages, ring_members, ring_pages
+from ringtrace.operators.rings import ring_members
 from ringtrace.queries.tables import Tables
 from ringtrace.runtime.scratch import materialize
-from ringtrace.sources.reports import indented_report, ring_report
+from ringtrace.runtime.session import in_parallel
+from ringtrace.sources.reports import read_report, ring_report
 
 
 def known_ring_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The labeled rings, written as flat, nested and indented JSON reports and read back."""
+    """The labeled rings, written as a flat and a nested JSON report and read back."""
     tables = Tables(spark, folder)
     members = materialize(ring_members(label_accounts(tables.history())))
-    pages, store = materialize(ring_pages(members)), tables.new_store("reports")
-    store.commit(
-        {
-            "flat": ring_report(pages),
-            "nested": ring_report(pages, nested=True),
-            "indented": indented_report(members),
-        }
+    flat, nested = in_parallel(
+        spark, lambda: ring_report(members), lambda: ring_report(members, nested=True)
     )
-    nested = join_pages(store.read("nested")).withColumnRenamed("accounts", "members")
-    return join_pages(store.read("flat")).join(nested, "fraud_ring_id")
+    store = tables.new_store("reports")
+    store.commit({"flat": flat, "nested": nested})
+    records = read_report(store, "nested", nested=True).withColumnRenamed("accounts", "members")
+    return read_report(store, "flat").join(records, "fraud_ring_id")
 
 
 def known_ring_cohesion(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,63 +1,107 @@
 """JSON ring reports, written in parallel and replaced atomically.
 
-A report has a line ``{"fraud_ring_id": ..., "accounts": [...]}`` per ring, in ascending order
-across its files. A ring too large for one line continues on the next ones.
+A report is one JSON array, indented by 2, with a record ``{"fraud_ring_id": ..., "accounts": [...]}``
+per ring in ascending order. Every member renders its own lines, so no ring is ever gathered in one
+place. The text files, joined in the order of their names, are the document.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ringtrace.functions.columns import listed, named
 from ringtrace.operators.joins import with_totals
-from ringtrace.operators.rings import nest_accounts
-from ringtrace.runtime.scratch import materialize
+from ringtrace.runtime.scratch import materialize, materialize_measured
+from ringtrace.runtime.session import small_table
 from ringtrace.sources.store import Replace, Store
 
+_NO_RINGS = "[]"
+_RECORD_END = "\n  }"
 
-def ring_report(pages: DataFrame, by: Sequence[str] = (), nested: bool = False) -> Replace:
-    """The report of ``ring_pages``, to be committed to a store."""
-    ordered = pages.orderBy(*by, "fraud_ring_id", "page").drop("page")
-    return Replace(nest_accounts(ordered) if nested else ordered, file_format="json")
 
+def ring_report(
+    members: DataFrame, by: Sequence[str] = (), nested: bool = False, single_file: bool = False
+) -> Replace:
+    """The report on rows of (fraud_ring_id, acc_num), to be committed to a store.
+
+    The integer columns ``by`` become leading fields of each record. ``nested`` wraps each account in
+    a record with the field ``acc_num``. A small report has one file; ``single_file`` has one task
+    write it at any size.
+    """
+    ring = f"array({listed([*by, 'fraud_ring_id'])})"
+    rings, ends = materialize_measured(_ends(members, by), first=f"min({ring})", last=f"max({ring})")
+    if ends["first"] is None:
+        text = small_table(members.sparkSession, [(_NO_RINGS,)], "value string").coalesce(1)
+        return Replace(text, file_format="text")
+    is_first, is_last = (F.expr(ring) == F.lit(ends[end]) for end in ("first", "last"))
+    ordered = members.join(rings, [*by, "fraud_ring_id"]).orderBy(*by, "fraud_ring_id", "acc_num")
+    text = ordered.select(_lines(by, nested, is_first, is_last))
+    return Replace(text.coalesce(1) if single_file else text, file_format="text")
 
-def write_daily_reports(store: Store, pages: DataFrame, days: Iterable[object]) -> None:
-    """Replace the report of each of ``days``, a table named by its date; the others stay."""
-    store.replace_each("batch_date", map(str, days), ring_report(pages, ["batch_date"]))
 
+def write_daily_reports(store: Store, members: DataFrame, days: Sequence[date]) -> None:
+    """Replace the report of each of ``days``, a table named by its date; the others stay."""
+    day, ring = ["batch_date"], F.col("fraud_ring_id")
+    rings = materialize(_ends(members, day))
+    ends = rings.groupBy(*day).agg(F.min(ring).alias("first"), F.max(ring).alias("last"))
+    lines = _lines((), False, ring == F.col("first"), ring == F.col("last"))
+    text = members.join(rings, [*day, "fraud_ring_id"]).join(ends, day).withColumn("value", lines)
+    quiet_days = small_table(store.spark, zip(days), "batch_date date").join(ends, day, "left_anti")
+    text = text.unionByName(quiet_days.withColumn("value", F.lit(_NO_RINGS)), True)
+    ordered = text.orderBy(*day, ring, "acc_num").select(*day, "value")
+    store.replace_each(*day, map(str, days), Replace(ordered, file_format="text"))
 
-def indented_report(members: DataFrame, single_file: bool = False) -> Replace:
-    """The flat report as one JSON array, indented by 2.
 
-    Every member renders its own lines, so no ring is gathered in one place. The text files, joined
-    in the order of their names, are the document; a small report has only one. ``single_file`` has
-    one task write them all.
-    """
-    rings = materialize(
-        members.groupBy("fraud_ring_id").agg(
-            F.min("acc_num").alias("first_member"), F.max("acc_num").alias("last_member")
+def read_report(store: Store, name: str, by: Sequence[str] = (), nested: bool = False) -> DataFrame:
+    """A written report with a row per ring, for callers whose rings fit in a row."""
+    ring = [*by, "fraud_ring_id"]
+    numbers = listed(rf"""try_cast(regexp_extract(value, r'"{n}": (-?\d+),\n') AS long)""" for n in ring)
+    names = r"""regexp_extract_all(value, r'(?dm)^ {6}(?:  "acc_num": )?(".*"),?$')"""
+    parts = store.spark.read.text(store.paths(name), lineSep=_RECORD_END).select(
+        *named(
+            file="_metadata.file_name",
+            ring=f"array({numbers})",
+            accounts=f"from_json(concat('[', array_join({names}, ','), ']'), 'array<string>')",
         )
     )
-    ends = rings.agg(
-        F.min("fraud_ring_id").alias("first_ring"), F.max("fraud_ring_id").alias("last_ring")
+    # A file may begin in the middle of the last record of the files before it.
+    last_rings = parts.groupBy("file").agg(*named(ring="max(ring)"))
+    continued = "array_max(filter(last_rings, last -> last.file < file).ring)"
+    accounts = "flatten(sort_array(collect_list(struct(file, accounts))).accounts)"
+    if nested:
+        accounts = f"transform({accounts}, name -> named_struct('acc_num', name))"
+    return (
+        with_totals(parts, last_rings.agg(*named(last_rings="collect_list(struct(file, ring))")))
+        .where("size(accounts) > 0")
+        .groupBy(*named(ring=f"IF(ring[0] IS NULL, {continued}, ring)"))
+        .agg(*named(accounts=accounts))
+        .select(*named(**{field: f"ring[{n}]" for n, field in enumerate(ring)}), "accounts")
     )
-    ring, account = F.col("fraud_ring_id"), F.col("acc_num")
+
+
+def _ends(members: DataFrame, by: Sequence[str]) -> DataFrame:
+    ends = named(first_member="min(acc_num)", last_member="max(acc_num)")
+    return members.groupBy(*by, "fraud_ring_id").agg(*ends)
+
+
+def _lines(by: Sequence[str], nested: bool, in_first_ring: Column, in_last_ring: Column) -> Column:
+    """A member's text, with whatever opens before it and closes after it."""
+    account, fields = F.col("acc_num"), [*by, "fraud_ring_id"]
+    head = "".join(f'    "{field}": %d,\n' for field in fields)
     opening = F.concat(
-        F.when(ring == F.col("first_ring"), "[\n").otherwise(""),
-        F.format_string('  {\n    "fraud_ring_id": %d,\n    "accounts": [\n', ring),
+        F.when(in_first_ring, "[\n").otherwise(""),
+        F.format_string(f'  {{\n{head}    "accounts": [\n', *fields),
     )
-    closing = F.when(ring == F.col("last_ring"), "\n    ]\n  }\n]").otherwise("\n    ]\n  },")
-    text = F.concat(
+    closing = F.concat(F.lit(f"\n    ]{_RECORD_END}"), F.when(in_last_ring, "\n]").otherwise(","))
+    before, after = ('      {\n        "acc_num": ', "\n      }") if nested else ("      ", "")
+    return F.concat(
         F.when(account == F.col("first_member"), opening).otherwise(""),
-        F.lit(" " * 6),
+        F.lit(before),
         F.btrim(F.to_json(F.array(account)), F.lit("[]")),
+        F.lit(after),
         F.when(account == F.col("last_member"), closing).otherwise(","),
-    )
-    pieces = with_totals(members.join(rings, "fraud_ring_id"), ends).select(
-        ring, account, text.alias("value")
-    )
-    nothing = ends.where("first_ring IS NULL").selectExpr("0L", "''", "'[]'")
-    ordered = pieces.union(nothing).orderBy(ring, account).select("value")
-    return Replace(ordered.coalesce(1) if single_file else ordered, file_format="text")
+    ).alias("value")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ringtrace.functions.columns import named
-from ringtrace.operators.rings import join_pages, ring_pages
+from ringtrace.operators.rings import collect_rings
 from ringtrace.plans.incremental import Changes
 from ringtrace.plans.ingest import in_request_order
 from ringtrace.plans.scoring import score_batch
@@ -41,7 +41,7 @@ def answer_requests(requests: DataFrame, model: Model, overrides: DataFrame | No
     parsed = materialize(parse_requests(requests))
     scored = score_batch(in_request_order(accepted_records(parsed)), model, overrides, by)
     rings = (
-        join_pages(ring_pages(scored.members, by), by)
+        collect_rings(scored.members, by)
         .groupBy(*by)
         .agg(*named(rings="sort_array(collect_list(struct(fraud_ring_id, accounts)))"))
     )
