@@ -2,29 +2,54 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+from itertools import count
+
 from pyspark.sql import DataFrame
 
 from ringtrace.functions.columns import named
 from ringtrace.operators.components import with_component
 from ringtrace.operators.graph import AccountGraph
-from ringtrace.operators.links import Links
-from ringtrace.runtime.scratch import materialize, materialize_measured
+from ringtrace.operators.links import Links, both_directions
+from ringtrace.operators.ordering import top_per_group
+from ringtrace.runtime.scratch import materialize, materialize_measured, materialize_scoped
 from ringtrace.settings import SEED
 
-SWEEPS = 4
+# Each key nominates its most common communities, and an account weighs the best supported of them.
+NOMINEES_PER_KEY = 3
+CANDIDATES = 6
+MIN_MODULARITY_GAIN = Fraction(1, 1000)
 
 
-def find_communities(
-    accounts: DataFrame, links: Links, graph: AccountGraph, sweeps: int = SWEEPS
-) -> DataFrame:
+def find_communities(accounts: DataFrame, links: Links, graph: AccountGraph) -> DataFrame:
     """Rows of (acc_num, neighbors, community, community_size); each community is connected.
 
     An account starts with the other members of its largest key, who are all linked to each other.
-    In each sweep half of the accounts may then move to the neighboring community that raises
-    modularity most; taking turns keeps two accounts from swapping places forever. Members of a
-    crowded key stay with it, so moves need only listed edges.
+    In each sweep half of the accounts may then move to the candidate that raises modularity most;
+    taking turns keeps two accounts from swapping places forever. Sweeps end when a turn of both
+    halves no longer raises it. The rule is the same for keys of every size.
     """
     graph = graph.without_loops()
+
+    def settle() -> DataFrame:
+        state, total_volume = _by_largest_key(accounts, links, graph)
+        best, best_modularity = state, Fraction(-1)
+        for sweep in count() if total_volume else ():
+            moved, modularity = _sweep(state, links, graph, total_volume, sweep)
+            if sweep % 2 == 0:
+                if modularity < best_modularity + MIN_MODULARITY_GAIN:
+                    return state if modularity > best_modularity else best
+                best, best_modularity = state, modularity
+            state = moved
+        return state
+
+    state = materialize_scoped(accounts.sparkSession, settle)
+    inner_edges = links.among(state, same=["label"]).spanning_edges()
+    return with_component(state.drop("label"), inner_edges, "community")
+
+
+def _by_largest_key(accounts: DataFrame, links: Links, graph: AccountGraph) -> tuple[DataFrame, int]:
+    """The first (acc_num, neighbors, label) of each account, and the sum of ``neighbors``."""
     largest_key = (
         links.members.join(materialize(links.key_sizes()), links.key)
         .selectExpr("acc_num", "accounts", "xxhash64(key_type, key_value) AS label")
@@ -35,33 +60,52 @@ def find_communities(
         graph.with_degree(accounts.select("acc_num"), "neighbors")
         .join(largest_key, "acc_num", "left")
         .selectExpr("acc_num", "neighbors", "coalesce(label, xxhash64(acc_num)) AS label"),
-        volume="sum(double(neighbors))",
+        volume="sum(neighbors)",
     )
-    edges = graph.direct
-    if graph.pools:
-        edges = materialize(edges.join(graph.pools.reads.select("dst"), "dst", "left_anti"))
-    for sweep in range(sweeps if totals["volume"] else 0):
-        in_turn = edges.where(f"pmod(xxhash64({SEED}, {sweep // 2}, dst), 2) = {sweep % 2}")
-        state = materialize(_move(state, in_turn, totals["volume"]))
-    inner_edges = links.among(state, same=["label"]).spanning_edges()
-    return with_component(state.drop("label"), inner_edges, "community")
+    return state, totals["volume"]
 
 
-def _move(state: DataFrame, edges: DataFrame, total_volume: float) -> DataFrame:
-    """Move the ``dst`` of each edge to the community with most links beyond those due to chance."""
-    volumes = materialize(state.groupBy("label").agg(*named(volume="sum(double(neighbors))")))
-    ties = (
-        edges.join(state.selectExpr("acc_num AS src", "label"), "src")
-        .selectExpr("dst AS acc_num", "label", "1 AS ties")
-        .union(state.selectExpr("acc_num", "label", "0"))
-        .groupBy("acc_num", "label")
-        .agg(*named(ties="sum(ties)"))
-    )
+def _sweep(
+    state: DataFrame, links: Links, graph: AccountGraph, total_volume: int, sweep: int
+) -> tuple[DataFrame, Fraction]:
+    """The state after one sweep, and the exact modularity before it."""
+    in_turn = f"pmod(xxhash64({SEED}, {sweep // 2}, acc_num), 2) = {sweep % 2}"
+    own = state.select("acc_num", "label")
+    choices = materialize(_candidates(own, links).where(in_turn).union(own).distinct())
+    ties = graph.neighbor_sums(own, per=["label"], wanted=choices)
+    volumes = state.groupBy("label").agg(*named(volume="sum(neighbors)"))
     others_volume = "volume - IF(label = present, neighbors, 0)"
-    gain = f"ties - neighbors * ({others_volume}) / {total_volume!r}D"
-    return (
-        ties.join(volumes, "label")
+    gain = f"coalesce(ties, 0) - double(neighbors) * ({others_volume}) / {total_volume}"
+    moved, sums = materialize_measured(
+        choices.join(ties.withColumnRenamed("neighbors", "ties"), ["acc_num", "label"], "left")
+        .join(volumes, "label")
         .join(state.withColumnRenamed("label", "present"), "acc_num")
         .groupBy("acc_num", "neighbors")
-        .agg(*named(label=f"max_by(label, struct({gain}, label = present, label))"))
+        .agg(
+            *named(
+                label=f"max_by(label, struct({gain}, label = present, label))",
+                inner_ties="max(IF(label = present, coalesce(ties, 0), 0))",
+                inner_volume="max(IF(label = present, volume, 0))",
+            )
+        ),
+        actual="sum(inner_ties)",
+        by_chance="sum(CAST(neighbors AS DECIMAL(18, 0)) * inner_volume)",
+    )
+    modularity = Fraction(sums["actual"] * total_volume - int(sums["by_chance"]), total_volume**2)
+    return moved.select(*state.columns), modularity
+
+
+def _candidates(labels: DataFrame, links: Links) -> DataFrame:
+    """The (acc_num, label) that most of an account's fellow members and burst partners have."""
+    on_keys = links.members.join(labels, "acc_num").groupBy(*links.key, "label").count()
+    nominees = top_per_group(on_keys, links.key, "count DESC, label", NOMINEES_PER_KEY)
+    partners = both_directions(links.bursts).join(labels.withColumnRenamed("acc_num", "src"), "src")
+    support = (
+        links.members.join(nominees, links.key)
+        .select("acc_num", "label", "count")
+        .union(partners.selectExpr("dst", "label", "1L"))
+        .groupBy("acc_num", "label")
+        .agg(*named(support="sum(count)"))
     )
+    best = top_per_group(support, ["acc_num"], "support DESC, label", CANDIDATES)
+    return best.select("acc_num", "label")

@@ -73,6 +73,16 @@ class AccountGraph:
     def without_loops(self) -> AccountGraph:
         return AccountGraph(self.direct.where("src != dst"), self.pools, self.by)
 
+    def into(self, accounts: DataFrame) -> AccountGraph:
+        """The neighborhoods of these accounts alone."""
+        receivers = accounts.selectExpr(*self.by, "acc_num AS dst")
+
+        def kept(routes: DataFrame) -> DataFrame:
+            return routes.join(receivers, [*self.by, "dst"], "left_semi")
+
+        pools = self.pools and Pools(self.pools.feeds, kept(self.pools.reads))
+        return AccountGraph(kept(self.direct), pools, self.by)
+
     def batches(self, condition: str) -> AccountGraph:
         """The graphs of the batches that meet a SQL condition on the ``by`` columns."""
         pools = self.pools and self.pools.where(condition)

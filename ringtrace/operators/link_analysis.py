@@ -15,6 +15,8 @@ from ringtrace.runtime.scratch import materialize
 from ringtrace.runtime.session import small_table
 from ringtrace.settings import SCORING_LINKS, TRAINING_LINKS, LinkRules
 
+MAGNITUDE_BITS = 16
+
 _KEY = ["key_type", "key_value"]
 
 
@@ -99,13 +101,24 @@ def sweep_thresholds(
 
 
 def compare_spending(profiles: DataFrame, graph: AccountGraph) -> DataFrame:
-    """Each account's mean amount beside the mean and the largest of those it is linked to."""
+    """Each account's mean amount beside the mean and the largest of those it is linked to.
+
+    Amounts are summed apart by magnitude, and in its units. An extreme one can then neither drown
+    the others in a total from which it is taken out again, nor make that total overflow.
+    """
     others = graph.without_loops()
-    amounts = profiles.selectExpr("acc_num", "amt_mean", "int(amt_mean IS NOT NULL) AS known")
-    means = others.neighbor_sums(amounts, ["amt_mean", "known"]).selectExpr(
-        "acc_num",
-        "neighbors AS linked_accounts",
-        "try_divide(amt_mean, known) AS neighbor_amt_mean",
+    exponent = "int(least(coalesce(log2(abs(amt_mean)), 0), 1023))"
+    unit = f"pow(2, {exponent} DIV {MAGNITUDE_BITS} * {MAGNITUDE_BITS})"
+    amounts = profiles.selectExpr("acc_num", "amt_mean", f"{unit} AS unit").selectExpr(
+        "*", "amt_mean / unit AS units", "int(amt_mean IS NOT NULL) AS known"
+    )
+    mean = "aggregate(bands, 0D, (mean, band) -> mean + try_divide(band.units, known) * band.unit)"
+    bands = "sort_array(collect_list(struct(unit, coalesce(units, 0D) AS units)))"
+    means = (
+        others.neighbor_sums(amounts, ["units", "known"], per=["unit"])
+        .groupBy("acc_num")
+        .agg(*named(linked_accounts="sum(neighbors)", known="sum(known)", bands=bands))
+        .selectExpr("acc_num", "linked_accounts", f"{mean} AS neighbor_amt_mean")
     )
     largest = others.top_neighbors(amounts.where("known = 1"), "amt_mean", 1).selectExpr(
         "dst AS acc_num", "amt_mean AS neighbor_amt_max"

@@ -67,32 +67,35 @@ class Links:
         bursts = self.bursts.selectExpr("acc_a AS src", "acc_b AS dst")
         return star_edges(self.members, self.key).unionByName(bursts)
 
-    def evidence(self, pairs: DataFrame) -> DataFrame:
-        """Add the shared IPs, shared zips and bursts behind distinct pairs with ``acc_a <= acc_b``.
+    def shared_keys(self, pairs: DataFrame) -> DataFrame:
+        """For distinct pairs, a row of ``members`` for each key on which both accounts are active.
 
         The keys of the account that has fewer are looked up among those of the other, so an account
         with very many keys is not expanded once per neighbor.
         """
         pair, account = [*self.by, *PAIR], [*self.by, "acc_num"]
-        members = self.members.select(*self.key, "acc_num")
-        held = materialize(members.groupBy(*account).count())
+        held = materialize(self.members.groupBy(*account).count())
         sized = pairs.select(*pair)
         for end in PAIR:
             keys_of_end = held.selectExpr(*self.by, f"acc_num AS {end}", f"count AS keys_{end}")
             sized = sized.join(keys_of_end, [*self.by, end])
-        shared = (
+        of_other = self.members.selectExpr(*self.key, "acc_num AS other")
+        return (
             sized.selectExpr(
                 *pair,
                 "IF(keys_acc_a <= keys_acc_b, acc_a, acc_b) AS acc_num",
                 "IF(keys_acc_a <= keys_acc_b, acc_b, acc_a) AS other",
             )
-            .join(members, account)
-            .join(members.withColumnRenamed("acc_num", "other"), [*self.key, "other"], "left_semi")
-            .groupBy(*pair)
-            .agg(*named(**{f"shared_{key}s": f"count_if(key_type = '{key}')" for key in LINK_KEYS}))
+            .join(self.members, account)
+            .join(of_other, [*self.key, "other"], "left_semi")
         )
+
+    def evidence(self, pairs: DataFrame) -> DataFrame:
+        """Add the shared IPs, shared zips and bursts of distinct pairs with ``acc_a <= acc_b``."""
+        pair = [*self.by, *PAIR]
+        counts = named(**{f"shared_{key}s": f"count_if(key_type = '{key}')" for key in LINK_KEYS})
         return (
-            pairs.join(shared, pair, "left")
+            pairs.join(self.shared_keys(pairs).groupBy(*pair).agg(*counts), pair, "left")
             .join(self.bursts, pair, "left")
             .fillna(0, ["shared_ips", "shared_zips", "bursts"])
         )

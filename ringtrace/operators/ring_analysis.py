@@ -68,7 +68,7 @@ def links_between_rings(labels: DataFrame, links: Links) -> DataFrame:
 
 def clean_neighbors_of_rings(labels: DataFrame, graph: AccountGraph) -> DataFrame:
     """Clean accounts that are linked to ring members, with the ring that they touch most."""
-    others = graph.without_loops()
+    others = graph.without_loops().into(labels.where("fraud_ring_id = 0"))
     exposure = named(
         ring_neighbors="sum(neighbors)",
         top_ring_id="min_by(fraud_ring_id, struct(-neighbors, fraud_ring_id))",

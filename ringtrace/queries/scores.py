@@ -53,8 +53,9 @@ def neighbor_mean_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def sampled_neighbors(spark: SparkSession, folder: str) -> DataFrame:
     """At most ten neighbors per account, and the mean of their features."""
-    features, graph = Tables(spark, folder).scoring_batch().features_and_graph()
-    sample = materialize(sample_neighbors(graph))
+    batch = Tables(spark, folder).scoring_batch()
+    features, graph = batch.features_and_graph()
+    sample = materialize(sample_neighbors(batch.links).drop("seed"))
     chosen = sample.groupBy(*named(acc_num="dst")).agg(*named(names="collect_list(src)"))
     means = with_neighbor_mean(features, AccountGraph(sample)).select("acc_num", "neighbor_mean")
     return (
