@@ -3,12 +3,15 @@
 Accounts are divided around random pivots, level by level, until every cell is small; distances are
 only taken within a cell. On the upper levels an account joins several nearby cells, so that close
 accounts are rarely parted for good. Rows carry the 20 inputs, and tasks embed them.
+
+One such pass finds less as the accounts grow in number, so passes with new pivots are added. The
+share of a pass's matches that were known before estimates the recall, and says when to stop.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import chain, repeat
+import itertools
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,13 +21,19 @@ from ringtrace.kernels.nearest import assign_to_pivots, nearest_in_cell
 from ringtrace.kernels.network import Network
 from ringtrace.learning.neighborhoods import Neighborhoods
 from ringtrace.operators.ordering import top_per_group
-from ringtrace.runtime.scratch import materialize, materialize_counted
+from ringtrace.runtime.scratch import (
+    materialize,
+    materialize_counted,
+    materialize_measured,
+    materialize_scoped,
+)
 from ringtrace.settings import SEED
 
 MAX_CELL_ACCOUNTS = 1024
 MAX_PIVOTS = 1000
 MEMBERS_PER_TASK = 10_000
 COPIES_PER_LEVEL = (3, 2, 2)
+TARGET_RECALL = 0.93
 
 
 def most_similar(neighborhoods: Neighborhoods, network: Network, count: int = 5) -> DataFrame:
@@ -36,31 +45,46 @@ def most_similar(neighborhoods: Neighborhoods, network: Network, count: int = 5)
     def search(members: pa.Table) -> pa.Table:
         return nearest_in_cell(members, spares, network, count)
 
-    matches = (
-        _small_cells(points, network)
-        .groupBy("cell")
-        .applyInArrow(search, "acc_num string, other_acc_num string, distance double")
-        .groupBy("acc_num", "other_acc_num")
-        .agg(*named(distance="min(distance)"))
+    def one_pass(seed: int) -> DataFrame:
+        cells = _small_cells(points, network, seed).groupBy("cell")
+        return cells.applyInArrow(search, "acc_num string, other_acc_num string, distance double")
+
+    best = None
+    for seed in itertools.count(SEED):
+        found = materialize_scoped(points.sparkSession, partial(one_pass, seed))
+        best, tally = _merge(best, found, count)
+        if tally["known"] >= TARGET_RECALL * tally["found"]:
+            ranked = top_per_group(best, ["acc_num"], "distance, other_acc_num", count, "match_rank")
+            return ranked.select("acc_num", "match_rank", "other_acc_num", "distance")
+
+
+def _merge(best: DataFrame | None, found: DataFrame, count: int) -> tuple[DataFrame, dict]:
+    """The best matches of both, how many of them were ``found`` now, and how many of those known."""
+    matches = found.selectExpr("*", "true AS found", "false AS known")
+    if best is not None:
+        matches = matches.union(best.selectExpr(*found.columns, "false", "true"))
+    merged = matches.groupBy("acc_num", "other_acc_num").agg(
+        *named(distance="min(distance)", found="any(found)", known="any(known)")
     )
-    ranked = top_per_group(matches, ["acc_num"], "distance, other_acc_num", count, "match_rank")
-    return ranked.select("acc_num", "match_rank", "other_acc_num", "distance")
+    # A match that is merely as near as a known one is no discovery.
+    kept = top_per_group(merged, ["acc_num"], "round(distance, 9), known DESC, other_acc_num", count)
+    return materialize_measured(kept, found="count_if(found)", known="count_if(found AND known)")
 
 
-def _small_cells(points: DataFrame, network: Network) -> DataFrame:
+def _small_cells(points: DataFrame, network: Network, seed: int) -> DataFrame:
     members, finished = points.selectExpr("*", "'' AS cell"), []
-    for level, copies in enumerate(chain(COPIES_PER_LEVEL, repeat(1))):
+    for level, copies in enumerate(itertools.chain(COPIES_PER_LEVEL, itertools.repeat(1))):
         sizes = members.groupBy("cell").agg(*named(size="count(*)"))
         large, remaining = materialize_counted(sizes.where(f"size > {MAX_CELL_ACCOUNTS}"))
         if not remaining:
             return reduce(DataFrame.unionByName, finished, members)
         finished.append(members.join(large, "cell", "left_anti"))
-        members = materialize(_divide(members.join(large, "cell"), network, level, copies))
+        drawn = members.join(large, "cell").selectExpr("*", f"xxhash64({seed}, {level}, acc_num) AS lot")
+        members = materialize(_divide(drawn, network, copies))
 
 
-def _divide(members: DataFrame, network: Network, level: int, copies: int) -> DataFrame:
+def _divide(members: DataFrame, network: Network, copies: int) -> DataFrame:
     """Give each cell enough pivots for children of a quarter of the limit, if one level can."""
-    members = members.selectExpr("*", f"xxhash64({SEED}, {level}, acc_num) AS lot")
     last_chunk = f"size DIV {MEMBERS_PER_TASK}"
     pivots = (
         top_per_group(members, ["cell"], "lot, acc_num", MAX_PIVOTS)
