@@ -27,6 +27,8 @@ from ringtrace.runtime.session import in_parallel
 # These choose how an edge is stored, never whether it exists.
 MAX_LISTED_KEY_ACCOUNTS = 128
 MAX_POOLED_KEYS_PER_ACCOUNT = 12
+# In a training step, a row of a pool costs about as much as this many listed edges.
+POOL_ROW_COST = 64
 
 # Holds in exactly one of the pools in which a feeder meets another account that reads it.
 FIRST_MEETING = "src != dst AND NOT arrays_overlap(larger_keys, readers_keys)"
@@ -249,10 +251,10 @@ def _rank_crowded_keys(links: Links, crowded: DataFrame) -> tuple[DataFrame, Dat
     crowded = materialize(with_position(largest_first, ["smallness", *links.key], "key_no"))
     members = links.members.join(crowded, links.key)
     seats = materialize(members.select(*account, "key_no", "accounts"))
-    # Each further key doubles an account's pools, which pays only while its pairs would be more.
+    # Each further key doubles an account's pools, which pays only while its pairs cost more.
     pooled_keys = materialize(
         top_per_group(seats, account, "key_no", MAX_POOLED_KEYS_PER_ACCOUNT)
-        .where("shiftleft(1L, place - 1) <= accounts")
+        .where(f"place = 1 OR shiftleft({POOL_ROW_COST}L, place - 1) <= accounts")
         .groupBy(*account)
         .agg(*named(keys="sort_array(collect_list(key_no))"))
     )
