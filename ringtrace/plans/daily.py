@@ -26,15 +26,19 @@ _DAY = ["batch_date"]
 
 
 def append_daily_runs(
-    store: Store, deliveries: DataFrame, model: Model, overrides: DataFrame | None
+    store: Store,
+    deliveries: DataFrame,
+    model: Model,
+    overrides: DataFrame | None,
+    days_per_commit: int = DAYS_PER_COMMIT,
 ) -> None:
-    """Score each new day alone and append its nodes and edges, tagged with its ``batch_date``."""
-    days = _new_days(store, deliveries)
-    if not days and store.tables:
-        return
-    with scratch_scope(store.spark):
-        tables = score_batch(_on(deliveries, days), model, overrides, _DAY).graph_tables()
-        store.commit({name: Append(rows) for name, rows in tables.items()}, map(str, days))
+    """Score each new day alone and append its nodes and edges, partitioned by ``batch_date``."""
+    parts = _parts(_new_days(store, deliveries), days_per_commit)
+    for days in parts if parts or store.tables else [[]]:
+        with scratch_scope(store.spark):
+            tables = score_batch(_on(deliveries, days), model, overrides, _DAY).graph_tables()
+            changes = {name: Append(rows, partition_by=_DAY) for name, rows in tables.items()}
+            store.commit(changes, map(str, days))
 
 
 def start_account_nodes(store: Store, history: DataFrame) -> None:

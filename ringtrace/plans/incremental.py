@@ -30,6 +30,8 @@ from ringtrace.sources.store import Append, Change, Store, Upsert
 
 Changes = dict[str, Change]
 
+SLOT = ["ip_address", "slot"]
+
 _KEY = ["key_type", "key_value"]
 _MEMBER = [*_KEY, "acc_num"]
 
@@ -141,7 +143,8 @@ def _key_support(
     met = tiled_join(newcomers, active.selectExpr(*_KEY, "acc_num AS dst", "was_active"), _KEY)
     loops = active.where("touched AND n_rows > 1").select("acc_num", "acc_num")
     pairs = unordered(met.where("was_active OR src < dst")).union(loops)
-    changes = {"activity": Upsert(activity.where("touched").select(*counts.columns), _MEMBER)}
+    touched = activity.where("touched").select(*counts.columns)
+    changes = {"activity": Upsert(touched, _MEMBER, lookup_by=_KEY)}
     return pairs.selectExpr("*", "true AS shares_key", "0L AS bursts"), changes
 
 
@@ -158,8 +161,9 @@ def _burst_support(
         pairs = burst_pairs(events, max_gap_s)
         return pairs.selectExpr(*PAIR, "false AS shares_key", f"{sign} * bursts AS bursts")
 
+    changes = {"events": Append(new, lookup_by=SLOT)}
     if "events" not in store.tables:
-        return counted(new, 1), {"events": Append(new)}
+        return counted(new, 1), changes
     slots = new.selectExpr("ip_address", "explode(sequence(slot - 1, slot + 1)) AS slot").distinct()
     nearby = materialize(read_slots(store, "events", slots))
-    return counted(nearby.unionByName(new), 1).union(counted(nearby, -1)), {"events": Append(new)}
+    return counted(nearby.unionByName(new), 1).union(counted(nearby, -1)), changes

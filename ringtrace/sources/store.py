@@ -20,20 +20,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ringtrace.functions.columns import listed
 from ringtrace.operators.ordering import top_per_group
 from ringtrace.runtime.files import SharedPath
 from ringtrace.runtime.session import in_parallel
 
-MAX_UPSERT_LAYERS = 16
+# Whenever a table with ``lookup_by`` has this many parts of like age, they are folded into one.
+FOLDED_PARTS = 8
 
 
 @dataclass(frozen=True)
 class Change:
-    """Rows to write to one table, and the file format to write them in."""
+    """Rows to write to one table, and how to lay them out.
+
+    Files are partitioned by the columns ``partition_by``, or by a hash bucket of ``lookup_by``. There
+    are as many buckets as shuffle partitions when the table is first written.
+    """
 
     rows: DataFrame
     file_format: str = field(default="parquet", kw_only=True)
     options: Mapping[str, str] = field(default_factory=dict, kw_only=True)
+    partition_by: Sequence[str] = field(default=(), kw_only=True)
+    lookup_by: Sequence[str] = field(default=(), kw_only=True)
 
 
 class Replace(Change):
@@ -48,8 +56,8 @@ class Append(Change):
 class Upsert(Change):
     """These rows supersede those with the same ``keys``; ``delete_if`` marks removals.
 
-    Only the changed rows are written, as a layer on top of the earlier ones. Every
-    ``MAX_UPSERT_LAYERS`` changes the layers are folded into one.
+    Only the changed rows are written, as a layer on top of the earlier ones. ``lookup_by`` must be
+    among the keys, and is all of them by default.
     """
 
     keys: Sequence[str]
@@ -96,20 +104,13 @@ class Store:
     def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
         """A table, or only its rows that agree with a row of ``matching``.
 
-        For an upserted table, the columns of ``matching`` must be among its keys.
+        ``matching`` must have the table's ``lookup_by`` columns, and only their buckets are read.
+        For an upserted table, its columns must be among the keys.
         """
-        paths, table = self.paths(name), self._record["tables"][name]
-        schema = StructType.fromJson(table["schema"])
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        rows = self.spark.read.load(paths, table["format"], schema, **table["options"])
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi").select(*schema.names)
-        if not table["keys"]:
-            return rows
-        if len(paths) > 1:
-            rows = top_per_group(rows, table["keys"], "_version DESC", 1, "_place")
-        return rows.where("NOT _deleted").drop("_version", "_deleted", "_place")
+        rows = self._scan(name, self.paths(name), matching)
+        if "_deleted" in rows.columns:
+            rows = rows.where("NOT _deleted")
+        return rows.drop("_version", "_deleted", "_bucket")
 
     def lookup(self, name: str, matching: DataFrame, like: DataFrame) -> DataFrame:
         """``read``; before the table's first commit, no rows with the columns of ``like``."""
@@ -125,7 +126,7 @@ class Store:
         """Apply all changes or none. ``start_over`` drops everything committed before."""
         earlier = {} if start_over else self._record["tables"]
         writes = [
-            partial(self._write, name, change, earlier.get(name, {}).get("parts", []))
+            partial(self._write, name, change, earlier.get(name, {}))
             for name, change in changes.items()
         ]
         written = dict(zip(changes, in_parallel(self.spark, *writes)))
@@ -152,23 +153,52 @@ class Store:
         data = self.folder / "data"
         return [f"{data}/{name}" for name in data.names() if name not in used]
 
+    def _scan(self, name: str, paths: list[str], matching: DataFrame | None = None) -> DataFrame:
+        """The rows in some parts of a table; of an upserted one, the latest for each key."""
+        table = self._record["tables"][name]
+        schema = StructType.fromJson(table["schema"])
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read.options(basePath=f"{self.folder}/data", **table["options"])
+        rows = reader.load(paths, table["format"], schema)
+        if matching is not None:
+            if bucket := table.get("bucket"):
+                (touched,) = matching.selectExpr(f"collect_set({bucket})").first()
+                rows = rows.where(F.col("_bucket").isin(touched))
+            rows = rows.join(matching, matching.columns, "left_semi")
+        if table["keys"] and len(paths) > 1:
+            rows = top_per_group(rows, table["keys"], "_version DESC", 1, "_place")
+        return rows.select(*schema.names)
+
     def _new_part(self, name: str) -> str:
-        return f"data/{name}-{self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
-
-    def _write(self, name: str, change: Change, parts: list[str]) -> dict[str, Any]:
-        rows = change.rows
-        if isinstance(change, Replace):
-            parts = []
-        elif isinstance(change, Upsert):
-            rows = rows.selectExpr("*", f"{change.delete_if} AS _deleted")
-            if len(parts) >= MAX_UPSERT_LAYERS:
-                untouched = self.read(name).join(rows, list(change.keys), "left_anti")
-                untouched = untouched.withColumn("_deleted", F.lit(False))
-                rows, parts = rows.where("NOT _deleted").unionByName(untouched), []
-            rows = rows.selectExpr("*", f"{self.version + 1}L AS _version")
+        """Named like a partition, so that Spark reads many parts as one partitioned table."""
+        return f"data/part={name}-{self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
+
+    def _write(self, name: str, change: Change, earlier: Mapping[str, Any]) -> dict[str, Any]:
+        earlier = {} if isinstance(change, Replace) else earlier
+        rows, parts, writes = change.rows, earlier.get("parts", []), earlier.get("writes", 0) + 1
+        keys, folders = _keys_of(change), list(change.partition_by)
+        if keys:
+            layer = f"{change.delete_if} AS _deleted", f"{self.version + 1}L AS _version"
+            rows = rows.selectExpr("*", *layer)
+        bucket = earlier.get("bucket") if earlier else self._bucket(change.lookup_by or keys)
+        if bucket:
+            rows, folders = rows.withColumn("_bucket", F.expr(bucket)), ["_bucket"]
+            if due := _parts_to_fold(writes):
+                older = self._scan(name, self.paths(name)[-due:])
+                older = older.join(rows, keys, "left_anti") if keys else older
+                rows, parts = rows.unionByName(older), parts[:-due]
+            if keys and not parts:
+                rows = rows.where("NOT _deleted")
+        if folders:
+            rows = rows.hint("rebalance", *folders)
         part = self._new_part(name)
-        rows.write.save(f"{self.folder}/{part}", change.file_format, **change.options)
-        return _describe(change, rows.schema, [*parts, part])
+        rows.write.save(f"{self.folder}/{part}", change.file_format, None, folders, **change.options)
+        return {**_describe(change, rows.schema, [*parts, part]), "bucket": bucket, "writes": writes}
+
+    def _bucket(self, columns: Sequence[str]) -> str | None:
+        buckets = self.spark.conf.get("spark.sql.shuffle.partitions")
+        return f"int(pmod(xxhash64({listed(columns)}), {buckets}))" if columns else None
 
     def _publish(
         self,
@@ -190,11 +220,20 @@ class Store:
         self._record = record
 
 
+def _parts_to_fold(writes: int) -> int:
+    """Parts carry over like the digits of a counter, so a row is rewritten only once per digit."""
+    return 0 if writes % FOLDED_PARTS else FOLDED_PARTS - 1 + _parts_to_fold(writes // FOLDED_PARTS)
+
+
+def _keys_of(change: Change) -> list[str]:
+    return list(change.keys) if isinstance(change, Upsert) else []
+
+
 def _describe(change: Change, schema: StructType, parts: Sequence[str]) -> dict[str, Any]:
     return {
         "format": change.file_format,
         "options": dict(change.options),
         "schema": schema.jsonValue(),
-        "keys": list(change.keys) if isinstance(change, Upsert) else [],
+        "keys": _keys_of(change),
         "parts": list(parts),
     }

@@ -19,7 +19,8 @@ from ringtrace.sources.transactions import TRANSACTION_FIELDS, schema_of
 
 DELIVERY_SCHEMA = schema_of({"row_seq": "bigint", "batch_date": "date", **TRANSACTION_FIELDS})
 
-# The ids of all rows ever seen outgrow the heap, so a long-lived stream keeps its state on disk.
+# The ids of all rows ever seen outgrow the heap, so streams keep their state on disk, unless the
+# session says otherwise.
 LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -60,9 +61,9 @@ class Feed:
 
         The batch number is part of the commit, so a batch that Spark replays is skipped.
         """
+        store = Store(self.spark, folder)
 
         def merge(batch: DataFrame, number: int) -> None:
-            store = Store(self.spark, folder)
             stream = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             if store.notes.get("stream", stream) != stream:
                 raise RuntimeError(f"{folder} was filled by a stream with another checkpoint")
@@ -86,6 +87,8 @@ class Feed:
         return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(path)
 
     def _start(self, writer: DataStreamWriter, folder: str) -> StreamingQuery:
+        for key, value in LARGE_STATE_SETTINGS.items():
+            self.spark.conf.set(key, self.spark.conf.get(key, value))
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.trigger(**pace).option("checkpointLocation", f"{folder}/checkpoint").start()
 

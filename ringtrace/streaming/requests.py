@@ -27,7 +27,8 @@ def serve_requests(
         if "answers" in store.tables:
             answered = store.read("answers", fresh.select("request_id")).select("request_id")
             fresh = fresh.join(answered, "request_id", "left_anti")
-        return {"answers": Append(answer_requests(fresh, model, overrides))}
+        answers = answer_requests(fresh, model, overrides)
+        return {"answers": Append(answers, lookup_by=["request_id"])}
 
     return feed.merge_into(feed.requests(), folder, changes_for)
 

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ringtrace.functions.columns import named
 from ringtrace.operators.bursts import EVENT_COLUMNS, time_slot, timed_on_ip
-from ringtrace.plans.incremental import Changes, read_slots
+from ringtrace.plans.incremental import SLOT, Changes, read_slots
 from ringtrace.runtime.scratch import materialize
 from ringtrace.settings import SCORING_LINKS
 from ringtrace.sources.store import Append, Store, Upsert
@@ -22,7 +22,6 @@ from ringtrace.sources.transactions import conform
 from ringtrace.streaming.feeds import Feed, without_copies
 
 _SESSION = ["ip_address", "start_time"]
-_SLOT = ["ip_address", "slot"]
 _TOTALS = {"end_time": "max(end_time)", "n_rows": "sum(n_rows)", "total_amt": "sum(total_amt)"}
 
 
@@ -52,9 +51,9 @@ def session_changes(store: Store, rows: DataFrame, max_gap_s: int) -> Changes:
         rows.groupBy("ip_address", *named(slot=time_slot(max_gap_s)), "acc_num").agg(*per_visit)
     )
     per_slot = named(first_time="min(first_time)", **_TOTALS, is_new="true")
-    spans = visits.groupBy(*_SLOT).agg(*per_slot).drop("slot")
+    spans = visits.groupBy(*SLOT).agg(*per_slot).drop("slot")
     if "sessions" in store.tables:
-        stored = store.read("sessions", visits.select("ip_address").distinct())
+        stored = _sessions_near(store, visits, max_gap_s)
         spans = spans.union(stored.selectExpr(*_SESSION, *_TOTALS, "false"))
     spans = materialize(_chain(spans, max_gap_s))
 
@@ -65,11 +64,11 @@ def session_changes(store: Store, rows: DataFrame, max_gap_s: int) -> Changes:
         .where("changed")
         .selectExpr("*", f"explode(sequence({first_slot}, {last_slot})) AS slot")
     )
-    everyone = visitors = visits.select(*_SLOT, "acc_num")
+    everyone = visitors = visits.select(*SLOT, "acc_num")
     if "visitors" in store.tables:
-        everyone = visitors.union(read_slots(store, "visitors", covered.select(*_SLOT)))
+        everyone = visitors.union(read_slots(store, "visitors", covered.select(*SLOT)))
     sessions = (
-        everyone.join(covered, _SLOT)
+        everyone.join(covered, SLOT)
         .groupBy(*_SESSION, *_TOTALS)
         .agg(*named(accounts="count(DISTINCT acc_num)"))
         .select(*_SESSION, "end_time", "n_rows", "accounts", "total_amt")
@@ -79,11 +78,22 @@ def session_changes(store: Store, rows: DataFrame, max_gap_s: int) -> Changes:
     )
     upserts = sessions.unionByName(absorbed, allowMissingColumns=True)
     return {
-        "sessions": Upsert(upserts, _SESSION, delete_if="n_rows IS NULL"),
-        "visitors": Append(visitors),
+        "sessions": Upsert(upserts, _SESSION, delete_if="n_rows IS NULL", lookup_by=["ip_address"]),
+        "visitors": Append(visitors, lookup_by=SLOT),
     }
 
 
+def _sessions_near(store: Store, visits: DataFrame, max_gap_s: int) -> DataFrame:
+    """The stored sessions that reach into the period of their IP's new visits, or next to it."""
+    periods = visits.groupBy("ip_address").agg(*named(first_slot="min(slot)", last_slot="max(slot)"))
+    return (
+        store.read("sessions", periods.select("ip_address"))
+        .join(periods, "ip_address")
+        .where(f"{time_slot(max_gap_s, 'end_time')} >= first_slot - 1")
+        .where(f"{time_slot(max_gap_s, 'start_time')} <= last_slot + 1")
+    )
+
+
 def _chain(spans: DataFrame, max_gap_s: int) -> DataFrame:
     """Add the ``start_time`` of the session to which each span belongs."""
     so_far = "PARTITION BY ip_address ORDER BY first_time, is_new ROWS BETWEEN UNBOUNDED PRECEDING"
