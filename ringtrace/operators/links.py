@@ -103,7 +103,8 @@ class Links:
 
 def active_members(counts: DataFrame, min_txns: int) -> DataFrame:
     """The IP and zip rows of ``key_counts`` whose account has enough transactions there."""
-    return counts.where(f"key_type IN {LINK_KEYS} AND n_txns >= {min_txns}").drop("first_seq")
+    active = counts.where(f"key_type IN {LINK_KEYS} AND n_txns >= {min_txns}")
+    return active.drop("first_seq", "totals")
 
 
 def find_links(

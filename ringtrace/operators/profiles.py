@@ -7,14 +7,16 @@ account with a third of all rows, or with millions of IPs, burdens no single tas
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from ringtrace.functions.columns import listed, named
 
 KEY_COLUMNS = {"ip": "ip_address", "zip": "zip", "state": "state"}
+WHOLE_ACCOUNT = "account"
 
+_ACTIVITY = {"n_rows": "count(*)", "n_txns": "count(trans_num)", "first_seq": "min(row_seq)"}
 _TOTALS = {
     "amt_n": "count(amt)",
     "amt_mean": "avg(amt)",
@@ -28,6 +30,7 @@ _TOTALS = {
     "first_time": "min(unix_time)",
     "last_time": "max(unix_time)",
 }
+_TOTALS_STRUCT = f"struct({listed(f'{sql} AS {name}' for name, sql in _TOTALS.items())})"
 
 # For each key type, the value with the lowest rank leads, and the smallest value on a tie.
 _RANKS = {"state": "-n_rows", "ip": "-n_rows", "zip": "first_seq"}
@@ -55,33 +58,32 @@ def key_counts(
     ``n_rows`` counts its rows there, ``n_txns`` those with a transaction id, and ``first_seq`` is
     the earliest of them in input order.
     """
-    keys = listed(f"'{key_type}', {KEY_COLUMNS[key_type]}" for key_type in key_types)
-    return (
-        transactions.selectExpr(
-            *by,
-            "acc_num",
-            "row_seq",
-            "trans_num",
-            f"stack({len(key_types)}, {keys}) AS (key_type, key_value)",
-        )
-        .where("key_value IS NOT NULL")
-        .groupBy(*by, "key_type", "key_value", "acc_num")
-        .agg(*named(n_rows="count(*)", n_txns="count(trans_num)", first_seq="min(row_seq)"))
-    )
+    keys = {key_type: KEY_COLUMNS[key_type] for key_type in key_types}
+    return _by_key(transactions, keys, by).agg(*named(**_ACTIVITY))
 
 
-def summarize_accounts(
-    transactions: DataFrame, counts: DataFrame, by: Sequence[str] = ()
-) -> DataFrame:
-    """One mergeable row per account, from its transactions and their ``key_counts``."""
-    account = [*by, "acc_num"]
+def counts_and_totals(transactions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """All ``key_counts`` and, from the same scan, a row per account with its ``totals``."""
+    totals = f"IF(key_type = '{WHOLE_ACCOUNT}', {_TOTALS_STRUCT}, NULL)"
+    groups = _by_key(transactions, {**KEY_COLUMNS, WHOLE_ACCOUNT: "''"}, by)
+    return groups.agg(*named(**_ACTIVITY, totals=totals))
+
+
+def summarize_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One mergeable row per account, from its ``counts_and_totals``."""
     leaders = {
         f"leading_{key_type}": f"min(named_struct('rank', {rank}, 'value', key_value))"
         f" FILTER (WHERE key_type = '{key_type}')"
         for key_type, rank in _RANKS.items()
     }
-    totals = transactions.groupBy(*account).agg(*named(**_TOTALS))
-    return totals.join(counts.groupBy(*account).agg(*named(**leaders)), account, "left")
+    summaries = counts.groupBy(*by, "acc_num").agg(*named(totals="max(totals)", **leaders))
+    return summaries.select(*by, "acc_num", "totals.*", *leaders)
+
+
+def summarize_accounts(transactions: DataFrame, counts: DataFrame) -> DataFrame:
+    """The same for ``key_counts`` that also cover earlier transactions of these accounts."""
+    totals = transactions.groupBy("acc_num").agg(*named(totals=_TOTALS_STRUCT))
+    return summarize_counts(counts.unionByName(totals, allowMissingColumns=True))
 
 
 def merge_summaries(earlier: DataFrame, later: DataFrame) -> DataFrame:
@@ -114,5 +116,13 @@ def account_profiles(transactions: DataFrame, by: Sequence[str] = ()) -> DataFra
     ``state`` and ``ip_address`` are the most frequent values, or 'Unknown'; ``zip`` is the first
     in input order; ``ip_trans_freq`` counts the transactions that have an IP.
     """
-    counts = key_counts(transactions, by=by)
-    return profiles_of(summarize_accounts(transactions, counts, by), by)
+    return profiles_of(summarize_counts(counts_and_totals(transactions, by), by), by)
+
+
+def _by_key(transactions: DataFrame, keys: Mapping[str, str], by: Sequence[str]) -> GroupedData:
+    values = listed(f"'{key_type}', {value}" for key_type, value in keys.items())
+    return (
+        transactions.selectExpr("*", f"stack({len(keys)}, {values}) AS (key_type, key_value)")
+        .where("key_value IS NOT NULL")
+        .groupBy(*by, "key_type", "key_value", "acc_num")
+    )

@@ -20,7 +20,7 @@ from ringtrace.operators.encoding import (
 )
 from ringtrace.operators.graph import AccountGraph, build_graph
 from ringtrace.operators.links import Links, active_members
-from ringtrace.operators.profiles import key_counts, profiles_of, summarize_accounts
+from ringtrace.operators.profiles import counts_and_totals, profiles_of, summarize_counts
 from ringtrace.runtime.scratch import materialize
 from ringtrace.runtime.session import in_parallel
 from ringtrace.settings import SCORING_FEATURES, FeatureRecipe, LinkRules
@@ -66,12 +66,11 @@ class Batch:
 
     @_once
     def counts(self) -> DataFrame:
-        return materialize(key_counts(self.transactions, by=self.by))
+        return materialize(counts_and_totals(self.transactions, self.by))
 
     @_once
     def profiles(self) -> DataFrame:
-        summaries = summarize_accounts(self.transactions, self.counts, self.by)
-        return materialize(profiles_of(summaries, self.by))
+        return materialize(profiles_of(summarize_counts(self.counts, self.by), self.by))
 
     @_once
     def codes(self) -> DataFrame:

@@ -77,12 +77,8 @@ def score_batch(
         raise ModelError("this model was saved without its encoder")
     recipe = model.encoder.recipe if model.encoder else SCORING_FEATURES
     batch = Batch(transactions, SCORING_LINKS, recipe, by, model.encoder if frozen else None)
-    neighborhoods, latest = in_parallel(
-        batch.spark,
-        lambda: batch.neighborhoods,
-        lambda: None if overrides is None else materialize(latest_overrides(overrides)),
-    )
-    scores = apply_network(neighborhoods, model.network, ["predicted_class", "fraud_score"])
+    latest = None if overrides is None else latest_overrides(overrides)
+    scores = apply_network(batch.neighborhoods, model.network, ["predicted_class", "fraud_score"])
     predictions = scores.selectExpr("*", f"{ring_of_class(model.ring_ids)} AS model_ring_id")
     return ScoredBatch(batch, materialize(apply_overrides(predictions, latest)))
 

@@ -22,7 +22,7 @@ from ringtrace.operators.labels import (
 from ringtrace.operators.rings import ring_members, ring_of_class
 from ringtrace.plans.batch import Batch
 from ringtrace.plans.ingest import in_file_order, ingest_extracts
-from ringtrace.runtime.scratch import materialize
+from ringtrace.runtime.scratch import materialize, materialize_scoped
 from ringtrace.runtime.session import in_parallel
 from ringtrace.settings import (
     FEATURES,
@@ -156,6 +156,18 @@ def run_training(
     The output folder gets ``ingest/`` with the typed and the rejected lines, ``graph/`` with the
     property graph, and ``reports/`` with the predicted rings.
     """
+    folders = input_path, model_folder, output_folder
+    return materialize_scoped(spark, lambda: _train_and_publish(spark, *folders, settings, recipe))
+
+
+def _train_and_publish(
+    spark: SparkSession,
+    input_path: str,
+    model_folder: str,
+    output_folder: str,
+    settings: TrainingSettings,
+    recipe: FeatureRecipe,
+) -> DataFrame:
     lines = ingest_extracts(spark, input_path, f"{output_folder}/ingest").read("transactions")
     data = prepare_training(in_file_order(lines), recipe)
     graph, reports = (Store(spark, f"{output_folder}/{name}") for name in ("graph", "reports"))
