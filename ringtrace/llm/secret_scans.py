@@ -50,10 +50,10 @@ FORMAT_RULES = (
         "private_key",
         r"-----BEGIN [A-Z ]*PRIVATE KEY-----(\r?\n[A-Za-z0-9+/=\r\n]*)?(-----END [A-Z ]+-----)?",
     ),
-    SecretRule("github", r"\bgh[opsur]_[A-Za-z0-9]{36,}"),
-    SecretRule("slack", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
-    SecretRule("stripe", r"\b[rs]k_live_[A-Za-z0-9]{16,}"),
-    SecretRule("jwt", r"\beyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]*"),
+    SecretRule("github", r"(?<!\w)gh[opsur]_[A-Za-z0-9]{36,}"),
+    SecretRule("slack", r"(?<!\w)xox[abprs]-[A-Za-z0-9-]{10,}"),
+    SecretRule("stripe", r"(?<!\w)[rs]k_live_[A-Za-z0-9]{16,}"),
+    SecretRule("jwt", r"(?<!\w)eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]*"),
     SecretRule("url_password", r"://[^\s/:@]+:[^\s/@]+@"),
 )
 DEFAULT_RULES = BASE_RULES + FORMAT_RULES
