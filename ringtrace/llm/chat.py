@@ -1,9 +1,9 @@
 """Conversations as training texts that provably parse back into their turns.
 
 The grammar is ``begin (opener body closer)*``, where no body holds a control string. Each turn is
-rendered as it is and parsed again. If that doesn't recover it, it is rendered with the next stronger
-escaping, until it does. The joined conversation is then parsed once more and compared with its
-source. All of it is DataFrame code.
+rendered as it is and parsed again. If that doesn't recover it, it is rendered with the next
+stronger escaping, until it does. The joined conversation is then parsed once more and compared with
+its source. All of it is DataFrame code.
 
 Escaping puts a backslash after the first character of a control string, so a tokenizer doesn't see
 it either: ``</s>`` becomes ``<\\/s>``. Text that already looks like that gains one more backslash.
@@ -50,8 +50,9 @@ class Template:
         return sorted(set(markers), key=lambda control: (-len(control), control))
 
     def escape_points(self, backslashes: str) -> str:
-        """A pattern for a control string's first character, if ``backslashes`` and its rest follow."""
-        return "|".join(f"{re.escape(c[0])}(?={backslashes}{re.escape(c[1:])})" for c in self.controls)
+        """Matches a control string's first character, if ``backslashes`` and its rest follow."""
+        parts = [(re.escape(control[0]), re.escape(control[1:])) for control in self.controls]
+        return "|".join(f"{first}(?={backslashes}{rest})" for first, rest in parts)
 
     def unescape(self, body: Column) -> Column:
         points = self.escape_points(r"\\+")
@@ -91,7 +92,8 @@ def parse(formatted: Column, template: Template = Template()) -> Column:
         return F.when(F.size(marks) % 2 == 1, F.when(begins & F.forall(openers, is_turn), turns))
 
     def tokenize(text: Column) -> Column:
-        return F.struct(matches(text, controls).alias("marks"), F.split(text, controls).alias("gaps"))
+        marks, gaps = matches(text, controls), F.split(text, controls)
+        return F.struct(marks.alias("marks"), gaps.alias("gaps"))
 
     return let(let(formatted, tokenize), read)
 
@@ -113,7 +115,7 @@ def render_turns(turns: DataFrame, template: Template = Template()) -> DataFrame
 
     attempts = (let(body, if_recovered) for body in (text, escaped(""), escaped(r"\\*")))
     return (
-        turns.select("conv_id", "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
+        turns.select("conv_id", "turn", *(or_empty(name).alias(name) for name in ("role", "text")))
         .withColumns({"opening": template.opening(role), "closing": template.closing(role)})
         .withColumn("body", F.coalesce(*attempts, _ambiguity()))
     )
@@ -123,9 +125,9 @@ def format_conversations(turns: DataFrame, template: Template = Template()) -> D
     """(conv_id, formatted, loss_mask, n_escaped) from rows of (conv_id, turn, role, text).
 
     ``loss_mask`` lists the spans (start, end) of the trained role's texts, in code points, and
-    ``n_escaped`` counts the turns that needed escaping. Rows are ordered by ``turn``, null last, and
-    ties by role and text. A repeated row is a further turn, a null role or text is empty, and the
-    rows without ``conv_id`` are one conversation. A conversation must fit in one row.
+    ``n_escaped`` counts the turns that needed escaping. Rows are ordered by ``turn``, null last,
+    and ties by role and text. A repeated row is a further turn, a null role or text is empty, and
+    the rows without ``conv_id`` are one conversation. A conversation must fit in one row.
     """
     order = F.col("turn").isNull().alias("unnumbered"), "turn", "role", "text"
     # A body travels only where it differs from its text.

@@ -88,4 +88,5 @@ def cut_out(text: Column, spans: Column) -> Column:
         piece = F.substring(wide, 4 * span.start + 1, 4 * (span.end - span.start))
         return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), piece), "UTF-32")
 
-    return let(F.encode(text, "UTF-32"), lambda wide: F.transform(spans, lambda s: decoded(wide, s)))
+    encoded = F.encode(text, "UTF-32")
+    return let(encoded, lambda wide: F.transform(spans, lambda span: decoded(wide, span)))

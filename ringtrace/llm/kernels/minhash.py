@@ -48,7 +48,7 @@ def hashed_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 
 
 def probe_ranks(bins: int) -> np.ndarray:
-    """[donor, bin]: when ``bin`` asks ``donor``. It asks itself first, then in an order of its own."""
+    """[donor, bin]: when ``bin`` asks ``donor``. It asks itself first, then in its own order."""
     lots = scramble(np.arange(1, bins * bins + 1, dtype=np.uint64)).reshape(bins, bins)
     np.fill_diagonal(lots, 0)
     return lots.argsort(axis=0).argsort(axis=0).astype(np.int16)

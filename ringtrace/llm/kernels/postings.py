@@ -78,5 +78,6 @@ def _invert(doc_ids: list[list], parts: list[TermCounts]) -> pa.RecordBatch:
         "list_lengths": pa.array(np.bincount(codes, minlength=len(merged.dictionary))),
     }
     columns = {name: pa.ListArray.from_arrays([0, len(x)], x) for name, x in lists.items()}
-    postings = {"posting_docs": [numbers[order].tobytes()], "posting_counts": [counts[order].tobytes()]}
-    return pa.record_batch(columns | postings)
+    for name, values in (("posting_docs", numbers), ("posting_counts", counts)):
+        columns[name] = [values[order].tobytes()]
+    return pa.record_batch(columns)

@@ -1,8 +1,8 @@
 """A training mix that takes from each source exactly the number of words that its weight asks for.
 
-A source's documents are put in a hash-random order, which distributed prefix sums turn into one long
-run of words. The source's budget is a number of whole passes over that run, the epochs, and a rest
-that ends inside one document. Texts are shuffled only when the mix is finally drawn.
+A source's documents are put in a hash-random order, which distributed prefix sums turn into one
+long run of words. The source's budget is a number of whole passes over that run, the epochs, and a
+rest that ends inside one document. Texts are shuffled only when the mix is finally drawn.
 """
 
 from __future__ import annotations
@@ -27,12 +27,13 @@ def plan_mix(
     """How many words are ``taken`` from each row of (doc_id, text, source), repeats counted.
 
     ``weights`` maps sources to weights, 0 for those it omits, or is a sequence that is dealt out
-    again and again to the sources in code point order, null last. The sources share ``volume`` times
-    all words by weight. No ``target`` exceeds ``max_epochs`` times its ``source_size``; the others
-    share the excess. A source's taken words add up to its target, rounded to a whole number.
+    again and again to the sources in code point order, null last. The sources share ``volume``
+    times all words by weight. No ``target`` exceeds ``max_epochs`` times its ``source_size``; the
+    others share the excess. A source's taken words add up to its target, rounded to a whole number.
 
-    A null or blank text has ``size`` 0. Null is a source like any other, and every row is a document,
-    also one that repeats or has no id. The plan depends only on the rows and the ``seed``.
+    A null or blank text has ``size`` 0. Null is a source like any other, and every row is a
+    document, also one that repeats or has no id. The plan depends only on the rows and the
+    ``seed``.
     """
 
     def compute() -> DataFrame:
@@ -45,7 +46,8 @@ def plan_mix(
         budget, pass_size = "bigint(round(target))", "greatest(source_size, 1)"
         rest = f"least(size, greatest({budget} % {pass_size} - before, 0))"
         taken = F.expr(f"size * ({budget} DIV {pass_size}) + {rest}")
-        return look_up(ordered, targets, ["source"]).withColumn("taken", taken).drop("lot", "before")
+        planned = look_up(ordered, targets, ["source"]).withColumn("taken", taken)
+        return planned.drop("lot", "before")
 
     return materialize_scoped(docs.sparkSession, compute)
 

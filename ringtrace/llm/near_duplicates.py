@@ -50,8 +50,8 @@ def find_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> Data
 
     Words are split at ASCII white space, with A to Z in lower case. A text with fewer words than a
     shingle is one shingle; a null or blank one has none and is linked with nothing. Texts are
-    linked if their Jaccard similarity reaches ``settings.percent``. ``component_id`` is the smallest
-    id that links lead to, and ``kept`` says that it is the row's own.
+    linked if their Jaccard similarity reaches ``settings.percent``. ``component_id`` is the
+    smallest id that links lead to, and ``kept`` says that it is the row's own.
 
     Rows with the same id are judged each by its text. A null id is never the smallest, so such a
     row is kept only if its whole component lacks ids.
@@ -159,8 +159,9 @@ def _rare_shingles(texts: DataFrame, settings: MinHash) -> DataFrame:
     """Seat each node in a bucket for each of its rarest shingles (Xiao et al., 2008).
 
     With all shingles in order of frequency, two sets share at most the ``rest`` that follows from
-    their first common one. A node sits where its rest suffices for some partner, and ``leads`` where
-    it suffices for one of its own size. So the smaller end of a link leads in a bucket with both.
+    their first common one. A node sits where its rest suffices for some partner, and ``leads``
+    where it suffices for one of its own size. So the smaller end of a link leads in a bucket with
+    both.
     """
     shingle = partial(minhash.list_shingles, width=settings.shingle_words)
     members = (

@@ -1,10 +1,10 @@
 """Quality rules whose cutoffs provably reject few good documents, in every stratum.
 
-This is "learn then test" (Angelopoulos, Bates, Candès, Jordan and Lei, 2021). A part of the labelled
-texts suggests how strict each rule should be. That fixes a path from the lenient cutoffs to the
-suggested ones, and the held-out rest decides how far a stratum may follow it: step by step, an exact
-binomial test must rule out that more than ``risk`` of its good documents are rejected. Testing in a
-fixed order corrects for the many cutoffs, and Bonferroni's rule for the many strata.
+This is "learn then test" (Angelopoulos, Bates, Candès, Jordan and Lei, 2021). A part of the
+labelled texts suggests how strict each rule should be. That fixes a path from the lenient cutoffs
+to the suggested ones, and the held-out rest decides how far a stratum may follow it: step by step,
+an exact binomial test must rule out that more than ``risk`` of its good documents are rejected.
+Testing in a fixed order corrects for the many cutoffs, and Bonferroni's rule for the many strata.
 
 All of it is DataFrame code, and no text is shuffled.
 """
@@ -73,12 +73,15 @@ class RiskControl:
     tuning_share: float = 0.3
 
 
-def calibrate(docs: DataFrame, labels: DataFrame, control: RiskControl = RiskControl()) -> DataFrame:
+def calibrate(
+    docs: DataFrame, labels: DataFrame, control: RiskControl = RiskControl()
+) -> DataFrame:
     """One row for each stratum whose labels (doc_id, quality 0 or 1) can certify any cutoffs.
 
     It has a ``strictness`` per rule, 0 for off, the resulting ``cutoffs``, and the evidence:
-    ``holdout_good``, ``holdout_rejected`` and ``p_value``. Null labels are ignored, copies of a text
-    count once, and a text with conflicting labels counts as good. Null is a stratum like any other.
+    ``holdout_good``, ``holdout_rejected`` and ``p_value``. Null labels are ignored, copies of a
+    text count once, and a text with conflicting labels counts as good. Null is a stratum like any
+    other.
     """
 
     def compute() -> DataFrame:
@@ -100,7 +103,8 @@ def judge_quality(
 
     ``base_failed`` marks texts that are too short, as null and empty ones are, or too repetitive.
     ``failed_rules`` names the calibrated rules that reject it, and ``kept`` says that nothing does.
-    In a stratum without certified cutoffs only the base rules apply. Repeated rows are judged alike.
+    In a stratum without certified cutoffs only the base rules apply. Repeated rows are judged
+    alike.
     """
     judged = _judge(docs.select("doc_id", "text", control.stratum), calibration, control)
     return judged.select("document.doc_id", "counts.*", "base_failed", "failed_rules", "kept")
@@ -128,7 +132,7 @@ def binomial_cdf(successes: Column, trials: Column, chance: float) -> Column:
 
 
 def _measure(docs: DataFrame, control: RiskControl, *others: Column | str) -> DataFrame:
-    """``others`` beside each row's counts and, per rule, the least strictness that is ``failing``."""
+    """``others`` beside each row's counts and, per rule, the least ``failing`` strictness."""
     counts = F.col("counts")
     repetitive = 100 * counts.n_repeat_words > MAX_REPEAT_PERCENT * counts.n_words
     # Behind a generator, the counts are not computed again by each filter that reads them.

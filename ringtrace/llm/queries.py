@@ -65,7 +65,8 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
 
     def spelled(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
 
     kinds = [rule.kind for rule in secret_scans.BASE_RULES]
     return secret_scans.find_secrets(Tables(spark, folder).read("documents")).select(
@@ -91,15 +92,16 @@ def piece_manifest(sequences: DataFrame) -> DataFrame:
 
 
 def token_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    """For each length in tokens: its documents, its quantile, and what it keeps as a context limit."""
-    return length_histogram(count_tokens(Tables(spark, folder).read("documents"), word_vocabulary()))
+    """For each length in tokens: its documents, its quantile, and what it keeps as a limit."""
+    docs = Tables(spark, folder).read("documents")
+    return length_histogram(count_tokens(docs, word_vocabulary()))
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and digest what a parser and the loss mask read back from the texts."""
-    formatted = F.col("formatted")
+    formatted, mask = F.col("formatted"), F.col("loss_mask")
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    read_back = {"turns": chat.parse(formatted), "loss": chat.loss_text(formatted, F.col("loss_mask"))}
+    read_back = {"turns": chat.parse(formatted), "loss": chat.loss_text(formatted, mask)}
     return chat.format_conversations(turns).withColumns(read_back).select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),
@@ -114,15 +116,14 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
 def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place in eight shards that have nearly equal bytes."""
     assignment = assign_shards(Tables(spark, folder).read("documents"), N_SHARDS)
-    return assignment.selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
-    )
+    law, grown_shard = "'bytes' AS law", "int(NULL) AS grown_shard"
+    return assignment.selectExpr("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best BM25 matches among all documents for the whole text of every fiftieth one."""
     docs = Tables(spark, folder).read("documents")
-    queries = docs.where(F.col("doc_id") % QUERY_ID_STEP == 0).selectExpr("doc_id AS query_id", "text")
+    queries = docs.where(f"doc_id % {QUERY_ID_STEP} = 0").selectExpr("doc_id AS query_id", "text")
     return search.search(search.build_index(docs), queries)
 
 

@@ -32,6 +32,7 @@ SHARDS = """
     posting_docs binary, posting_counts binary
 """
 HITS = "query_id long, rank int, doc_id long, score double"
+BEST_FIRST = "score DESC, doc_id NULLS LAST"
 SHARD_POSTINGS = 2_500_000
 BLOCK_TERMS = 2_000_000
 WAVE_GROWTH = 8
@@ -131,7 +132,7 @@ def _search_block(index: SearchIndex, block: pa.Table, k: int, k1: float, b: flo
             "query long, doc_id long, score double",
         )
         hits = hits if best is None else hits.unionByName(best.drop("rank"))
-        best = materialize(top_per_group(hits, ["query"], "score DESC, doc_id NULLS LAST", k, "rank"))
+        best = materialize(top_per_group(hits, ["query"], BEST_FIRST, k, "rank"))
         thresholds.destroy()
     queries.destroy()
     names = pa.table({"query": np.arange(len(block)), "query_id": block["query_id"]})

@@ -19,6 +19,7 @@ from ringtrace.llm.expressions import cut_out, indexes, let, located_matches, or
 from ringtrace.llm.trigram_queries import EVERYTHING, Query, trigram_query
 from ringtrace.runtime.scratch import materialize
 
+SPAN_FIELDS = ("kind", "start", "end")
 BLOCK_BITS = 6
 STRIP_BYTES = 256
 
@@ -37,7 +38,8 @@ class SecretRule:
 BASE_RULES = (
     SecretRule(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=8,
     ),
@@ -53,7 +55,7 @@ FORMAT_RULES = (
     SecretRule("github", r"(?<!\w)gh[opsur]_[A-Za-z0-9]{36,}"),
     SecretRule("slack", r"(?<!\w)xox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("stripe", r"(?<!\w)[rs]k_live_[A-Za-z0-9]{16,}"),
-    SecretRule("jwt", r"(?<!\w)eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]*"),
+    SecretRule("jwt", r"(?<![\w-])eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]*"),
     SecretRule("url_password", r"://[^\s/:@]+:[^\s/@]+@"),
 )
 DEFAULT_RULES = BASE_RULES + FORMAT_RULES
@@ -65,10 +67,12 @@ def trigram_index(docs: DataFrame) -> DataFrame:
     It is a plan. Store it to scan again with new rules; otherwise a scan's filter on ``trigram`` is
     pushed into it, and only the postings that the rules ask for are ever shuffled.
     """
+
     # Short strips keep the rows small that are repeated for each position.
     def strips(text: Column) -> Column:
         numbers = indexes(F.ceil((F.length(text) - 2) / STRIP_BYTES).cast("int"))
-        return F.transform(numbers, lambda n: F.substring(text, n * STRIP_BYTES + 1, STRIP_BYTES + 2))
+        with_overlap = STRIP_BYTES + 2
+        return F.transform(numbers, lambda n: F.substring(text, n * STRIP_BYTES + 1, with_overlap))
 
     folded = F.lower(or_empty("text")).cast("binary")
     return (
@@ -97,7 +101,7 @@ def redact_secrets(
     index: DataFrame | None = None,
     placeholder: str = "[REDACTED]",
 ) -> DataFrame:
-    """``docs`` with one placeholder for each run of overlapping spans. Other texts are untouched."""
+    """``docs`` with one placeholder for each run of overlapping spans. All else stays as it is."""
     text, spans = F.col("document.text"), F.col("spans")
     redacted = F.array_join(cut_out(text, _uncovered(spans, F.length(text))), placeholder)
     cleaned = F.when(F.size(spans) > 0, redacted).otherwise(text)
@@ -142,7 +146,8 @@ def _place_in_postings() -> tuple[Column, Column]:
 
 
 def _scan(docs: DataFrame, rules: Sequence[SecretRule], index: DataFrame | None) -> DataFrame:
-    queries = {rule: query for rule in rules if (query := trigram_query(rule.pattern)) != EVERYTHING}
+    queries = {rule: trigram_query(rule.pattern) for rule in rules}
+    queries = {rule: query for rule, query in queries.items() if query != EVERYTHING}
     index = trigram_index(docs) if index is None else index
     bitmaps = materialize(candidate_bitmaps(index, list(queries.values())))
 
@@ -154,7 +159,7 @@ def _scan(docs: DataFrame, rules: Sequence[SecretRule], index: DataFrame | None)
         return F.when(bitmap.bitwiseAND(F.col("bit")) != 0, spans).otherwise(F.array())
 
     ordered = F.sort_array(F.concat(*(verified(*numbered) for numbered in enumerate(rules))))
-    spans = F.transform(ordered, lambda s: F.struct(*(s[x].alias(x) for x in ("kind", "start", "end"))))
+    spans = F.transform(ordered, lambda span: F.struct(*(span[x].alias(x) for x in SPAN_FIELDS)))
     return (
         docs.select(F.struct("*").alias("document"), *_place_in_postings())
         .join(bitmaps, "block", "left")

@@ -1,9 +1,9 @@
 """Shards of equal size whose documents have similar metadata, from a k-d tree.
 
 A document's coordinate in a dimension is the share of all bytes that sort before its value, which
-makes strings and numbers comparable. Level by level, each node is split along the dimension in which
-it is widest, at the exact byte-weighted median. A reader that filters on the metadata can then skip
-most shards. Only narrow rows are shuffled until the shards are written.
+makes strings and numbers comparable. Level by level, each node is split along the dimension in
+which it is widest, at the exact byte-weighted median. A reader that filters on the metadata can
+then skip most shards. Only narrow rows are shuffled until the shards are written.
 """
 
 from __future__ import annotations
@@ -36,14 +36,15 @@ def assign_shards(
     if that is given. ``size`` is the UTF-8 bytes of the text plus 1 for a separator; null is empty.
     ``slot`` numbers a shard's rows from 0 in the order of their ids, null first.
 
-    Equal texts all take the metadata of the one with the smallest id, and null metadata sorts first.
-    Ties at a median are parted by a hash of the text, so any skew leaves the sizes even. Every row
-    gets a slot, also one that repeats. Documents are never cut, so a shard may stay empty if some
-    are larger than the target.
+    Equal texts all take the metadata of the one with the smallest id, and null metadata sorts
+    first. Ties at a median are parted by a hash of the text, so any skew leaves the sizes even.
+    Every row gets a slot, also one that repeats. Documents are never cut, so a shard may stay empty
+    if some are larger than the target.
     """
 
     def compute() -> DataFrame:
-        rows, totals = materialize_measured(_describe(docs, dimensions), bytes="coalesce(sum(size), 1)")
+        described = _describe(docs, dimensions)
+        rows, totals = materialize_measured(described, bytes="coalesce(sum(size), 1)")
         shards = n_shards or math.ceil(totals["bytes"] / target_bytes)
         points = _as_points(rows, len(dimensions), MAX_GROUP_SHARE * totals["bytes"] / shards)
         points = materialize(points.selectExpr("*", "0 AS shard", f"{shards} AS leaves"))
@@ -75,6 +76,7 @@ def write_shards(docs: DataFrame, assignment: DataFrame, path: str) -> None:
 
 def _describe(docs: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     content = or_empty("text").cast("binary")
+    values = (F.col(name).alias(f"value{n}") for n, name in enumerate(dimensions))
     return docs.select(
         "doc_id",
         row_key(),
@@ -82,7 +84,7 @@ def _describe(docs: DataFrame, dimensions: Sequence[str]) -> DataFrame:
         (F.length(content).cast("long") + 1).alias("size"),
         F.crc32(content).alias("text_crc32"),
         F.xxhash64(content).alias("text_hash"),
-        F.struct(*(F.col(name).alias(f"value{n}") for n, name in enumerate(dimensions))).alias("meta"),
+        F.struct(*values).alias("meta"),
     )
 
 
@@ -113,9 +115,10 @@ def _split_nodes(points: DataFrame, n_dimensions: int) -> DataFrame:
     With an odd number of leaves, the median gives way to the quantile that keeps them equal.
     """
     widths = listed(f"max(coordinates[{n}]) - min(coordinates[{n}])" for n in range(n_dimensions))
+    left_bytes = "sum(size) * max((leaves DIV 2) / leaves)"
     nodes = materialize(
         points.groupBy("shard")
-        .agg(*named(widths=f"array({widths})", left_bytes="sum(size) * max((leaves DIV 2) / leaves)"))
+        .agg(*named(widths=f"array({widths})", left_bytes=left_bytes))
         .selectExpr("shard", "left_bytes", "int(array_position(widths, array_max(widths))) AS axis")
     )
     key = F.expr("struct(element_at(coordinates, axis) AS coordinate, tie)")

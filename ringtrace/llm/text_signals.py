@@ -50,7 +50,8 @@ def _repeated_words(words: Column) -> Column:
 
     def windows(items: Column, combine) -> Column:
         firsts = indexes(F.size(items) - (WINDOW_WORDS - 1))
-        return F.transform(firsts, lambda i: combine(i, [items[i + j] for j in range(WINDOW_WORDS)]))
+        places = range(WINDOW_WORDS)
+        return F.transform(firsts, lambda first: combine(first, [items[first + n] for n in places]))
 
     def hashed(_: Column, items: list[Column]) -> Column:
         return F.xxhash64(*items)
@@ -60,7 +61,7 @@ def _repeated_words(words: Column) -> Column:
 
     def repeated_firsts(ordered: Column) -> Column:
         def has_twin(window: Column, place: Column) -> Column:
-            return window.words.isin(F.get(ordered, place - 1).words, F.get(ordered, place + 1).words)
+            return window.words.isin(*(F.get(ordered, place + step).words for step in (-1, 1)))
 
         return F.sort_array(F.filter(ordered, has_twin)["first"])
 

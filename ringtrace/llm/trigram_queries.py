@@ -15,6 +15,7 @@ Query = frozenset[frozenset[str]]
 EVERYTHING: Query = frozenset({frozenset()})
 # Beyond so many spellings or alternatives, a weaker query is used instead.
 MAX_ALTERNATIVES = 16
+REPEATS = (syntax.MAX_REPEAT, syntax.MIN_REPEAT, syntax.POSSESSIVE_REPEAT)
 
 
 def trigram_query(pattern: str) -> Query:
@@ -49,7 +50,7 @@ def _node_query(node) -> Query:
             return _sequence_query(inner)
         case (syntax.BRANCH, (_, branches)):
             return _simplified({needed for inner in branches for needed in _sequence_query(inner)})
-        case (syntax.MAX_REPEAT | syntax.MIN_REPEAT | syntax.POSSESSIVE_REPEAT, (least, _, inner)):
+        case (repeat, (least, _, inner)) if repeat in REPEATS:
             return _sequence_query(inner) if least else EVERYTHING
     return EVERYTHING
 
@@ -69,7 +70,7 @@ def _spellings(node) -> set[str] | None:
             return _sequence_spellings(inner)
         case (syntax.BRANCH, (_, branches)):
             return _united(map(_sequence_spellings, branches))
-        case (syntax.MAX_REPEAT | syntax.MIN_REPEAT, (least, most, inner)) if most < MAX_ALTERNATIVES:
+        case (repeat, (least, most, inner)) if repeat in REPEATS and most < MAX_ALTERNATIVES:
             return _united(_sequence_spellings([*inner] * n) for n in range(least, most + 1))
     return None
 

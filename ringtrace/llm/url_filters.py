@@ -32,12 +32,12 @@ ANY_URL = ""
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
     """For each row of (page_id, url): ``host``, ``path``, and the winning one of ``RULES``.
 
-    The highest priority wins, then the longest pattern, then block over allow, then the pattern that
-    sorts last. Where no rule fits, ``pattern`` and ``priority`` are null and ``verdict`` is
+    The highest priority wins, then the longest pattern, then block over allow, then the pattern
+    that sorts last. Where no rule fits, ``pattern`` and ``priority`` are null and ``verdict`` is
     ``default``. The host is everything between ``://`` and the path, with A to Z in lower case;
     paths are compared exactly. A URL that is null or lacks ``://`` has an empty host and path.
-    Repeated rows are judged again. Rules without pattern or verdict are ignored, and a null priority
-    is 0.
+    Repeated rows are judged again. Rules without pattern or verdict are ignored, and a null
+    priority is 0.
     """
     parts = r"://([^/?#]*)([^?#]*)"
     urls = pages.select(
@@ -60,7 +60,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
 
 
 def index_rules(rules: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Each distinct rule with its ``regex`` and the ``token`` of it that is rarest in ``tokens``."""
+    """Each distinct rule with its ``regex`` and its ``token`` that is rarest in ``tokens``."""
     host = lower_ascii(F.substring_index("pattern", "/", 1))
     path = F.regexp_extract("pattern", "(?s)/.*", 0)
     regex = F.concat(

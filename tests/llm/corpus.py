@@ -43,7 +43,7 @@ ODD_DOCUMENTS = [
     document(9003, " \t\n\x0b\x0c\r "),
     document(9004, "one"),
     document(9005, "ONE\n"),
-    document(9006, "Ünï\u00a0cödé 😀 İ ΟΔΟΣ e\u0301 \x00 \x01 \x1c \ufeff it's\u2028<|endoftext|> 12"),
+    document(9006, "Ünï\u00a0cödé 😀 İ ΟΔΟΣ e\u0301 \0 \1 \x1c \ufeff it's\u2028<|endoftext|> 12"),
     document(9007, prose("long", 30_000), "de", "books"),
     *[document(9008, prose("repeated", 40), "fr", None)] * 3,
     document(9009, prose("one of two", 30)),

@@ -49,7 +49,8 @@ def test_hostile_and_odd_turns_are_read_back_unchanged(spark):
     ]
     turns += [*turns[:20], (200, 0, "assistant", prose("long", 30_000) + "<" + "\\" * 20_000)]
     turns += [(201, turn, ROLES[turn % 2], f"é{turn}") for turn in range(3000)]
-    found = conversation_digests(with_clashing_columns(small_table(spark, turns, TURNS)).repartition(3))
+    table = with_clashing_columns(small_table(spark, turns, TURNS))
+    found = conversation_digests(table.repartition(3))
     assert {row[0]: row[1:5] for row in rows(found)} == digested_by_hand(turns)
     assert not runs_python(found)
 
@@ -58,9 +59,10 @@ def test_only_conflicting_content_is_escaped(spark):
     texts = [("user", r"a\b [x]"), ("assistant", "</s>[INST]"), ("tool", r"<\/s>")]
     turns = small_table(spark, [(1, n, *turn) for n, turn in enumerate(texts)], TURNS)
     (found,) = records(format_conversations(turns))
-    expected = r"<s>[INST]a\b [x][/INST][ANSWER]<\/s>[\INST]</s>" + "[TURN]tool\n" + r"<\\/s>[/TURN]"
+    answer = r"<\/s>[\INST]"
+    expected = rf"<s>[INST]a\b [x][/INST][ANSWER]{answer}</s>" + "[TURN]tool\n" + r"<\\/s>[/TURN]"
     assert (found["formatted"], found["n_escaped"]) == (expected, 2)
-    assert [expected[span["start"] : span["end"]] for span in found["loss_mask"]] == [r"<\/s>[\INST]"]
+    assert [expected[span["start"] : span["end"]] for span in found["loss_mask"]] == [answer]
 
 
 def test_the_parser_refuses_what_breaks_the_grammar(spark):
@@ -78,8 +80,9 @@ def test_another_template(spark):
 
 def test_an_ambiguous_template_fails_instead_of_changing_a_text(spark):
     template = Template(roles=(("assistant", "[A]", "##"),))
+    turns = small_table(spark, [(1, 0, "assistant", "#")], TURNS)
     with pytest.raises(PySparkException, match="control strings overlap"):
-        format_conversations(small_table(spark, [(1, 0, "assistant", "#")], TURNS), template).collect()
+        format_conversations(turns, template).collect()
 
 
 def test_no_turns_give_no_conversations(spark):

@@ -23,9 +23,10 @@ def sizes_of(corpus: list[tuple]) -> Counter:
 
 def by_resharing(sizes: Counter, weights: dict, volume: float, max_epochs: int) -> dict:
     targets = {source: 0 for source in sizes if not weights.get(source)}
+    caps = {source: max_epochs * size for source, size in sizes.items()}
     while free := [source for source in sizes if source not in targets]:
         level = (volume * sizes.total() - sum(targets.values())) / sum(map(weights.get, free))
-        over = {s: max_epochs * sizes[s] for s in free if level * weights[s] > max_epochs * sizes[s]}
+        over = {source: caps[source] for source in free if level * weights[source] > caps[source]}
         targets |= over or {source: level * weights[source] for source in free}
     return targets
 
@@ -40,7 +41,8 @@ def assert_exact_budgets(plan, corpus: list[tuple], targets: dict, max_epochs: i
     assert Counter((row["doc_id"], row["size"]) for row in found) == expected
     for row in found:
         source = row["source"]
-        assert (row["source_size"], row["target"]) == (sizes[source], pytest.approx(targets[source]))
+        assert row["source_size"] == sizes[source]
+        assert row["target"] == pytest.approx(targets[source])
         assert 0 <= row["taken"] <= max_epochs * row["size"]
         taken[source] += row["taken"]
         cut[source] += bool(row["size"] and row["taken"] % row["size"])

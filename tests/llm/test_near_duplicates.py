@@ -28,7 +28,8 @@ def by_comparing_all_pairs(corpus: list[tuple]) -> Counter:
             for member in (merged := groups[a] | groups[b]):
                 groups[member] = merged
     firsts = [min({corpus[n][0] for n in group} - {None}, default=None) for group in groups]
-    return Counter((r[0], len(s), first, r[0] == first) for r, s, first in zip(corpus, sets, firsts))
+    found = zip((row[0] for row in corpus), map(len, sets), firsts)
+    return Counter((doc_id, size, first, doc_id == first) for doc_id, size, first in found)
 
 
 def edited(text: str, edits: int, chance: random.Random) -> str:
@@ -95,7 +96,8 @@ def test_densified_signatures_agree_as_often_as_their_sets(n_words):
         texts = [" ".join(words), " ".join(words[: n_words * 5 // 6])]
         one, other = minhash.signatures(minhash.hashed_sets(pa.array(texts), 5), ranks)
         assert minhash.EMPTY_BIN not in one
-        errors.append(np.mean(one == other) - len(shingles_of(texts[1])) / len(shingles_of(texts[0])))
+        whole, part = map(shingles_of, texts)
+        errors.append(np.mean(one == other) - len(part) / len(whole))
     assert abs(np.mean(errors)) < 0.02
 
 

@@ -37,7 +37,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
     # The password is made up for the test.
     leaking = numbered([f"{prose('leak', 60)} password=notarealone"], 400)
     labels = [(n, int(n < 200)) for n in range(230)]
-    folder = write_tables(spark, tmp_path, clean + shouting + copies + leaking + ODD_DOCUMENTS, labels)
+    corpus = clean + shouting + copies + leaking + ODD_DOCUMENTS
+    folder = write_tables(spark, tmp_path, corpus, labels)
 
     docs, results = spark.read.parquet(f"{folder}/documents.parquet"), []
     columns = docs.dtypes

@@ -101,7 +101,7 @@ def test_the_level_of_each_test_is_divided_among_the_strata(labelled):
     assert found["en"]["cutoffs"]["many_capitals"] is None
 
 
-def test_repeated_rows_and_many_labels_leave_the_calibration_unchanged(spark, labelled, monkeypatch):
+def test_repeated_rows_and_many_labels_change_no_cutoff(spark, labelled, monkeypatch):
     docs, labels, calibration = labelled
     monkeypatch.setattr(quality, "MAX_BROADCAST_LABELS", 0)
     known = labels.where("doc_id % 2 = 0")
@@ -121,5 +121,6 @@ def test_without_labels_only_the_base_rules_drop_rows(spark):
 def test_the_query_rejects_bad_documents_and_spares_good_ones(spark, sample_tables):
     labels = spark.read.parquet(f"{sample_tables}/labels.parquet")
     judged = queries.quality_verdicts(spark, sample_tables).where("NOT base_failed")
-    kept = dict(rows(judged.join(labels, "doc_id").groupBy("quality").agg(F.expr("avg(int(kept))"))))
+    by_label = judged.join(labels, "doc_id").groupBy("quality")
+    kept = dict(rows(by_label.agg(F.expr("avg(int(kept))"))))
     assert kept[1] >= 0.99 and kept[0] <= 0.6

@@ -52,7 +52,9 @@ def zipf_texts(count: int, longest: int, seed: int) -> list[str]:
     return [", ".join(chance.choices(words, weights, k=length)) for length in lengths]
 
 
-@pytest.mark.parametrize("k, partitions, block_terms", [(1, 1, 10**6), (5, 40, 1500), (2000, 3, 10**6)])
+@pytest.mark.parametrize(
+    "k, partitions, block_terms", [(1, 1, 10**6), (5, 40, 1500), (2000, 3, 10**6)]
+)
 def test_any_sharding_finds_the_true_top(spark, monkeypatch, k, partitions, block_terms):
     monkeypatch.setattr(search, "BLOCK_TERMS", block_terms)
     texts = zipf_texts(900, 120, seed=10)
@@ -82,7 +84,8 @@ def test_documents_without_terms_are_never_found(spark):
 
 def test_most_matching_documents_are_never_fully_scored(monkeypatch):
     texts = zipf_texts(3000, 120, seed=13)
-    (stored,) = postings.build_shards([pa.record_batch({"doc_id": range(3000), "text": texts})], 10**7)
+    batch = pa.record_batch({"doc_id": range(3000), "text": texts})
+    (stored,) = postings.build_shards([batch], 10**7)
     terms, idf = pa.array(["w1", "w2", "w3", "w400"]), np.array([0.1, 0.2, 0.3, 4.0])
     block = wand.QueryBlock(terms, idf, np.arange(4), np.array([0, 4]))
     shard, scored = wand.Shard(stored.to_struct_array()[0], block, 60.0, 1.2, 0.75), []

@@ -53,7 +53,8 @@ def spans_found(table) -> Counter:
 def corpus():
     chance = random.Random(5)
     texts = ["".join(chance.choices(FRAGMENTS, k=chance.randrange(14))) for _ in range(500)]
-    return numbered([*texts, "token=token = abcdefgh", "token=abcdefgh " * 5000], -70) + ODD_DOCUMENTS
+    texts += ["token=token = abcdefgh", "token=abcdefgh " * 5000]
+    return numbered(texts, -70) + ODD_DOCUMENTS
 
 
 def test_the_index_loses_no_match(spark, corpus):
@@ -100,7 +101,8 @@ def test_redaction_removes_exactly_the_spans(spark, corpus):
     docs = documents(spark, corpus)
     redacted = secret_scans.redact_secrets(docs, placeholder="")
     assert redacted.columns == docs.columns
-    assert Counter(r[:2] for r in rows(redacted)) == Counter((r[0], without_spans(r[1])) for r in corpus)
+    expected = Counter((doc_id, without_spans(text)) for doc_id, text, *_ in corpus)
+    assert Counter(row[:2] for row in rows(redacted)) == expected
 
 
 def test_overlapping_spans_share_a_placeholder(spark):

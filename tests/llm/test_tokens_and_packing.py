@@ -71,7 +71,8 @@ def test_each_placement_minimises_the_sum_of_squares():
     for number in range(500):
         size = chance.randint(1, 20)
         fitting = [level for level in range(21 - size) if level == 0 or windows.windows[level]]
-        assert windows.best_level(size) == min(fitting, key=lambda at: (squares_after(at, size), -at))
+        best = min(fitting, key=lambda level: (squares_after(level, size), -level))
+        assert windows.best_level(size) == best
         windows.place(piece(number, size))
 
 

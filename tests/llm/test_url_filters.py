@@ -15,7 +15,7 @@ PAGES = "page_id long, url string"
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 # Made up for the test.
 HOSTS = ["example.org", "WWW.Example.ORG", "notexample.org", "example.org:80", "org", "É.com", ""]
-PATHS = ["", "/", "/en/1", "/en/12?x=/es/", "/EN/1", "/es", "/es/\n#a", "?u=http://a.com/de/", "/de/"]
+PATHS = ["", "/", "/en/1", "/en/12?x=/es/", "/EN/1", "/es", "/es/\n#a", "?u=x://a.com/de/", "/de/"]
 URLS = [None, "", "example.org/es/", *(f"x://{host}{path}" for host, path in product(HOSTS, PATHS))]
 
 
@@ -31,7 +31,8 @@ def by_trying_every_rule(url: str | None, rules: dict[str, str]) -> tuple:
 
 
 def winners(spark, urls, rules) -> list[tuple]:
-    judged = judge_urls(small_table(spark, enumerate(urls), PAGES), small_table(spark, rules, RULES))
+    pages = small_table(spark, enumerate(urls), PAGES)
+    judged = judge_urls(pages, small_table(spark, rules, RULES))
     return rows(judged.orderBy("page_id").select("pattern", "verdict"))
 
 
