@@ -54,12 +54,13 @@ def most_similar(neighborhoods: Neighborhoods, network: Network, count: int = 5)
         found = materialize_scoped(points.sparkSession, partial(one_pass, seed))
         best, tally = _merge(best, found, count)
         if tally["known"] >= TARGET_RECALL * tally["found"]:
-            ranked = top_per_group(best, ["acc_num"], "distance, other_acc_num", count, "match_rank")
-            return ranked.select("acc_num", "match_rank", "other_acc_num", "distance")
+            break
+    ranked = top_per_group(best, ["acc_num"], "distance, other_acc_num", count, "match_rank")
+    return ranked.select("acc_num", "match_rank", "other_acc_num", "distance")
 
 
 def _merge(best: DataFrame | None, found: DataFrame, count: int) -> tuple[DataFrame, dict]:
-    """The best matches of both, how many of them were ``found`` now, and how many of those known."""
+    """The best matches of both, how many were ``found`` now, and how many of those ``known``."""
     matches = found.selectExpr("*", "true AS found", "false AS known")
     if best is not None:
         matches = matches.union(best.selectExpr(*found.columns, "false", "true"))
@@ -67,7 +68,8 @@ def _merge(best: DataFrame | None, found: DataFrame, count: int) -> tuple[DataFr
         *named(distance="min(distance)", found="any(found)", known="any(known)")
     )
     # A match that is merely as near as a known one is no discovery.
-    kept = top_per_group(merged, ["acc_num"], "round(distance, 9), known DESC, other_acc_num", count)
+    order = "round(distance, 9), known DESC, other_acc_num"
+    kept = top_per_group(merged, ["acc_num"], order, count)
     return materialize_measured(kept, found="count_if(found)", known="count_if(found AND known)")
 
 
@@ -79,7 +81,8 @@ def _small_cells(points: DataFrame, network: Network, seed: int) -> DataFrame:
         if not remaining:
             return reduce(DataFrame.unionByName, finished, members)
         finished.append(members.join(large, "cell", "left_anti"))
-        drawn = members.join(large, "cell").selectExpr("*", f"xxhash64({seed}, {level}, acc_num) AS lot")
+        lot = f"xxhash64({seed}, {level}, acc_num) AS lot"
+        drawn = members.join(large, "cell").selectExpr("*", lot)
         members = materialize(_divide(drawn, network, copies))
 
 

@@ -48,7 +48,9 @@ def find_communities(accounts: DataFrame, links: Links, graph: AccountGraph) ->
     return with_component(state.drop("label"), inner_edges, "community")
 
 
-def _by_largest_key(accounts: DataFrame, links: Links, graph: AccountGraph) -> tuple[DataFrame, int]:
+def _by_largest_key(
+    accounts: DataFrame, links: Links, graph: AccountGraph
+) -> tuple[DataFrame, int]:
     """The first (acc_num, neighbors, label) of each account, and the sum of ``neighbors``."""
     largest_key = (
         links.members.join(materialize(links.key_sizes()), links.key)

@@ -21,7 +21,7 @@ EDGES_PER_TASK = 2_000_000
 
 
 def with_root(nodes: DataFrame, edges: DataFrame, key: str = "acc_num") -> DataFrame:
-    """Add ``root``, which two nodes share exactly if a path of edges (src, dst) joins their keys."""
+    """Add ``root``, which two nodes share exactly if a path of edges (src, dst) joins them."""
     edges, size = materialize_counted(edges.select("src", "dst").where("src != dst"))
     tasks = max(math.ceil(size / EDGES_PER_TASK), parallelism(edges.sparkSession))
     passes: list[DataFrame] = []

@@ -1,8 +1,8 @@
 """JSON ring reports, written in parallel and replaced atomically.
 
-A report is one JSON array, indented by 2, with a record ``{"fraud_ring_id": ..., "accounts": [...]}``
-per ring in ascending order. Every member renders its own lines, so no ring is ever gathered in one
-place. The text files, joined in the order of their names, are the document.
+A report is one JSON array, indented by 2, with a record of ``fraud_ring_id`` and sorted
+``accounts`` per ring in ascending order. Every member renders its own lines, so no ring is ever
+gathered in one place. The text files, joined in the order of their names, are the document.
 """
 
 from __future__ import annotations
@@ -28,12 +28,13 @@ def ring_report(
 ) -> Replace:
     """The report on rows of (fraud_ring_id, acc_num), to be committed to a store.
 
-    The integer columns ``by`` become leading fields of each record. ``nested`` wraps each account in
-    a record with the field ``acc_num``. A small report has one file; ``single_file`` has one task
-    write it at any size.
+    The integer columns ``by`` become leading fields of each record. ``nested`` wraps each account
+    in a record with the field ``acc_num``. A small report has one file; ``single_file`` has one
+    task write it at any size.
     """
     ring = f"array({listed([*by, 'fraud_ring_id'])})"
-    rings, ends = materialize_measured(_ends(members, by), first=f"min({ring})", last=f"max({ring})")
+    bounds = {"first": f"min({ring})", "last": f"max({ring})"}
+    rings, ends = materialize_measured(_ends(members, by), **bounds)
     if ends["first"] is None:
         text = small_table(members.sparkSession, [(_NO_RINGS,)], "value string").coalesce(1)
         return Replace(text, file_format="text")
@@ -59,12 +60,12 @@ def write_daily_reports(store: Store, members: DataFrame, days: Sequence[date])
 def read_report(store: Store, name: str, by: Sequence[str] = (), nested: bool = False) -> DataFrame:
     """A written report with a row per ring, for callers whose rings fit in a row."""
     ring = [*by, "fraud_ring_id"]
-    numbers = listed(rf"""try_cast(regexp_extract(value, r'"{n}": (-?\d+),\n') AS long)""" for n in ring)
+    number = r"""try_cast(regexp_extract(value, r'"{}": (-?\d+),\n') AS long)"""
     names = r"""regexp_extract_all(value, r'(?dm)^ {6}(?:  "acc_num": )?(".*"),?$')"""
     parts = store.spark.read.text(store.paths(name), lineSep=_RECORD_END).select(
         *named(
             file="_metadata.file_name",
-            ring=f"array({numbers})",
+            ring=f"array({listed(map(number.format, ring))})",
             accounts=f"from_json(concat('[', array_join({names}, ','), ']'), 'array<string>')",
         )
     )

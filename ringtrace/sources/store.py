@@ -33,8 +33,8 @@ FOLDED_PARTS = 8
 class Change:
     """Rows to write to one table, and how to lay them out.
 
-    Files are partitioned by the columns ``partition_by``, or by a hash bucket of ``lookup_by``. There
-    are as many buckets as shuffle partitions when the table is first written.
+    Files are partitioned by the columns ``partition_by``, or by a hash bucket of ``lookup_by``.
+    There are as many buckets as shuffle partitions when the table is first written.
     """
 
     rows: DataFrame
@@ -193,8 +193,9 @@ class Store:
         if folders:
             rows = rows.hint("rebalance", *folders)
         part = self._new_part(name)
-        rows.write.save(f"{self.folder}/{part}", change.file_format, None, folders, **change.options)
-        return {**_describe(change, rows.schema, [*parts, part]), "bucket": bucket, "writes": writes}
+        writer = rows.write.partitionBy(*folders).options(**change.options)
+        writer.save(f"{self.folder}/{part}", change.file_format)
+        return _describe(change, rows.schema, [*parts, part]) | {"bucket": bucket, "writes": writes}
 
     def _bucket(self, columns: Sequence[str]) -> str | None:
         buckets = self.spark.conf.get("spark.sql.shuffle.partitions")

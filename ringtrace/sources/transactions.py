@@ -46,8 +46,9 @@ def conform(
     """Cast the transaction fields to their types; NaN and infinite numbers become null.
 
     ``columns`` maps fields to the names that they have in ``table``. ``row_seq`` gives the input
-    order, as a number, as text or as a struct of those; Parquet files without it are ordered by path
-    and position. It, a ``fraud_ring_id`` and the columns in ``keep`` stay; all others are dropped.
+    order, as a number, as text or as a struct of those; Parquet files without it are ordered by
+    path and position. It, a ``fraud_ring_id`` and the columns in ``keep`` stay; all others are
+    dropped.
     """
     if columns:
         require_columns(table, columns.values())

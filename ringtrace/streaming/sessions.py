@@ -85,7 +85,8 @@ def session_changes(store: Store, rows: DataFrame, max_gap_s: int) -> Changes:
 
 def _sessions_near(store: Store, visits: DataFrame, max_gap_s: int) -> DataFrame:
     """The stored sessions that reach into the period of their IP's new visits, or next to it."""
-    periods = visits.groupBy("ip_address").agg(*named(first_slot="min(slot)", last_slot="max(slot)"))
+    period = named(first_slot="min(slot)", last_slot="max(slot)")
+    periods = visits.groupBy("ip_address").agg(*period)
     return (
         store.read("sessions", periods.select("ip_address"))
         .join(periods, "ip_address")

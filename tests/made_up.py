@@ -155,7 +155,7 @@ def requests() -> list[dict]:
         None,
     ]
     sent = [(number, datetime(2024, 7, 1), text) for number, text in enumerate(payloads)]
-    return _named("score_requests", [*sent, sent[1], sent[3], sent[1]])
+    return named_rows("score_requests", [*sent, sent[1], sent[3], sent[1]])
 
 
 def model_weights() -> list[dict]:
@@ -170,7 +170,7 @@ def model_weights() -> list[dict]:
         ("broken", "layer1_bias", -1, [1.0]),
         ("broken", "layer3", 0, []),
     ]
-    return _named("model_weights", found)
+    return named_rows("model_weights", found)
 
 
 def write_table(path: Path, name: str, content: list[dict]) -> None:
@@ -180,12 +180,13 @@ def write_table(path: Path, name: str, content: list[dict]) -> None:
 def write_tables(folder: Path, empty: bool = False) -> str:
     """Write all standard tables. With ``empty``, only the models have rows."""
     lines = [(f, n, text) for f, texts in csv_files().items() for n, text in enumerate(texts, 1)]
+    decisions = [(number, *row) for number, row in enumerate(DECISIONS)]
     tables = {
         "txn_history": history(),
         "txn_incoming": incoming(),
-        "csv_lines": _named("csv_lines", [*lines, ("headless.csv", 2, "1,t,1,AA,1,1,1,ip,1")]),
+        "csv_lines": named_rows("csv_lines", [*lines, ("headless.csv", 2, "1,t,1,AA,1,1,1,ip,1")]),
         "score_requests": requests(),
-        "ring_overrides": _named("ring_overrides", [(n, *row) for n, row in enumerate(DECISIONS)]),
+        "ring_overrides": named_rows("ring_overrides", decisions),
         "model_weights": model_weights(),
     }
     for name, content in tables.items():
@@ -194,5 +195,5 @@ def write_tables(folder: Path, empty: bool = False) -> str:
     return str(folder)
 
 
-def _named(table: str, values: list[tuple]) -> list[dict]:
+def named_rows(table: str, values: list[tuple]) -> list[dict]:
     return [dict(zip(dict(SCHEMAS[table]), row)) for row in values]

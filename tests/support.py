@@ -23,25 +23,25 @@ TINY_LIMITS = {
     "operators.joins.MATCHES_PER_TASK": 2000,
     "operators.graph.MAX_LISTED_KEY_ACCOUNTS": 5,
     "operators.graph.MAX_POOLED_KEYS_PER_ACCOUNT": 3,
+    "operators.graph.POOL_ROW_COST": 1,
     "operators.components.EDGES_PER_TASK": 40,
     "operators.traversal.SEATS_PER_TASK": 30,
     "operators.traversal.FIRST_LEVELS": 1,
     "operators.traversal.LIST_LENGTH": 4,
-    "operators.rings.PAGE_ACCOUNTS": 3,
     "learning.neighborhoods.HUB_DEGREE": 6,
     "learning.objective.MAX_BLOCK_LOAD": 40,
     "learning.objective.BLOCKS_PER_TASK": 3,
     "learning.objective.REDUCE_FAN_IN": 2,
     "learning.similarity.MAX_CELL_ACCOUNTS": 32,
     "learning.similarity.MEMBERS_PER_TASK": 25,
-    "sources.store.MAX_UPSERT_LAYERS": 2,
+    "sources.store.FOLDED_PARTS": 2,
 }
 ARROW_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 @contextmanager
 def tiny_limits(spark: SparkSession) -> Iterator[None]:
-    """Shrink the sizes at which work is split, pooled or paged. No result may depend on them."""
+    """Shrink the sizes at which work is split or pooled. No result may depend on them."""
     with pytest.MonkeyPatch.context() as patch:
         for name, value in TINY_LIMITS.items():
             patch.setattr(f"ringtrace.{name}", value)

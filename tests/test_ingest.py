@@ -123,3 +123,15 @@ def test_each_field_takes_only_its_own_kind_of_value(spark, tmp_path):
     )
     reasons = [*["not_an_object"] * 3, "no_account"]
     assert_same_rows(rejected.drop("request_id"), enumerate(reasons, 4))
+
+
+def test_files_of_the_same_name_keep_their_own_headers(spark, tmp_path):
+    folder, fields = tmp_path / "in é+%", made_up.HEADER.split(",")
+    values = ["A", "t1", "1", "AA", "2", "3", "4", "ip", "5"]
+    for day, step in (("day=1", 1), ("day=2", -1)):
+        (folder / day).mkdir(parents=True)
+        lines = ",".join(fields[::step]), ",".join(values[::step])
+        (folder / day / "extract.csv").write_text("\n".join(lines))
+    found = ingest_extracts(spark, str(folder), str(tmp_path / "out")).read("transactions")
+    typed = "A", "t1", 1.0, "AA", "2", 3.0, 4, "ip", 5
+    assert_same_rows(found, [(f"day={day}/extract.csv", 2, *typed) for day in (1, 2)])

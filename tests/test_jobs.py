@@ -6,24 +6,26 @@ import json
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from ringtrace.cli import main
 from ringtrace.learning.objective import Objective
 from ringtrace.learning.training import flatten, unflatten
 from ringtrace.operators.labels import label_accounts
-from ringtrace.operators.rings import join_pages
-from ringtrace.plans import daily, incremental
+from ringtrace.plans import daily, experiments, incremental
 from ringtrace.plans.discovery import discover_rings
-from ringtrace.plans.scoring import run_scoring, score_batch, score_days
+from ringtrace.plans.scoring import run_scoring, score_days
 from ringtrace.plans.training import fit, prepare_training
 from ringtrace.queries import stores_sql
 from ringtrace.queries.scores_sql import SCORE_EACH_REQUEST_SQL, SCORE_RINGS_SQL
 from ringtrace.queries.tables import Tables
-from ringtrace.settings import SCORER_SHAPE, TrainingSettings
-from ringtrace.sources.models import Model, ModelError, load_model
+from ringtrace.settings import SCORER_SHAPE, SCORING_FEATURES, TRAINING_FEATURES, TrainingSettings
+from ringtrace.sources.models import Model, ModelError, load_model, save_model
 from ringtrace.sources.property_graph import run_sizes
 from ringtrace.sources.store import Append, Store
+from ringtrace.sources.transactions import TRANSACTION_FIELDS
 from tests import made_up
 from tests.support import Stop, assert_same_rows, by_account, rows, run_sql, stop_at_commit, text_of
 
@@ -40,16 +42,33 @@ def score(spark, tables, tmp_path):
 
 
 def reported(store: Store, name: str = "rings") -> list[tuple]:
-    return [tuple(json.loads(line).values()) for line in text_of(store, name).splitlines()]
-
-
-def test_overrides_alone_make_rings_under_a_model_that_flags_nobody(spark):
-    payments = made_up.transactions(spark, *[{"acc_num": name} for name in "fedcba"])
-    decided = [(seq, name, 1 + seq // 3) for seq, name in enumerate("eacfbz")]
-    overrides = spark.createDataFrame(decided, ["override_seq", "acc_num", "fraud_ring_id"])
-    model = Model(unflatten(np.zeros(SCORER_SHAPE.parameters), SCORER_SHAPE))
-    rings = join_pages(score_batch(payments, model, overrides).pages())
-    assert_same_rows(rings, [(1, ["a", "c", "e"]), (2, ["b", "f"])])
+    return [tuple(ring.values()) for ring in json.loads(text_of(store, name))]
+
+
+def test_plain_transactions_and_overrides_give_the_exact_report(spark, tmp_path):
+    # Made-up payments without an input order, and with another name for the account.
+    visits = [("acc123", "1"), ("acc456", "1"), ("acc999", "1"), ("acc789", "2"), ("acc102", "3")]
+    payments = [
+        dict(zip(["payer", *list(TRANSACTION_FIELDS)[1:]], (name, "t", 9, "NY", key, 5, time, key)))
+        for time, (name, key) in enumerate([*visits, *visits, ("acc101", "2"), ("acc101", "0")])
+    ]
+    inbox, model, overrides = tmp_path / "in", tmp_path / "model", tmp_path / "overrides.parquet"
+    inbox.mkdir()
+    pq.write_table(pa.Table.from_pylist(payments[-1:]), inbox / "b.parquet")
+    pq.write_table(pa.Table.from_pylist(payments[:-1]), inbox / "a.parquet")
+    rings = {1: ["acc123", "acc456", "acc999"], 2: ["acc101", "acc789"]}
+    decided = [(int(name[3:]), name, ring) for ring, names in rings.items() for name in names]
+    made_up.write_table(overrides, "ring_overrides", made_up.named_rows("ring_overrides", decided))
+    save_model(spark, model, Model(unflatten(np.zeros(SCORER_SHAPE.parameters), SCORER_SHAPE)))
+
+    paths = f"--input {inbox} --model {model} --overrides {overrides} --output {tmp_path}"
+    assert main(f"score {paths} --column acc_num payer".split()) == 0
+    report = [{"fraud_ring_id": ring, "accounts": names} for ring, names in rings.items()]
+    written = text_of(Store(spark, tmp_path / "reports"), "rings")
+    assert written == json.dumps(report, indent=2) + "\n"
+    graph = Store(spark, tmp_path / "graph")
+    first_zips = by_account(graph.read("accounts"), "zip")
+    assert graph.read("related").count() == 13 and first_zips["acc101"] == first_zips["acc789"]
 
 
 def test_scoring_appends_each_run_once_and_replaces_the_report(spark, score, odd_tables, tmp_path):
@@ -124,6 +143,37 @@ def test_training_resumes_from_the_last_complete_checkpoint(spark, tables, tmp_p
     assert len(passes) == 4 + 7
 
 
+@pytest.mark.parametrize("recipe", [TRAINING_FEATURES, SCORING_FEATURES])
+def test_only_the_same_rows_resume_from_a_checkpoint(tables, tmp_path, monkeypatch, recipe):
+    evaluate, passes, history = Objective.__call__, [], tables.history()
+    monkeypatch.setattr(Objective, "__call__", lambda *given: passes.append(1) or evaluate(*given))
+
+    def trains(transactions) -> bool:
+        passes.clear()
+        fit(prepare_training(transactions, recipe), model_folder=str(tmp_path), stop_after=1)
+        return bool(passes)
+
+    assert trains(history) and not trains(history.repartition(5))
+    for column in ("state", "amt", "city_pop"):
+        changed = f"IF(acc_num = '3', NULL, {column}) AS {column}"
+        assert trains(history.selectExpr(*(changed if c == column else c for c in history.columns)))
+
+
+def test_fine_tuning_keeps_the_models_classes_when_a_ring_is_gone(spark, tables, tmp_path):
+    everyone = prepare_training(tables.history())
+    model = everyone.model(fit(everyone, TrainingSettings(hidden_units=8, steps=2)))
+    rest = everyone.targets.where("class_no != 1")
+    renumbered = rest.selectExpr("* EXCEPT (class_no)", "greatest(class_no - 1, 0) AS class_no")
+    curves = [
+        experiments.fine_tune(everyone.batch.neighborhoods, targets, model, str(tmp_path), steps=2)
+        for targets in (rest, renumbered)
+    ]
+    assert_same_rows(*curves)
+    tuned = load_model(spark, str(tmp_path))
+    assert tuned.ring_ids == model.ring_ids
+    assert np.linalg.norm(flatten(tuned.network)) == pytest.approx(rows(curves[1])[-1][2])
+
+
 def test_a_rerun_replaces_only_that_days_report(spark, tables, tmp_path):
     store, deliveries, model = Store(spark, tmp_path), tables.incoming(), tables.model()
     score_days(store, deliveries, model, None)
@@ -146,6 +196,8 @@ def test_daily_runs_are_appended_exactly_once(spark, tables, tmp_path):
     submit("batch_date = '2024-07-02'")
     expected = run_sql(tables.folder, stores_sql.GRAPH_APPEND_RUNS_SQL)
     assert_same_rows(run_sizes(Store(spark, tmp_path), "batch_date"), expected)
+    files = Store(spark, tmp_path).read("related").inputFiles()
+    assert files and all("/batch_date=" in file for file in files)
 
 
 def test_memberships_continue_after_a_stop(spark, tables, tmp_path):

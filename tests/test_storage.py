@@ -10,7 +10,6 @@ import numpy as np
 import pytest
 
 from ringtrace.learning.training import flatten, random_network
-from ringtrace.operators.rings import ring_pages
 from ringtrace.queries.tables import Tables
 from ringtrace.runtime.files import SharedPath
 from ringtrace.runtime.scratch import materialize, scratch_scope, shared_folder
@@ -18,7 +17,7 @@ from ringtrace.runtime.session import in_parallel
 from ringtrace.settings import ModelShape, TrainingSettings
 from ringtrace.sources.models import Model, ModelError, load_model, publish_valid_models, save_model
 from ringtrace.sources.property_graph import ring_tables, without_dangling_edges
-from ringtrace.sources.reports import indented_report, ring_report
+from ringtrace.sources.reports import read_report, ring_report
 from ringtrace.sources.store import Append, Replace, Store, Upsert
 from tests.support import assert_same_rows, rows, text_of
 
@@ -59,7 +58,17 @@ def test_upserts_survive_the_folding_of_layers(spark, tmp_path, as_if_large):
         store.commit({"t": Upsert(changed, ["key"], delete_if="value IS NULL")})
         expected.update(change)
         assert_same_rows(store.read("t"), [item for item in expected.items() if item[1]])
-    assert len(store.paths("t")) == 2
+    assert len(store.paths("t")) == 1
+
+
+def test_appended_parts_are_folded_without_rewriting_the_oldest(spark, tmp_path, as_if_large):
+    store, parts = Store(spark, tmp_path), []
+    for number in range(7):
+        store.commit({"t": Append(spark.range(number, number + 1), lookup_by=["id"])})
+        parts.append(store.paths("t"))
+    assert list(map(len, parts)) == [1, 1, 2, 1, 2, 2, 3] and parts[3][0] == parts[6][0]
+    assert_same_rows(store.read("t"), zip(range(7)))
+    assert rows(store.read("t", spark.range(5, 6))) == [(5,)]
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
@@ -104,19 +113,28 @@ def test_only_valid_models_are_loaded_or_published(spark, odd_tables, tmp_path):
 
 @pytest.mark.parametrize("rings", [RINGS, []])
 def test_reports_are_sorted_json(spark, tmp_path, rings):
-    store, members = Store(spark, tmp_path), members_of(spark, rings)
-    store.commit({"lines": ring_report(ring_pages(members))})
-    store.commit({"array": indented_report(members, single_file=True)})
-    assert list(map(json.loads, text_of(store, "lines").splitlines())) == rings
-    assert text_of(store, "array") == json.dumps(rings, indent=2, ensure_ascii=False) + "\n"
-    assert len(list(Path(store.paths("array")[0]).glob("part-*"))) == 1
-
-
-def test_a_huge_ring_continues_on_further_lines(spark, tmp_path, as_if_large):
     store = Store(spark, tmp_path)
-    store.commit({"lines": ring_report(ring_pages(members_of(spark, RINGS[1:2])))})
-    lines = [json.loads(line)["accounts"] for line in text_of(store, "lines").splitlines()]
-    assert lines == [RINGS[1]["accounts"][:3], RINGS[1]["accounts"][3:]]
+    store.commit({"rings": ring_report(members_of(spark, rings), single_file=True)})
+    assert text_of(store, "rings") == json.dumps(rings, indent=2, ensure_ascii=False) + "\n"
+    assert len(list(Path(store.paths("rings")[0]).glob("part-*"))) == 1
+    assert_same_rows(read_report(store, "rings"), map(dict.values, rings))
+
+
+@pytest.mark.parametrize("nested", [False, True])
+def test_a_ring_that_spans_files_is_still_one_record(spark, tmp_path, nested):
+    names = sorted([*map(str, range(500)), '"fraud_ring_id": 3,\n', "\n  }", "\u2028"])
+    rings = [RINGS[0], {"fraud_ring_id": 5, "accounts": names}, *RINGS[1:]]
+    store, coalescing = Store(spark, tmp_path), "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalescing, False)
+    try:
+        store.commit({"rings": ring_report(members_of(spark, rings), nested=nested)})
+    finally:
+        spark.conf.unset(coalescing)
+    if nested:
+        rings = [{**r, "accounts": [{"acc_num": name} for name in r["accounts"]]} for r in rings]
+    assert len(list(Path(store.paths("rings")[0]).glob("part-*"))) == 4
+    assert text_of(store, "rings") == json.dumps(rings, indent=2, ensure_ascii=False) + "\n"
+    assert_same_rows(read_report(store, "rings", nested=nested), map(dict.values, rings))
 
 
 def test_edges_to_absent_accounts_are_dropped_but_their_ring_stays(spark):

@@ -171,3 +171,22 @@ def test_a_store_whose_checkpoint_was_lost_is_not_continued(rig):
     Path(rig.output, "checkpoint").rename(Path(rig.output, "misplaced"))
     with pytest.raises(StreamingQueryException, match="another checkpoint"):
         rig.run(transactions.maintain_profiles, on_one_ip(b=1))
+
+
+def test_a_batch_of_one_account_reads_only_its_bucket_of_the_summaries(spark, rig):
+    first = [{"row_seq": number, "acc_num": str(number), "amt": 1.0} for number in range(100)]
+    rig.run(transactions.maintain_profiles, first)
+    (part,) = rig.store.paths("summaries")
+    own = spark.read.parquet(part).where("acc_num = '7'").first()["_bucket"]
+    others = [f for f in Path(part).glob("*/part-*") if f.parent.name != f"_bucket={own}"]
+    for file in others:
+        # Spoiled on purpose: reading it would fail the batch.
+        file.write_bytes(b"not Parquet")
+    rig.run(transactions.maintain_profiles, [{"row_seq": 100, "acc_num": "7", "amt": 3.0}])
+    summary = rig.store.read("summaries", spark.sql("SELECT '7' AS acc_num"))
+    assert others and rows(summary.select("amt_n", "amt_mean")) == [(2, 2.0)]
+
+
+def test_seen_rows_are_remembered_on_disk(rig):
+    rig.run(transactions.land_transactions, made_up.incoming()[:10])
+    assert list(Path(rig.output).glob("landed/checkpoint/state/**/*.changelog"))
