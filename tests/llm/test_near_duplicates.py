@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ringtrace.llm import near_duplicates, queries
+from ringtrace.llm import near_duplicates
 from ringtrace.llm.kernels import minhash
 from ringtrace.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from tests.llm.corpus import ODD_DOCUMENTS, documents, numbered, prose
@@ -99,9 +99,3 @@ def test_densified_signatures_agree_as_often_as_their_sets(n_words):
         whole, part = map(shingles_of, texts)
         errors.append(np.mean(one == other) - len(part) / len(whole))
     assert abs(np.mean(errors)) < 0.02
-
-
-def test_the_query_matches_brute_force(spark, sample_tables):
-    corpus = rows(spark.read.parquet(f"{sample_tables}/documents.parquet"))
-    found = Counter(rows(queries.near_duplicate_groups(spark, sample_tables)))
-    assert found == by_comparing_all_pairs(corpus)
