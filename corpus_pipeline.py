@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringtrace.llm import mixing, near_duplicates, packing, quality, secret_scans
-from ringtrace.llm.queries import MIX, piece_manifest
+from ringtrace.llm.queries import MIX
 from ringtrace.llm.vocabulary import word_vocabulary
 from ringtrace.queries.tables import Tables
 from ringtrace.runtime.scratch import materialize_scoped
@@ -41,8 +41,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences of 2048 tokens, and list where its pieces lie."""
-    return piece_manifest(packing.pack_documents(docs, word_vocabulary()))
+    """Pack every row into sequences of 2048 tokens; a row per piece, with its place and its ids."""
+    return packing.pieces_of(packing.pack_documents(docs, word_vocabulary()))
 
 
 STAGES = [
