@@ -26,6 +26,7 @@ SEQUENCES = """
     pieces array<struct<
         doc_id: long, row_id: long, doc_tokens: long, start: long, length: long, offset: long>>
 """
+LANE_BYTES = 64 << 20
 
 
 def pack_documents(
@@ -71,7 +72,8 @@ def pieces_of(sequences: DataFrame) -> DataFrame:
 
 def _in_lanes(texts: DataFrame, lane_documents: int) -> DataFrame:
     """One sorted partition per lane. The rows of an id that would overfill a lane are salted."""
-    lanes = max(math.ceil(texts.count() / lane_documents), 1)
+    n_docs, n_bytes = texts.selectExpr("count(*)", "coalesce(sum(octet_length(text)), 0)").first()
+    lanes = math.ceil(max(n_docs / lane_documents, n_bytes / LANE_BYTES, 1))
     crowded = materialize(texts.groupBy("doc_id").count().where(f"count > {lane_documents}"))
     salt = F.when(F.col("count").isNotNull(), F.xxhash64("text", "origin_no"))
     lane = F.pmod(F.xxhash64("doc_id", salt), F.lit(lanes)).cast("int")

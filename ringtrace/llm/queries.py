@@ -80,13 +80,9 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each part of each document lies in the training sequences of 2048 tokens."""
     docs = Tables(spark, folder).read("documents")
-    return piece_manifest(packing.pack_documents(docs, word_vocabulary()))
-
-
-def piece_manifest(sequences: DataFrame) -> DataFrame:
-    """The pieces of packed sequences, with a checksum in place of their ids."""
+    pieces = packing.pieces_of(packing.pack_documents(docs, word_vocabulary()))
     checksum = F.crc32("ids").alias("ids_crc32")
-    return packing.pieces_of(sequences).select(
+    return pieces.select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "row_id"
     )
 
