@@ -60,7 +60,7 @@ def stream_ring_ip_alerts(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     feed, output = _open(tables)
     await_all(transactions.alert_on_ring_ips(feed, tables.history(), output))
-    return transactions.read_alerts(spark, output)
+    return Store(spark, output).read("alerts")
 
 
 def stream_score_requests(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,17 +12,14 @@ from ringtrace.operators.bursts import EVENT_COLUMNS
 from ringtrace.operators.labels import label_accounts
 from ringtrace.operators.ring_analysis import ips_of_rings
 from ringtrace.operators.rings import ring_members
-from ringtrace.plans.incremental import edge_changes, profile_changes
-from ringtrace.runtime.scratch import materialize
+from ringtrace.plans.incremental import Changes, edge_changes, profile_changes
+from ringtrace.runtime.scratch import materialize, scratch_scope
 from ringtrace.settings import LINK_FAMILIES, SCORING_LINKS, LinkRules
+from ringtrace.sources.store import Append, Replace, Store
 from ringtrace.sources.transactions import clean_transactions, conform
 from ringtrace.streaming.feeds import DELIVERY_SCHEMA, Feed, without_copies
 
-ALERT_SCHEMA = (
-    "row_seq bigint, fraud_ring_id bigint, acc_num string, ip_address string, unix_time bigint,"
-    " is_member boolean"
-)
-JOIN_SALTS = 32
+_ALERT = ["row_seq", "fraud_ring_id"]
 
 
 def land_transactions(feed: Feed, folder: str) -> list[StreamingQuery]:
@@ -59,27 +56,29 @@ def maintain_edges(
 
 
 def alert_on_ring_ips(feed: Feed, history: DataFrame, folder: str) -> StreamingQuery:
-    """Append an alert for each arriving row and each known ring whose members share its IP.
+    """Append to ``alerts`` once for each arriving row and each known ring that shares its IP.
 
-    A stateful stream has no adaptive skew handling, so both lookups are salted by hand.
+    The rings' IPs and members are written to ``watchlist/`` at the start, and each micro-batch
+    looks up only its own.
     """
+    watchlist = Store(feed.spark, f"{folder}/watchlist")
+    with scratch_scope(feed.spark):
+        labels = materialize(label_accounts(history))
+        ips = ips_of_rings(history, labels).select("ip_address", "fraud_ring_id")
+        members = Replace(ring_members(labels), lookup_by=["acc_num"])
+        watchlist.commit({"ips": Replace(ips, lookup_by=["ip_address"]), "members": members})
+
+    def changes_for(store: Store, rows: DataFrame) -> Changes:
+        watched = watchlist.read("ips", rows.select("ip_address"))
+        hits = materialize(rows.join(watched, "ip_address").dropDuplicates(_ALERT))
+        members = watchlist.read("members", hits.select("acc_num"))
+        alerts = (
+            hits.join(store.lookup("alerts", hits.select(*_ALERT), like=hits), _ALERT, "left_anti")
+            .join(members.selectExpr("*", "true AS is_member"), members.columns, "left")
+            .fillna({"is_member": False})
+            .select(*_ALERT, "acc_num", "ip_address", "unix_time", "is_member")
+        )
+        return {"alerts": Append(alerts, lookup_by=_ALERT)}
 
-    def salted(table: DataFrame) -> DataFrame:
-        return materialize(table.selectExpr("*", f"explode(sequence(0, {JOIN_SALTS - 1})) AS salt"))
-
-    labels = materialize(label_accounts(history))
-    watched = salted(ips_of_rings(history, labels).select("ip_address", "fraud_ring_id"))
-    members = salted(ring_members(labels).selectExpr("*", "true AS is_member"))
-    alerts = (
-        clean_transactions(feed.transactions())
-        .selectExpr(*EVENT_COLUMNS, f"pmod(hash(row_seq), {JOIN_SALTS}) AS salt")
-        .join(watched, ["ip_address", "salt"])
-        .join(members, ["acc_num", "fraud_ring_id", "salt"], "left")
-        .fillna({"is_member": False})
-        .drop("salt")
-    )
-    return feed.append_to(without_copies(alerts, ["row_seq", "fraud_ring_id"]), folder)
-
-
-def read_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(ALERT_SCHEMA).parquet(f"{folder}/table")
+    rows = clean_transactions(feed.transactions()).select(*EVENT_COLUMNS)
+    return feed.merge_into(rows, folder, changes_for)

@@ -46,12 +46,12 @@ class Rig:
         started = job(self.feed, folder=self.output)
         await_all(*(started if isinstance(started, list) else [started]))
 
-    def run_with_stops(self, job, content, table="txn_incoming") -> None:
+    def run_with_stops(self, job, content, table="txn_incoming", setup_commits=0) -> None:
         """Three deliveries; the job dies just before one commit and just after another."""
         self.run(job, content[::3], table)
-        with pytest.raises(StreamingQueryException), stop_at_commit(1):
+        with pytest.raises(StreamingQueryException), stop_at_commit(setup_commits + 1):
             self.run(job, content[1::3], table)
-        with pytest.raises(StreamingQueryException), stop_at_commit(1, after=True):
+        with pytest.raises(StreamingQueryException), stop_at_commit(setup_commits + 1, after=True):
             self.run(job)
         self.run(job, content[2::3], table)
 
@@ -86,10 +86,8 @@ def test_rows_land_once_however_far_apart_their_copies_arrive(spark, rig, expect
 
 def test_alerts(spark, rig, odd_tables, expected):
     job = partial(transactions.alert_on_ring_ips, history=Tables(spark, odd_tables).history())
-    for part in range(2):
-        rig.run(job, made_up.incoming()[part::2])
-    alerts = transactions.read_alerts(spark, rig.output)
-    assert_same_rows(alerts, expected(streams_sql.STREAM_RING_IP_ALERTS_SQL))
+    rig.run_with_stops(job, made_up.incoming(), setup_commits=1)
+    assert_same_rows(rig.store.read("alerts"), expected(streams_sql.STREAM_RING_IP_ALERTS_SQL))
 
 
 def test_profiles(rig, expected, as_if_large):
