@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from ringtrace.functions.columns import named
 from ringtrace.kernels.traversal import local_roots
-from ringtrace.runtime.scratch import materialize, materialize_counted
+from ringtrace.runtime.scratch import materialize, materialize_counted, materialize_scoped
 from ringtrace.runtime.session import parallelism
 
 EDGES_PER_TASK = 2_000_000
@@ -44,7 +44,7 @@ def with_root(nodes: DataFrame, edges: DataFrame, key: str = "acc_num") -> DataF
 
 def with_component(accounts: DataFrame, edges: DataFrame, name: str = "component") -> DataFrame:
     """Add the smallest account of each account's component, and ``<name>_size``."""
-    rooted = materialize(with_root(accounts, edges))
+    rooted = materialize_scoped(accounts.sparkSession, lambda: with_root(accounts, edges))
     summary = named(**{name: "min(acc_num)", f"{name}_size": "count(*)"})
     return rooted.join(materialize(rooted.groupBy("root").agg(*summary)), "root").drop("root")
 

@@ -6,7 +6,7 @@ account and never form the pairs of a key.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
@@ -16,7 +16,12 @@ from ringtrace.operators.components import with_root
 from ringtrace.operators.encoding import describe_ends
 from ringtrace.operators.graph import AccountGraph, Pools
 from ringtrace.operators.links import Links, star_edges
-from ringtrace.runtime.scratch import materialize, materialize_counted, materialize_measured
+from ringtrace.runtime.scratch import (
+    materialize,
+    materialize_counted,
+    materialize_measured,
+    materialize_scoped,
+)
 from ringtrace.runtime.session import parallelism
 
 FIRST_LEVELS = 3
@@ -43,6 +48,10 @@ def nearest_sources(links: Links, sources: DataFrame) -> DataFrame:
     pieces, and each piece that fits a task is searched to its end there, so that a long chain does
     not cost a job per link. Larger pieces go through further levels.
     """
+    return materialize_scoped(sources.sparkSession, lambda: _search(links, sources))
+
+
+def _search(links: Links, sources: DataFrame) -> DataFrame:
     seats, depth, levels = link_seats(links), 0, FIRST_LEVELS
     frontier, size = materialize_counted(sources.select("acc_num", "source"))
     found = [frontier.selectExpr("*", "0 AS hops")]
@@ -121,6 +130,13 @@ def propagate(
     ``1 - damping`` of its base value plus ``damping`` of its neighbors' mean. The loop runs on
     numbered accounts and lists of receivers, so it joins a row per account, not per edge.
     """
+    iterate = partial(_iterate_risk, graph, seeds, iterations, damping)
+    return materialize_scoped(seeds.sparkSession, iterate)
+
+
+def _iterate_risk(
+    graph: AccountGraph, seeds: DataFrame, iterations: int, damping: float
+) -> DataFrame:
     accounts = materialize(
         graph.with_degree(seeds).selectExpr("*", "monotonically_increasing_id() AS node")
     )
