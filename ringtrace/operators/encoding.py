@@ -45,11 +45,14 @@ def apply_codes(
     profiles: DataFrame, codes: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``<column>_code`` for each column; null and unknown values get ``NO_CODE``."""
+    # Every join takes the whole dictionary, so Spark numbers and ships it only once.
+    entries = codes.selectExpr(*by, "concat(feature, ':', value) AS entry", "code")
     for column in columns:
-        dictionary = codes.where(f"feature = '{column}'").selectExpr(
-            *by, f"value AS {column}", f"code AS {column}_code"
+        profiles = (
+            profiles.selectExpr("*", f"concat('{column}:', {column}) AS entry")
+            .join(entries, [*by, "entry"], "left")
+            .selectExpr(*profiles.columns, f"code AS {column}_code")
         )
-        profiles = profiles.join(dictionary, [*by, column], "left")
     return profiles.fillna({f"{column}_code": NO_CODE for column in columns})
 
 

@@ -69,21 +69,28 @@ def read_report(store: Store, name: str, by: Sequence[str] = (), nested: bool =
             accounts=f"from_json(concat('[', array_join({names}, ','), ']'), 'array<string>')",
         )
     )
-    # A file may begin in the middle of the last record of the files before it.
-    last_rings = parts.groupBy("file").agg(*named(ring="max(ring)"))
-    continued = "array_max(filter(last_rings, last -> last.file < file).ring)"
+    if len(parts.inputFiles()) > 1:
+        parts = _with_continued_rings(parts)
     accounts = "flatten(sort_array(collect_list(struct(file, accounts))).accounts)"
     if nested:
         accounts = f"transform({accounts}, name -> named_struct('acc_num', name))"
     return (
-        with_totals(parts, last_rings.agg(*named(last_rings="collect_list(struct(file, ring))")))
-        .where("size(accounts) > 0")
-        .groupBy(*named(ring=f"IF(ring[0] IS NULL, {continued}, ring)"))
+        parts.where("size(accounts) > 0")
+        .groupBy("ring")
         .agg(*named(accounts=accounts))
         .select(*named(**{field: f"ring[{n}]" for n, field in enumerate(ring)}), "accounts")
     )
 
 
+def _with_continued_rings(parts: DataFrame) -> DataFrame:
+    """A file that begins within a record continues the last ``ring`` of the files before it."""
+    per_file = parts.groupBy("file").agg(*named(ring="max(ring)"))
+    last_rings = per_file.agg(*named(last_rings="collect_list(struct(file, ring))"))
+    continued = "array_max(filter(last_rings, last -> last.file < file).ring)"
+    ring = f"IF(ring[0] IS NULL, {continued}, ring) AS ring"
+    return with_totals(parts, last_rings).selectExpr("file", ring, "accounts")
+
+
 def _ends(members: DataFrame, by: Sequence[str]) -> DataFrame:
     ends = named(first_member="min(acc_num)", last_member="max(acc_num)")
     return members.groupBy(*by, "fraud_ring_id").agg(*ends)
