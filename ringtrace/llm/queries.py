@@ -15,7 +15,7 @@ from ringtrace.llm.token_counts import count_tokens, length_histogram
 from ringtrace.llm.url_filters import ALLOW, BLOCK
 from ringtrace.llm.vocabulary import word_vocabulary
 from ringtrace.queries.tables import Tables
-from ringtrace.runtime.session import small_table
+from ringtrace.runtime.session import parallelism, small_table
 
 # The crawl's policy for particular sites. It outranks the topics.
 SITE_RULES = {
@@ -34,6 +34,12 @@ QUERY_ID_STEP = 50
 MIX = {"weights": (3, 1, 2), "volume": 1.5, "max_epochs": 2}
 
 
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The table ``documents``. A lone file is dealt out, as it may hold a single row group."""
+    docs = Tables(spark, folder).read("documents")
+    return docs.repartition(parallelism(spark)) if len(docs.inputFiles()) == 1 else docs
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page may be used. ``rule`` is the deciding site rule, ``pattern`` any rule."""
     sites = [(pattern, verdict, SITE_PRIORITY) for pattern, verdict in SITE_RULES.items()]
@@ -46,16 +52,15 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts, and whether it passes rules that the labels certify per language."""
-    tables = Tables(spark, folder)
-    docs = tables.read("documents")
-    judged = quality.judge_quality(docs, quality.calibrate(docs, tables.read("labels")))
+    docs, labels = read_documents(spark, folder), Tables(spark, folder).read("labels")
+    judged = quality.judge_quality(docs, quality.calibrate(docs, labels))
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     return judged.select("doc_id", *counts, "base_failed", "kept", "failed_rules")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near copies, and whether it is the one that stays."""
-    return find_near_duplicates(Tables(spark, folder).read("documents"))
+    return find_near_duplicates(read_documents(spark, folder))
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,7 +74,7 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
         return F.array_join(each, ",")
 
     kinds = [rule.kind for rule in secret_scans.BASE_RULES]
-    return secret_scans.find_secrets(Tables(spark, folder).read("documents")).select(
+    return secret_scans.find_secrets(read_documents(spark, folder)).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
         F.sha2(spelled(of_kinds(*kinds)), 256).alias("base_sha256"),
@@ -79,7 +84,7 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each part of each document lies in the training sequences of 2048 tokens."""
-    docs = Tables(spark, folder).read("documents")
+    docs = read_documents(spark, folder)
     pieces = packing.pieces_of(packing.pack_documents(docs, word_vocabulary()))
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select(
@@ -89,7 +94,7 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """For each length in tokens: its documents, its quantile, and what it keeps as a limit."""
-    docs = Tables(spark, folder).read("documents")
+    docs = read_documents(spark, folder)
     return length_histogram(count_tokens(docs, word_vocabulary()))
 
 
@@ -111,19 +116,19 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
 
 def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place in eight shards that have nearly equal bytes."""
-    assignment = assign_shards(Tables(spark, folder).read("documents"), N_SHARDS)
+    assignment = assign_shards(read_documents(spark, folder), N_SHARDS)
     law, grown_shard = "'bytes' AS law", "int(NULL) AS grown_shard"
     return assignment.selectExpr("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best BM25 matches among all documents for the whole text of every fiftieth one."""
-    docs = Tables(spark, folder).read("documents")
+    docs = read_documents(spark, folder)
     queries = docs.where(f"doc_id % {QUERY_ID_STEP} = 0").selectExpr("doc_id AS query_id", "text")
     return search.search(search.build_index(docs), queries)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the training mix takes from each document."""
-    plan = mixing.plan_mix(Tables(spark, folder).read("documents"), **MIX)
+    plan = mixing.plan_mix(read_documents(spark, folder), **MIX)
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source")
