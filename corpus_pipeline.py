@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringtrace.llm import mixing, near_duplicates, packing, quality, secret_scans
-from ringtrace.llm.queries import MIX
+from ringtrace.llm.queries import MIX, read_documents
 from ringtrace.llm.vocabulary import word_vocabulary
 from ringtrace.queries.tables import Tables
 from ringtrace.runtime.scratch import materialize_scoped
@@ -56,7 +56,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each one's result is written as Parquet and read again."""
-    docs = Tables(spark, sf_dir).read("documents")
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize_scoped(spark, partial(stage, spark, docs, sf_dir))
     return docs
