@@ -49,14 +49,23 @@ class Template:
         markers = chain([self.begin], self.other, *(markers for _, *markers in self.roles))
         return sorted(set(markers), key=lambda control: (-len(control), control))
 
+    def pattern(self, rest: str = "{}") -> str:
+        """Matches a control string's first character, and then its other ones as ``rest`` says.
+
+        It starts with a single character class, so ordinary text is passed over quickly.
+        """
+        parts = [(re.escape(control[0]), re.escape(control[1:])) for control in self.controls]
+        endings = "|".join(f"(?<={first}){rest.format(others)}" for first, others in parts)
+        return f"[{''.join(dict(parts))}](?:{endings})"
+
     def escape_points(self, backslashes: str) -> str:
         """Matches a control string's first character, if ``backslashes`` and its rest follow."""
-        parts = [(re.escape(control[0]), re.escape(control[1:])) for control in self.controls]
-        return "|".join(f"{first}(?={backslashes}{rest})" for first, rest in parts)
+        return self.pattern(f"(?={backslashes}{{}})")
 
     def unescape(self, body: Column) -> Column:
         points = self.escape_points(r"\\+")
-        return F.regexp_replace(body, rf"({points})\\", "$1")
+        unescaped = F.regexp_replace(body, rf"({points})\\", "$1")
+        return F.when(body.contains("\\"), unescaped).otherwise(body)
 
     def opening(self, role: Column) -> Column:
         usual = _mapping({name: opener for name, opener, _ in self.roles})[role]
@@ -69,7 +78,7 @@ class Template:
 
 def parse(formatted: Column, template: Template = Template()) -> Column:
     """The turns (role, text) of a formatted conversation; null if it breaks the grammar."""
-    controls = "|".join(map(re.escape, template.controls))
+    controls = template.pattern()
     roles = _mapping({opener: role for role, opener, _ in template.roles})
     closers = _mapping(dict([template.other, *(markers for _, *markers in template.roles)]))
 
