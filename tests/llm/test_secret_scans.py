@@ -54,6 +54,7 @@ def corpus():
     chance = random.Random(5)
     texts = ["".join(chance.choices(FRAGMENTS, k=chance.randrange(14))) for _ in range(500)]
     texts += ["token=token = abcdefgh", "token=abcdefgh " * 5000]
+    texts += ["AKIA" + "X" * length for length in (11, 12)]
     return numbered(texts, -70) + ODD_DOCUMENTS
 
 
