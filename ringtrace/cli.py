@@ -64,7 +64,8 @@ def train(spark: SparkSession, options: argparse.Namespace) -> None:
         options.hidden_units, options.steps, options.learning_rate, patience=options.patience
     )
     folders = options.input, options.model, options.output
-    for row in run_training(spark, *folders, settings, RECIPES[options.features]).take(1):
+    recipe = RECIPES[options.features]
+    for row in run_training(spark, *folders, settings, recipe, options.report_file).take(1):
         print(f"training loss: {row.first_loss} -> {row.last_loss}")
     _print_tables(Store(spark, f"{options.output}/reports"))
 
@@ -72,8 +73,8 @@ def train(spark: SparkSession, options: argparse.Namespace) -> None:
 def score(spark: SparkSession, options: argparse.Namespace) -> int:
     """Score a Parquet table as one batch. Exits with 1 if only the report could be written."""
     paths = options.input, options.model, options.overrides, options.output
-    names = dict(options.column)
-    outcome = run_scoring(spark, *paths, options.model_name, options.run_id, options.frozen, names)
+    choices = options.model_name, options.run_id, options.frozen
+    outcome = run_scoring(spark, *paths, *choices, dict(options.column), options.report_file)
     _print_tables(outcome.reports)
     return int(outcome.graph_error is not None)
 
@@ -198,6 +199,8 @@ def _parser() -> argparse.ArgumentParser:
         metavar=("FIELD", "NAME"),
         help="read a transaction field from the column of this name",
     )
+    for job in (trainer, one_batch):
+        job.add_argument("--report-file", help="also overwrite this file with the ring report")
     add(backfill, paths, scorer).add_argument("into", choices=["reports", "graph", "memberships"])
     add(answer, paths, scorer)
     add(serve, paths, scorer, feed)

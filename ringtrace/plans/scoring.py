@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ringtrace.learning.inference import apply_network
 from ringtrace.operators.encoding import unscaled
+from ringtrace.operators.ordering import with_position
 from ringtrace.operators.rings import (
     apply_overrides,
     collect_rings,
@@ -27,9 +28,16 @@ from ringtrace.runtime.session import in_parallel
 from ringtrace.settings import FEATURES, SCORING_FEATURES, SCORING_LINKS
 from ringtrace.sources.models import Model, ModelError, load_model
 from ringtrace.sources.property_graph import account_tables, ring_tables
-from ringtrace.sources.reports import read_report, ring_report, write_daily_reports
+from ringtrace.sources.reports import (
+    read_report,
+    ring_report,
+    write_daily_reports,
+    write_report_file,
+)
 from ringtrace.sources.store import Append, Store
-from ringtrace.sources.transactions import clean_transactions
+from ringtrace.sources.transactions import clean_transactions, read_transactions
+
+_VERDICT = ("predicted_class", "fraud_ring_id", "fraud_score")
 
 log = logging.getLogger(__name__)
 
@@ -93,36 +101,72 @@ def run_scoring(
     run_id: str | None = None,
     frozen: bool = False,
     columns: Mapping[str, str] | None = None,
+    report_file: str | None = None,
 ) -> ScoringOutcome:
     """Score a Parquet table as one batch, append it to ``graph/`` and replace ``reports/``.
 
     Nothing is written if the model cannot be loaded. A failed graph write is logged and returned,
     and the report is written all the same. A ``run_id`` that the graph already holds is not
-    appended again. ``columns`` maps transaction fields to the table's own names.
+    appended again. ``columns`` maps transaction fields to the table's own names, and
+    ``report_file`` is overwritten with the report as a single file.
     """
     model, transactions, overrides = in_parallel(
         spark,
         lambda: load_model(spark, model_path, model_name),
-        lambda: clean_transactions(spark.read.parquet(input_path), columns=columns),
+        lambda: clean_transactions(read_transactions(spark, input_path, columns)),
         lambda: spark.read.parquet(overrides_path) if overrides_path else None,
     )
-    reports = Store(spark, f"{output_folder}/reports")
+    with scratch_scope(spark):
+        scored = score_batch(transactions, model, overrides, frozen=frozen)
+        outcome = publish_run(scored, output_folder, run_id)
+    if report_file:
+        write_report_file(outcome.reports, "rings", report_file)
+    return outcome
+
+
+def score_files(
+    spark: SparkSession,
+    folder: str,
+    model: Model,
+    overrides: DataFrame | None,
+    output_folder: str,
+    columns: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Score and publish as ``run_scoring`` does, and return each account's verdict.
 
-    def append_graph(scored: ScoredBatch) -> Exception | None:
+    ``first_row`` is the place of its first row among all rows of the folder, from 0.
+    """
+    rows = read_transactions(spark, folder, columns)
+
+    def score() -> DataFrame:
+        scored = score_batch(clean_transactions(rows), model, overrides)
+        publish_run(scored, output_folder)
+        places = with_position(rows.select("row_seq", "acc_num"), ["row_seq"], "place")
+        return (
+            scored.decisions.join(scored.batch.profiles, "acc_num")
+            .join(places.groupBy("acc_num").agg(F.min("place").alias("first_row")), "acc_num")
+            .select("acc_num", "first_row", "zip", *_VERDICT)
+        )
+
+    return materialize_scoped(spark, score)
+
+
+def publish_run(scored: ScoredBatch, folder: str, run_id: str | None = None) -> ScoringOutcome:
+    """Append a scored batch to ``graph/`` and replace ``reports/``, even if the former fails."""
+    spark = scored.batch.spark
+    reports = Store(spark, f"{folder}/reports")
+
+    def append_graph() -> Exception | None:
         try:
-            append_run(Store(spark, f"{output_folder}/graph"), scored, run_id or uuid.uuid4().hex)
+            append_run(Store(spark, f"{folder}/graph"), scored, run_id or uuid.uuid4().hex)
         except Exception as error:
-            log.exception("the graph in %s/graph was not updated", output_folder)
+            log.exception("the graph in %s/graph was not updated", folder)
             return error
         return None
 
-    with scratch_scope(spark):
-        scored = score_batch(transactions, model, overrides, frozen=frozen)
-        graph_error, _ = in_parallel(
-            spark,
-            lambda: append_graph(scored),
-            lambda: reports.commit({"rings": ring_report(scored.members)}),
-        )
+    graph_error, _ = in_parallel(
+        spark, append_graph, lambda: reports.commit({"rings": ring_report(scored.members)})
+    )
     return ScoringOutcome(read_report(reports, "rings"), reports, graph_error)
 
 

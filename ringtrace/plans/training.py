@@ -34,7 +34,7 @@ from ringtrace.settings import (
 )
 from ringtrace.sources.models import Model, load_model, save_model
 from ringtrace.sources.property_graph import account_tables, ring_tables
-from ringtrace.sources.reports import ring_report
+from ringtrace.sources.reports import ring_report, write_report_file
 from ringtrace.sources.store import Replace, Store
 
 MAX_RINGS = 30_000
@@ -150,14 +150,18 @@ def run_training(
     output_folder: str,
     settings: TrainingSettings = DEFAULT_SETTINGS,
     recipe: FeatureRecipe = TRAINING_FEATURES,
+    report_file: str | None = None,
 ) -> DataFrame:
     """Train on labeled CSV extracts, and return every account's label and predicted ring.
 
     The output folder gets ``ingest/`` with the typed and the rejected lines, ``graph/`` with the
-    property graph, and ``reports/`` with the predicted rings.
+    property graph, and ``reports/`` with the predicted rings, which also overwrite ``report_file``.
     """
     folders = input_path, model_folder, output_folder
-    return materialize_scoped(spark, lambda: _train_and_publish(spark, *folders, settings, recipe))
+    found = materialize_scoped(spark, lambda: _train_and_publish(spark, *folders, settings, recipe))
+    if report_file:
+        write_report_file(Store(spark, f"{output_folder}/reports"), "rings", report_file)
+    return found
 
 
 def _train_and_publish(

@@ -20,6 +20,7 @@ from ringtrace.plans.scoring import run_scoring, score_days, score_requests
 from ringtrace.queries.tables import CURRENT_MODEL, PREVIOUS_MODEL, Tables
 from ringtrace.runtime.scratch import materialize
 from ringtrace.runtime.session import in_parallel
+from ringtrace.sources.csv_extracts import read_lines
 
 REVIEW_QUEUE_LENGTH = 100
 
@@ -31,6 +32,15 @@ def score_rings(spark: SparkSession, folder: str) -> DataFrame:
     return run_scoring(spark, *inputs, tables.new_folder("scoring"), CURRENT_MODEL).rings
 
 
+def ring_report_file(spark: SparkSession, folder: str) -> DataFrame:
+    """The numbered lines of the scoring job's single result file."""
+    tables = Tables(spark, folder)
+    inputs = map(tables.path, ("txn_incoming", "model_weights", "ring_overrides"))
+    output = tables.new_folder("scoring")
+    run_scoring(spark, *inputs, output, CURRENT_MODEL, report_file=f"{output}/rings.json")
+    return read_lines(spark, f"{output}/rings.json").select("line_no", "line")
+
+
 def score_each_request(spark: SparkSession, folder: str) -> DataFrame:
     """The rings of every submitted request, each scored on its own graph."""
     tables = Tables(spark, folder)

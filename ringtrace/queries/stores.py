@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from ringtrace.plans.incremental import (
     stored_edges,
     stored_profiles,
 )
+from ringtrace.plans.rescoring import update_predictions
 from ringtrace.plans.training import replace_graph
 from ringtrace.queries.tables import Tables
 from ringtrace.settings import TRAINING_FEATURES, TRAINING_LINKS
@@ -96,6 +98,24 @@ def edges_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     return stored_edges(store).selectExpr("src", "dst", is_new)
 
 
+def rescore_after_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Every account's stored prediction on the lifetime graph, before and after the latest day."""
+    tables = Tables(spark, folder)
+    store, history, incoming = tables.new_store("predictions"), tables.history(), tables.incoming()
+    model = replace(tables.model(), encoder=Batch(history, TRAINING_LINKS).encoder)
+    latest = tables.read("txn_incoming").agg(F.max("batch_date")).first()[0]
+    is_latest = F.coalesce(F.col("batch_date") == F.lit(latest), F.lit(False))
+    history_first = F.expr("named_struct('source', int(batch_date IS NOT NULL), 'row', row_seq)")
+    lifetime = history.unionByName(incoming, True).withColumn("row_seq", history_first)
+
+    accounts = lifetime.groupBy("acc_num").agg(F.bool_or(is_latest).alias("in_delivery"))
+    for stage, rows in (("before", lifetime.where(~is_latest)), ("after", lifetime)):
+        update_predictions(store, f"{stage} {latest}", rows, model)
+        stored = store.read("predictions").toDF("acc_num", f"class_{stage}", f"score_{stage}")
+        accounts = accounts.join(stored, "acc_num", "left")
+    return accounts
+
+
 def _export_scored_batch(tables: Tables, without: Collection[str] = ()) -> Store:
     store, graph = tables.new_store("bulk-load"), tables.scored().graph_tables()
     needed = {name: rows for name, rows in graph.items() if name not in without}

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from contextlib import closing
+
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
@@ -65,6 +68,15 @@ class SharedPath:
         finally:
             stream.close()
 
+    def overwrite_with(self, parts: Sequence[SharedPath], trim: int = 0) -> None:
+        """Make this file the parts one after another, without the last ``trim`` bytes."""
+        copy = getattr(self._spark._jvm, "org.apache.commons.io.IOUtils").copyLarge
+        remaining = sum(part._system.getFileStatus(part._path).getLen() for part in parts) - trim
+        with closing(self._system.create(self._path, True)) as target:
+            for part in parts:
+                with closing(part._system.open(part._path)) as source:
+                    remaining -= copy(source, target, 0, remaining)
+
     def rename(self, target: SharedPath) -> None:
         """Move this file to a path that must be free."""
         if target.exists() or not self._system.rename(self._path, target._path):

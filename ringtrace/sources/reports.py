@@ -15,22 +15,22 @@ from pyspark.sql import functions as F
 
 from ringtrace.functions.columns import listed, named
 from ringtrace.operators.joins import with_totals
+from ringtrace.runtime.files import SharedPath
 from ringtrace.runtime.scratch import materialize, materialize_measured
 from ringtrace.runtime.session import small_table
 from ringtrace.sources.store import Replace, Store
 
 _NO_RINGS = "[]"
 _RECORD_END = "\n  }"
+# The characters that stand for themselves or have an escape of two characters.
+_PLAIN = r"\x20-\x7E\x08\f\n\r\t"
 
 
-def ring_report(
-    members: DataFrame, by: Sequence[str] = (), nested: bool = False, single_file: bool = False
-) -> Replace:
+def ring_report(members: DataFrame, by: Sequence[str] = (), nested: bool = False) -> Replace:
     """The report on rows of (fraud_ring_id, acc_num), to be committed to a store.
 
     The integer columns ``by`` become leading fields of each record. ``nested`` wraps each account
-    in a record with the field ``acc_num``. A small report has one file; ``single_file`` has one
-    task write it at any size.
+    in a record with the field ``acc_num``.
     """
     ring = f"array({listed([*by, 'fraud_ring_id'])})"
     bounds = {"first": f"min({ring})", "last": f"max({ring})"}
@@ -40,8 +40,14 @@ def ring_report(
         return Replace(text, file_format="text")
     is_first, is_last = (F.expr(ring) == F.lit(ends[end]) for end in ("first", "last"))
     ordered = members.join(rings, [*by, "fraud_ring_id"]).orderBy(*by, "fraud_ring_id", "acc_num")
-    text = ordered.select(_lines(by, nested, is_first, is_last))
-    return Replace(text.coalesce(1) if single_file else text, file_format="text")
+    return Replace(ordered.select(_lines(by, nested, is_first, is_last)), file_format="text")
+
+
+def write_report_file(store: Store, name: str, path: str) -> None:
+    """Overwrite one file with a committed report, as a stream of bytes with no final line break."""
+    (folder,) = (SharedPath(store.spark, part) for part in store.paths(name))
+    files = [folder / file for file in folder.names() if file.startswith("part-")]
+    SharedPath(store.spark, path).overwrite_with(files, trim=1)
 
 
 def write_daily_reports(store: Store, members: DataFrame, days: Sequence[date]) -> None:
@@ -109,7 +115,20 @@ def _lines(by: Sequence[str], nested: bool, in_first_ring: Column, in_last_ring:
     return F.concat(
         F.when(account == F.col("first_member"), opening).otherwise(""),
         F.lit(before),
-        F.btrim(F.to_json(F.array(account)), F.lit("[]")),
+        _quoted(account),
         F.lit(after),
         F.when(account == F.col("last_member"), closing).otherwise(","),
     ).alias("value")
+
+
+def _quoted(text: Column) -> Column:
+    """A JSON string in pure ASCII."""
+
+    def escaped(run: Column) -> Column:
+        in_brackets = F.to_json(F.array(run))
+        code_units = F.regexp_replace(F.lower(F.hex(F.encode(run, "UTF-16BE"))), "....", r"\\u$0")
+        plain = F.substring(in_brackets, 3, F.length(in_brackets) - 4)
+        return F.when(run.rlike(f"[{_PLAIN}]"), plain).otherwise(code_units)
+
+    runs = F.regexp_extract_all(text, F.lit(f"[{_PLAIN}]+|[^{_PLAIN}]+"), 0)
+    return F.concat_ws("", F.lit('"'), F.transform(runs, escaped), F.lit('"'))

@@ -72,6 +72,17 @@ def clean_transactions(
     return conform(table, keep, columns).where("acc_num IS NOT NULL")
 
 
+def read_transactions(
+    spark: SparkSession, path: str, columns: Mapping[str, str] | None = None
+) -> DataFrame:
+    """``conform`` the Parquet files below a path. Partition folders may supply missing fields."""
+    table = spark.read.parquet(path, recursiveFileLookup=True)
+    if any((columns or {}).get(field, field) not in table.columns for field in TRANSACTION_FIELDS):
+        with suppress(AnalysisException):
+            table = spark.read.parquet(path)
+    return conform(table, columns=columns)
+
+
 def from_records(spark: SparkSession, records: Iterable[Mapping[str, object]]) -> DataFrame:
     """Clean transactions from a list of dicts; the order of the list is the input order."""
 

@@ -62,10 +62,10 @@ def test_plain_transactions_and_overrides_give_the_exact_report(spark, tmp_path)
     save_model(spark, model, Model(unflatten(np.zeros(SCORER_SHAPE.parameters), SCORER_SHAPE)))
 
     paths = f"--input {inbox} --model {model} --overrides {overrides} --output {tmp_path}"
-    assert main(f"score {paths} --column acc_num payer".split()) == 0
+    file = tmp_path / "rings.json"
+    assert main(f"score {paths} --column acc_num payer --report-file {file}".split()) == 0
     report = [{"fraud_ring_id": ring, "accounts": names} for ring, names in rings.items()]
-    written = text_of(Store(spark, tmp_path / "reports"), "rings")
-    assert written == json.dumps(report, indent=2) + "\n"
+    assert file.read_text() == json.dumps(report, indent=2)
     graph = Store(spark, tmp_path / "graph")
     first_zips = by_account(graph.read("accounts"), "zip")
     assert graph.read("related").count() == 13 and first_zips["acc101"] == first_zips["acc789"]
@@ -100,7 +100,9 @@ def test_train_then_score_from_the_command_line(spark, tables, tmp_path, capsys)
     Store(spark, output / "graph").commit({"stale": Append(spark.range(1))})
 
     command = f"train --input {extracts} --model {model} --output {output} --steps 9"
-    assert main(command.split()) == 0
+    assert main([*command.split(), "--report-file", str(output / "rings.json")]) == 0
+    report = text_of(Store(spark, output / "reports"), "rings")
+    assert (output / "rings.json").read_text() == report.removesuffix("\n")
     graph, rings = Store(spark, output / "graph"), reported(Store(spark, output / "reports"))
     assert sorted(graph.tables) == ["accounts", "in_fraud_ring", "related", "rings"]
     assert rings and {ring for ring, _ in rings} <= set(load_model(spark, str(model)).ring_ids)

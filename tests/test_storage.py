@@ -17,9 +17,9 @@ from ringtrace.runtime.session import in_parallel
 from ringtrace.settings import ModelShape, TrainingSettings
 from ringtrace.sources.models import Model, ModelError, load_model, publish_valid_models, save_model
 from ringtrace.sources.property_graph import ring_tables, without_dangling_edges
-from ringtrace.sources.reports import read_report, ring_report
+from ringtrace.sources.reports import read_report, ring_report, write_report_file
 from ringtrace.sources.store import Append, Replace, Store, Upsert
-from tests.support import assert_same_rows, rows, text_of
+from tests.support import assert_same_rows, rows
 
 MEMBERS = "fraud_ring_id bigint, acc_num string"
 RINGS = [
@@ -114,15 +114,16 @@ def test_only_valid_models_are_loaded_or_published(spark, odd_tables, tmp_path):
 @pytest.mark.parametrize("rings", [RINGS, []])
 def test_reports_are_sorted_json(spark, tmp_path, rings):
     store = Store(spark, tmp_path)
-    store.commit({"rings": ring_report(members_of(spark, rings), single_file=True)})
-    assert text_of(store, "rings") == json.dumps(rings, indent=2, ensure_ascii=False) + "\n"
-    assert len(list(Path(store.paths("rings")[0]).glob("part-*"))) == 1
+    store.commit({"rings": ring_report(members_of(spark, rings))})
+    (tmp_path / "rings.json").write_text("an earlier report")
+    write_report_file(store, "rings", str(tmp_path / "rings.json"))
+    assert (tmp_path / "rings.json").read_text() == json.dumps(rings, indent=2)
     assert_same_rows(read_report(store, "rings"), map(dict.values, rings))
 
 
 @pytest.mark.parametrize("nested", [False, True])
 def test_a_ring_that_spans_files_is_still_one_record(spark, tmp_path, nested):
-    names = sorted([*map(str, range(500)), '"fraud_ring_id": 3,\n', "\n  }", "\u2028"])
+    names = sorted([*map(str, range(500)), '"fraud_ring_id": 3,\n', "\n  }", "\u2028😀\x1f\x7f\b/"])
     rings = [RINGS[0], {"fraud_ring_id": 5, "accounts": names}, *RINGS[1:]]
     store, coalescing = Store(spark, tmp_path), "spark.sql.adaptive.coalescePartitions.enabled"
     spark.conf.set(coalescing, False)
@@ -133,7 +134,8 @@ def test_a_ring_that_spans_files_is_still_one_record(spark, tmp_path, nested):
     if nested:
         rings = [{**r, "accounts": [{"acc_num": name} for name in r["accounts"]]} for r in rings]
     assert len(list(Path(store.paths("rings")[0]).glob("part-*"))) == 4
-    assert text_of(store, "rings") == json.dumps(rings, indent=2, ensure_ascii=False) + "\n"
+    write_report_file(store, "rings", str(tmp_path / "rings.json"))
+    assert (tmp_path / "rings.json").read_text() == json.dumps(rings, indent=2)
     assert_same_rows(read_report(store, "rings", nested=nested), map(dict.values, rings))
 
 

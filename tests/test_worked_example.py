@@ -7,6 +7,7 @@ nobody.
 
 from __future__ import annotations
 
+import json
 import math
 from datetime import date
 
@@ -63,6 +64,7 @@ PARTLY_SCALED = scaled(PROFILES)
 PARTLY_SCALED[:, [2, 3, 9]] = PROFILES[:, [2, 3, 9]]
 PARTLY_SCALED[:, 4] = [100, 100, 100, 200, 300]
 EVEN, SCORE_C, SCORE_D = (score_of(excess / 500**0.5) for excess in (0, 10, 30))
+REPORT = [{"fraud_ring_id": 1, "accounts": ["a", "c", "d"]}]
 
 EXPECTED = {
     accounts.training_features: list(zip("abcde", PARTLY_SCALED.tolist())),
@@ -125,6 +127,11 @@ EXPECTED = {
         (2, 1, "c", 60.0, 1, "i1"),
         (3, 1, "d", 80.0, 1, "i1"),
     ],
+    scores.ring_report_file: list(enumerate(json.dumps(REPORT, indent=2).splitlines(), 1)),
+    training.alert_threshold_curve: [
+        (9999, 2, 1, 1, 0.5, 1 / 3, 0.5),
+        (46, 5, 3, 2, 0.6, 1.0, 1.0),
+    ],
     training.model_confusion: [
         (0, 0, 1, 0.5, 1 / 3),
         (0, 1, 1, 0.5, 0.5),
@@ -185,6 +192,19 @@ def test_a_newcomer_is_measured_against_the_history(spark, tmp_path):
     assert_same_rows(accounts.feature_drift(spark, folder), drift)
 
 
+def test_a_delivery_changes_old_predictions_and_adds_new_ones(spark, tmp_path):
+    folder = write_example(tmp_path, [(name, "t", 140, "NY", "9", 5, 0, name) for name in "ax"])
+    expected = [
+        ("a", True, 0, EVEN, 1, SCORE_C),
+        ("b", False, 0, EVEN, 0, EVEN),
+        ("c", False, 1, SCORE_C, 1, SCORE_C),
+        ("d", False, 1, SCORE_D, 1, SCORE_D),
+        ("e", False, 0, EVEN, 0, EVEN),
+        ("x", True, None, None, 1, score_of(90 / 500**0.5)),
+    ]
+    assert_same_rows(stores.rescore_after_delivery(spark, folder), expected)
+
+
 def test_a_skipped_key_is_written_with_its_accounts(spark, tables, tmp_path):
     store = Store(spark, tmp_path)
     graph = graph_without_crowded_keys(store, find_links(tables.history(), TRAINING_LINKS), 3)
