@@ -35,6 +35,13 @@ def matches(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
+def words_in(text: Column) -> Column:
+    """The matches of ``WORD``, found without a regular expression."""
+    for blank in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(blank), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
+
+
 def indexes(count: Column) -> Column:
     """0, 1, ... below ``count``; none if that isn't positive."""
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())

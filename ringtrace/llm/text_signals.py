@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ringtrace.llm.expressions import WORD, array_sum, indexes, let, matches
+from ringtrace.llm.expressions import WORD, array_sum, indexes, let, words_in
 
 SYMBOLS = "#*$%&|<>"
 WINDOW_WORDS = 5
+PLACE_BITS = 31
 
 
 def text_counts(text: Column) -> Column:
@@ -22,48 +25,48 @@ def text_counts(text: Column) -> Column:
     ``n_letters``        letters of any script with their marks, and ``n_capitals`` among them
     """
 
-    def length_without(pattern: str) -> Column:
-        return F.length(F.regexp_replace(text, pattern, ""))
-
-    def counts(words: Column) -> Column:
+    def counts(words: Column, characters: Column) -> Column:
         lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
         fields = {
             "n_words": F.size(words),
-            "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": length_without(f"[^{SYMBOLS}]+"),
+            "word_chars": characters.all,
+            "n_symbols": characters.symbols,
             "n_dup_lines": let(lines, _surplus),
             "n_repeat_words": _repeated_words(words),
-            "n_letters": length_without(r"[^\p{L}\p{M}]+"),
-            "n_capitals": length_without(r"\P{Lu}+"),
+            "n_letters": characters.all - characters.non_letters,
+            "n_capitals": characters.capitals,
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in fields.items()))
 
-    return let(matches(text, WORD), counts)
+    def of_words(words: Column) -> Column:
+        return let(let(F.concat_ws("", words), _characters), lambda found: counts(words, found))
 
+    return let(words_in(text), of_words)
 
-def _surplus(values: Column) -> Column:
-    return F.size(values) - F.size(F.array_distinct(values))
 
+def _characters(text: Column) -> Column:
+    """Characters by class. One pass removes a to z, which leaves little for the other patterns."""
 
-def _repeated_words(words: Column) -> Column:
-    """Texts whose windows all hash differently have none; the others' windows are compared."""
+    def classify(rest: Column) -> Column:
+        others = {"symbols": f"[^{SYMBOLS}]", "non_letters": r"[\p{L}\p{M}]", "capitals": r"\P{Lu}"}
+        left = {name: F.regexp_replace(rest, f"{other}+", "") for name, other in others.items()}
+        return F.struct(*(F.length(x).alias(name) for name, x in {"all": text, **left}.items()))
 
-    def windows(items: Column, combine) -> Column:
-        firsts = indexes(F.size(items) - (WINDOW_WORDS - 1))
-        places = range(WINDOW_WORDS)
-        return F.transform(firsts, lambda first: combine(first, [items[first + n] for n in places]))
+    return let(F.regexp_replace(text, "[a-z]+", ""), classify)
 
-    def hashed(_: Column, items: list[Column]) -> Column:
-        return F.xxhash64(*items)
 
-    def spelled(first: Column, items: list[Column]) -> Column:
-        return F.struct(F.concat_ws(" ", *items).alias("words"), first.alias("first"))
+def _surplus(values: Column) -> Column:
+    return F.size(values) - F.size(F.array_distinct(values))
+
+
+def _repeated_words(words: Column) -> Column:
+    """Only windows whose hashes recur are spelled out, and their words then decide."""
 
-    def repeated_firsts(ordered: Column) -> Column:
-        def has_twin(window: Column, place: Column) -> Column:
-            return window.words.isin(*(F.get(ordered, place + step).words for step in (-1, 1)))
+    def window(first: Column) -> list[Column]:
+        return [words[first], *(words[first + n] for n in range(1, WINDOW_WORDS))]
 
-        return F.sort_array(F.filter(ordered, has_twin)["first"])
+    def spelled(first: Column) -> Column:
+        return F.struct(F.concat_ws(" ", *window(first)).alias("words"), first.alias("first"))
 
     def covered(firsts: Column) -> Column:
         def newly_covered(first: Column, place: Column) -> Column:
@@ -71,5 +74,33 @@ def _repeated_words(words: Column) -> Column:
 
         return array_sum(F.transform(firsts, newly_covered))
 
-    exact = let(let(F.sort_array(windows(words, spelled)), repeated_firsts), covered)
-    return F.when(let(windows(words, hashed), _surplus) > 0, exact).otherwise(0)
+    def count(hashes: Column) -> Column:
+        suspects = F.transform(_places_of_recurring(hashes), spelled)
+        firsts = F.sort_array(_with_twins(suspects, lambda suspect: suspect.words)["first"])
+        return F.when(_surplus(hashes) > 0, let(firsts, covered)).otherwise(0)
+
+    all_firsts = indexes(F.size(words) - (WINDOW_WORDS - 1))
+    return let(F.transform(all_firsts, lambda first: F.xxhash64(*window(first))), count)
+
+
+def _places_of_recurring(hashes: Column) -> Column:
+    """The indexes of all hashes that recur, and rarely of others.
+
+    Half of a hash and its index share one number, as numbers sort much faster than structs.
+    """
+    keys = F.transform(hashes, lambda value, place: F.shiftleft(value, PLACE_BITS) + place)
+    twins = _with_twins(keys, lambda key: F.shiftright(key, PLACE_BITS))
+    return F.transform(twins, lambda key: key.bitwiseAND((1 << PLACE_BITS) - 1).cast("int"))
+
+
+def _with_twins(items: Column, leading_part: Callable[[Column], Column]) -> Column:
+    """The items that agree with another in the part by which they sort first."""
+
+    def keep(ordered: Column) -> Column:
+        def has_twin(item: Column, place: Column) -> Column:
+            before, after = (leading_part(F.get(ordered, place + step)) for step in (-1, 1))
+            return (leading_part(item) == before) | (leading_part(item) == after)
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(items), keep)
