@@ -77,8 +77,7 @@ def with_position(
     columns = table.columns
     table, size = materialize_counted(table.withColumn("slice", F.lit(0)))
     earlier = F.lit(0)
-    if size > SLICE_ROWS:
-        cuts = sample_cuts(table, order, within)
+    if size > SLICE_ROWS and (cuts := sample_cuts(table, order, within)).count:
         table = cuts.assign(table)
         earlier = _rows_in_earlier_slices(table, cuts, within)
     place = F.row_number().over(Window.partitionBy(*within, "slice").orderBy(*order))

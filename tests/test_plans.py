@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from ringtrace.operators import ordering
 from ringtrace.queries import accounts, links, scores, structure, training
 from tests.support import run_all, tiny_limits
 
@@ -70,3 +71,12 @@ def test_every_window_is_partitioned(plans):
 def test_scans_read_only_the_needed_columns_and_rows(plans):
     assert "memo" not in plans
     assert "IsNotNull(acc_num)" in plans
+
+
+def test_numbering_keeps_its_slices_when_the_sample_gives_no_cut(spark, monkeypatch):
+    no_cuts = ordering.sample_cuts(spark.range(0), ["id"])
+    monkeypatch.setattr(ordering, "SLICE_ROWS", 2)
+    monkeypatch.setattr(ordering, "sample_cuts", lambda *_: no_cuts)
+    numbered = ordering.with_position(spark.range(3), ["id"], "place")
+    assert "SinglePartition" not in plan_of(numbered)
+    assert sorted(map(tuple, numbered.collect())) == [(0, 0), (1, 1), (2, 2)]
