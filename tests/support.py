@@ -32,6 +32,7 @@ TINY_LIMITS = {
     "learning.objective.MAX_BLOCK_LOAD": 40,
     "learning.objective.BLOCKS_PER_TASK": 3,
     "learning.objective.REDUCE_FAN_IN": 2,
+    "learning.objective.MAX_TABLED_POOLS": 2,
     "learning.similarity.MAX_CELL_ACCOUNTS": 32,
     "learning.similarity.MEMBERS_PER_TASK": 25,
     "sources.store.FOLDED_PARTS": 2,
