@@ -1,7 +1,15 @@
-"""Densely linked communities, by modularity-raising moves (Blondel et al., 2008)."""
+"""Densely linked communities, by modularity-raising moves (Blondel et al., 2008).
+
+Sweeps work on numbered accounts. Edges and memberships are cached where their source's *page*, a
+run of numbers, lies, so only labels travel to them. Accounts of one key get adjacent numbers, and
+most of what they send is therefore combined before any shuffle.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 from fractions import Fraction
 from itertools import count
 
@@ -9,9 +17,11 @@ from pyspark.sql import DataFrame
 
 from ringtrace.functions.columns import named
 from ringtrace.operators.components import with_component
+from ringtrace.operators.encoding import describe_ends
 from ringtrace.operators.graph import AccountGraph
 from ringtrace.operators.links import Links, both_directions
-from ringtrace.operators.ordering import top_per_group
+from ringtrace.operators.ordering import top_per_group, with_position
+from ringtrace.operators.traversal import numbered_pools
 from ringtrace.runtime.scratch import materialize, materialize_measured, materialize_scoped
 from ringtrace.settings import SEED
 
@@ -19,6 +29,18 @@ from ringtrace.settings import SEED
 NOMINEES_PER_KEY = 3
 CANDIDATES = 6
 MIN_MODULARITY_GAIN = Fraction(1, 1000)
+PAGE_ACCOUNTS = 256
+
+
+@dataclass(frozen=True)
+class _Routes:
+    """The numbered graph. In the first three tables, ``page`` and ``line`` locate the source."""
+
+    edges: DataFrame
+    bursts: DataFrame
+    to_keys: DataFrame
+    from_keys: DataFrame
+    pooled: AccountGraph | None
 
 
 def find_communities(accounts: DataFrame, links: Links, graph: AccountGraph) -> DataFrame:
@@ -32,61 +54,110 @@ def find_communities(accounts: DataFrame, links: Links, graph: AccountGraph) ->
     graph = graph.without_loops()
 
     def settle() -> DataFrame:
-        state, total_volume = _by_largest_key(accounts, links, graph)
-        best, best_modularity = state, Fraction(-1)
-        for sweep in count() if total_volume else ():
-            moved, modularity = _sweep(state, links, graph, total_volume, sweep)
-            if sweep % 2 == 0:
-                if modularity < best_modularity + MIN_MODULARITY_GAIN:
-                    return state if modularity > best_modularity else best
-                best, best_modularity = state, modularity
-            state = moved
-        return state
+        sizes = links.key_sizes().selectExpr("*", "monotonically_increasing_id() AS key_no")
+        seats = links.members.join(materialize(sizes), links.key)
+        nodes = _by_largest_key(accounts, seats)
+        with _cached_routes(nodes, seats, links, graph) as routes:
+            return _settle(nodes, routes).selectExpr("name AS acc_num", "neighbors", "label")
 
     state = materialize_scoped(accounts.sparkSession, settle)
     inner_edges = links.among(state, same=["label"]).spanning_edges()
     return with_component(state.drop("label"), inner_edges, "community")
 
 
-def _by_largest_key(
-    accounts: DataFrame, links: Links, graph: AccountGraph
-) -> tuple[DataFrame, int]:
-    """The first (acc_num, neighbors, label) of each account, and the sum of ``neighbors``."""
-    largest_key = (
-        links.members.join(materialize(links.key_sizes()), links.key)
-        .selectExpr("acc_num", "accounts", "xxhash64(key_type, key_value) AS label")
-        .groupBy("acc_num")
-        .agg(*named(label="max_by(label, struct(accounts, label))"))
+def _by_largest_key(accounts: DataFrame, seats: DataFrame) -> DataFrame:
+    """Each account's ``node``, its first ``label`` and the ``lone_keys`` that it has to itself."""
+    lot = "xxhash64(key_type, key_value)"
+    largest_key = seats.groupBy("acc_num").agg(
+        *named(lot=f"max_by({lot}, struct(accounts, {lot}))", lone_keys="count_if(accounts = 1)")
+    )
+    drawn = accounts.join(largest_key, "acc_num", "left").selectExpr(
+        "acc_num", "coalesce(lot, xxhash64(acc_num)) AS lot", "coalesce(lone_keys, 0) AS lone_keys"
+    )
+    nodes = materialize(with_position(drawn, ["lot", "acc_num"], "node"))
+    labels = nodes.groupBy("lot").agg(*named(label="min(node)"))
+    return materialize(nodes.join(labels, "lot").drop("lot"))
+
+
+@contextmanager
+def _cached_routes(
+    nodes: DataFrame, seats: DataFrame, links: Links, graph: AccountGraph
+) -> Iterator[_Routes]:
+    numbers = nodes.select("acc_num", "node")
+
+    def by_page(table: DataFrame, source: str, *columns: str) -> DataFrame:
+        place = f"{source} DIV {PAGE_ACCOUNTS} AS page", f"int({source} % {PAGE_ACCOUNTS}) AS line"
+        return table.selectExpr(*place, *columns).repartition("page")
+
+    shared = seats.where("accounts > 1").join(numbers, "acc_num")
+    shared = materialize(shared.selectExpr("key_no", "acc_num AS name", "node AS acc_num"))
+    partners = describe_ends(both_directions(links.bursts), numbers)
+    tables = (
+        by_page(describe_ends(graph.direct, numbers), "src_node", "dst_node AS acc_num"),
+        by_page(partners, "src_node", "dst_node AS acc_num", "dst AS name"),
+        by_page(shared, "acc_num", "key_no"),
     )
+    try:
+        yield _Routes(*(t.persist() for t in tables), shared, numbered_pools(graph, numbers))
+    finally:
+        for table in tables:
+            table.unpersist()
+
+
+def _settle(nodes: DataFrame, routes: _Routes) -> DataFrame:
+    """The state in which the sweeps end. Its ``acc_num`` is the number, and ``name`` the key."""
+    state = nodes.selectExpr("acc_num AS name", "node AS acc_num", "lone_keys", "label")
+    ends = routes.edges.selectExpr("acc_num", "1L AS neighbors")
+    if routes.pooled:
+        ends = ends.union(routes.pooled.neighbor_sums(state).select(*ends.columns))
+    degrees = ends.groupBy("acc_num").agg(*named(neighbors="sum(neighbors)"))
     state, totals = materialize_measured(
-        graph.with_degree(accounts.select("acc_num"), "neighbors")
-        .join(largest_key, "acc_num", "left")
-        .selectExpr("acc_num", "neighbors", "coalesce(label, xxhash64(acc_num)) AS label"),
-        volume="sum(neighbors)",
+        state.join(degrees, "acc_num", "left").fillna({"neighbors": 0}), volume="sum(neighbors)"
     )
-    return state, totals["volume"]
+    best, best_modularity = state, Fraction(-1)
+    for sweep in count() if totals["volume"] else ():
+        moved, modularity = _sweep(state, routes, totals["volume"], sweep)
+        if sweep % 2 == 0:
+            if modularity < best_modularity + MIN_MODULARITY_GAIN:
+                return state if modularity > best_modularity else best
+            best, best_modularity = state, modularity
+        state = moved
+    return state
 
 
 def _sweep(
-    state: DataFrame, links: Links, graph: AccountGraph, total_volume: int, sweep: int
+    state: DataFrame, routes: _Routes, total_volume: int, sweep: int
 ) -> tuple[DataFrame, Fraction]:
     """The state after one sweep, and the exact modularity before it."""
-    in_turn = f"pmod(xxhash64({SEED}, {sweep // 2}, acc_num), 2) = {sweep % 2}"
+    in_turn = f"pmod(xxhash64({SEED}, {sweep // 2}, name), 2) = {sweep % 2}"
     own = state.select("acc_num", "label")
-    choices = materialize(_candidates(own, links).where(in_turn).union(own).distinct())
-    ties = graph.neighbor_sums(own, per=["label"], wanted=choices)
+    pages = own.groupBy(*named(page=f"acc_num DIV {PAGE_ACCOUNTS}")).agg(
+        *named(labels="sort_array(collect_list(struct(acc_num, label))).label")
+    )
+    choices = _candidates(state, pages, routes, in_turn).union(own)
+    heard = _with_source_label(routes.edges, pages).selectExpr("acc_num", "label", "1L AS ties")
+    if routes.pooled:
+        choices = materialize(choices.distinct())
+        pooled = routes.pooled.neighbor_sums(own, per=["label"], wanted=choices)
+        heard = heard.union(pooled.select("acc_num", "label", "neighbors"))
+    weighed = (
+        heard.selectExpr("*", "false AS is_choice")
+        .union(choices.selectExpr("*", "0L", "true"))
+        .groupBy("acc_num", "label")
+        .agg(*named(ties="sum(ties)", is_choice="any(is_choice)"))
+        .where("is_choice")
+    )
     volumes = state.groupBy("label").agg(*named(volume="sum(neighbors)"))
     others_volume = "volume - IF(label = present, neighbors, 0)"
-    gain = f"coalesce(ties, 0) - double(neighbors) * ({others_volume}) / {total_volume}"
+    gain = f"ties - double(neighbors) * ({others_volume}) / {total_volume}"
     moved, sums = materialize_measured(
-        choices.join(ties.withColumnRenamed("neighbors", "ties"), ["acc_num", "label"], "left")
-        .join(volumes, "label")
+        weighed.join(volumes, "label")
         .join(state.withColumnRenamed("label", "present"), "acc_num")
-        .groupBy("acc_num", "neighbors")
+        .groupBy("acc_num", "name", "lone_keys", "neighbors")
         .agg(
             *named(
                 label=f"max_by(label, struct({gain}, label = present, label))",
-                inner_ties="max(IF(label = present, coalesce(ties, 0), 0))",
+                inner_ties="max(IF(label = present, ties, 0))",
                 inner_volume="max(IF(label = present, volume, 0))",
             )
         ),
@@ -97,17 +168,23 @@ def _sweep(
     return moved.select(*state.columns), modularity
 
 
-def _candidates(labels: DataFrame, links: Links) -> DataFrame:
+def _candidates(state: DataFrame, pages: DataFrame, routes: _Routes, in_turn: str) -> DataFrame:
     """The (acc_num, label) that most of an account's fellow members and burst partners have."""
-    on_keys = links.members.join(labels, "acc_num").groupBy(*links.key, "label").count()
-    nominees = top_per_group(on_keys, links.key, "count DESC, label", NOMINEES_PER_KEY)
-    partners = both_directions(links.bursts).join(labels.withColumnRenamed("acc_num", "src"), "src")
+    on_keys = _with_source_label(routes.to_keys, pages).groupBy("key_no", "label").count()
+    nominees = top_per_group(on_keys, ["key_no"], "count DESC, label", NOMINEES_PER_KEY)
+    partners = _with_source_label(routes.bursts.where(in_turn), pages)
     support = (
-        links.members.join(nominees, links.key)
+        routes.from_keys.where(in_turn)
+        .join(nominees, "key_no")
         .select("acc_num", "label", "count")
-        .union(partners.selectExpr("dst", "label", "1L"))
+        .union(partners.selectExpr("acc_num", "label", "1L"))
+        .union(state.where(f"lone_keys > 0 AND {in_turn}").select("acc_num", "label", "lone_keys"))
         .groupBy("acc_num", "label")
         .agg(*named(support="sum(count)"))
     )
     best = top_per_group(support, ["acc_num"], "support DESC, label", CANDIDATES)
     return best.select("acc_num", "label")
+
+
+def _with_source_label(routes: DataFrame, pages: DataFrame) -> DataFrame:
+    return routes.join(pages.hint("shuffle_hash"), "page").selectExpr("*", "labels[line] AS label")

@@ -140,7 +140,7 @@ def _iterate_risk(
     accounts = materialize(
         graph.with_degree(seeds).selectExpr("*", "monotonically_increasing_id() AS node")
     )
-    fans, pooled = _receiver_lists(graph, accounts), _numbered_pools(graph, accounts)
+    fans, pooled = _receiver_lists(graph, accounts), numbered_pools(graph, accounts)
     nodes = accounts.selectExpr("node AS acc_num", "degree", "double(is_seed) AS base")
     mean = "coalesce(try_divide(greatest(sum(risk), 0D), max(degree)), 0D)"
     update = named(risk=f"least({1 - damping!r}D * max(base) + {damping!r}D * {mean}, 1D)")
@@ -167,7 +167,7 @@ def _receiver_lists(graph: AccountGraph, accounts: DataFrame) -> DataFrame:
     )
 
 
-def _numbered_pools(graph: AccountGraph, accounts: DataFrame) -> AccountGraph | None:
+def numbered_pools(graph: AccountGraph, accounts: DataFrame) -> AccountGraph | None:
     """The pooled part of a graph in node numbers, if it has one."""
     if graph.pools is None:
         return None
