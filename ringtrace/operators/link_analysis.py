@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from ringtrace.functions.columns import named
-from ringtrace.operators.graph import AccountGraph, build_graph
+from ringtrace.functions.columns import listed, named
+from ringtrace.operators.encoding import describe_ends
+from ringtrace.operators.graph import AccountGraph, build_graph, crowded_keys
 from ringtrace.operators.joins import with_totals
-from ringtrace.operators.links import LINK_KEYS, find_links, in_each_variant
+from ringtrace.operators.links import LINK_KEYS, PAIR, Links, find_links, in_each_variant
 from ringtrace.operators.profiles import key_counts
-from ringtrace.runtime.scratch import materialize
+from ringtrace.runtime.scratch import materialize, materialize_counted, materialize_measured
 from ringtrace.runtime.session import small_table
 from ringtrace.settings import SCORING_LINKS, TRAINING_LINKS, LinkRules
 
@@ -63,32 +64,39 @@ def sweep_thresholds(
 ) -> DataFrame:
     """The size and purity of the graph under each of several rules.
 
-    Links are found once, under the loosest rules; the stricter graphs are selections of them.
+    Links are found once, under the loosest rules, and each pair is listed once with its strongest
+    evidence, which decides in which graphs it lies. Pairs of two accounts that are both on crowded
+    keys are not listed, but counted on the pooled graphs of just those accounts.
     """
     loosest = LinkRules(min(r.min_txns for r in grid), max(r.max_gap_s for r in grid))
     selections = {
-        str(index): (f"n_txns >= {rules.min_txns}", f"min_gap_s < {rules.max_gap_s}")
+        f"rules_{index}": (f"n_txns >= {rules.min_txns}", f"min_gap_s < {rules.max_gap_s}")
         for index, rules in enumerate(grid)
     }
-    graph = build_graph(find_links(transactions, loosest).variants(selections))
-    settings = small_table(
-        transactions.sparkSession,
-        [(name, rules.min_txns, rules.max_gap_s) for name, rules in zip(selections, grid)],
-        "variant string, min_txns int, max_gap_s int",
+    holds = {name: f"({' OR '.join(conditions)})" for name, conditions in selections.items()}
+    links = find_links(transactions, loosest)
+    crowded, any_crowded = materialize_counted(crowded_keys(links))
+    in_crowds = links.members.join(crowded, _KEY).selectExpr("acc_num", "true AS in_crowd")
+    accounts = materialize(
+        labels.join(in_crowds.distinct(), "acc_num", "left").fillna({"in_crowd": False})
     )
-    accounts = in_each_variant(labels, selections)
-    members, others = accounts.where("fraud_ring_id != 0"), graph.without_loops()
-    measures = (
-        others.neighbor_sums(accounts)
-        .groupBy("variant")
-        .agg(*named(ends="sum(neighbors)", linked="count(*)", max_neighbors="max(neighbors)")),
-        others.neighbor_sums(members, per=["fraud_ring_id"], wanted=members)
-        .groupBy("variant")
-        .agg(*named(ring_ends="sum(neighbors)")),
-        graph.direct.where("src = dst").groupBy("variant").agg(*named(self_loops="count(*)")),
+    pairs, loops = materialize_measured(
+        _strongest_evidence(links, crowded, accounts),
+        **{name: f"count_if(acc_a = acc_b AND {linked})" for name, linked in holds.items()},
     )
-    for measure in measures:
-        settings = settings.join(measure, "variant", "left")
+    degrees = _listed_degrees(pairs, holds)
+    if any_crowded:
+        degrees = degrees.union(_crowd_degrees(links, accounts.where("in_crowd"), selections))
+    sums = named(**{name: f"sum({name})" for name in degrees.columns[1:]})
+    measures = listed(f"'{n}', sum({n}), count_if({n} > 0), max({n}), sum({n}_ring)" for n in holds)
+    columns = "variant, ends, linked, max_neighbors, ring_ends"
+    per_account = degrees.groupBy("acc_num").agg(*sums)
+    measured = per_account.selectExpr(f"stack({len(holds)}, {measures}) AS ({columns})")
+    settings = small_table(
+        transactions.sparkSession,
+        [(name, rules.min_txns, rules.max_gap_s, loops[name]) for name, rules in zip(holds, grid)],
+        "variant string, min_txns int, max_gap_s int, self_loops bigint",
+    ).join(measured, "variant", "left")
     return with_totals(settings.fillna(0), labels.agg(*named(everyone="count(*)"))).selectExpr(
         "min_txns",
         "max_gap_s",
@@ -100,6 +108,63 @@ def sweep_thresholds(
     )
 
 
+def _strongest_evidence(links: Links, crowded: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Pairs and self-loops, with the most ``n_txns`` that both have on a key and ``min_gap_s``."""
+    ends = accounts.selectExpr("acc_num", "struct(acc_num, fraud_ring_id, in_crowd) AS who")
+    on_keys = (
+        links.without_keys(crowded)
+        .members.join(ends, "acc_num")
+        .groupBy(*_KEY)
+        .agg(*named(members="collect_list(struct(who, n_txns))"))
+        .selectExpr("members", "inline(members) AS (a, a_txns)")
+        .selectExpr("a", "a_txns", "inline(members) AS (b, b_txns)")
+        .where("a.acc_num < b.acc_num")
+        .selectExpr("a", "b", "least(a_txns, b_txns) AS n_txns")
+    )
+    bursts = links.bursts.withColumnsRenamed({"acc_a": "src", "acc_b": "dst"})
+    bursts = describe_ends(bursts, ends).selectExpr("src_who AS a", "dst_who AS b", "min_gap_s")
+    pair = named(
+        acc_a="a.acc_num",
+        acc_b="b.acc_num",
+        same_ring="a.fraud_ring_id != 0 AND a.fraud_ring_id = b.fraud_ring_id",
+    )
+    loops = links.members.where("n_rows > 1")
+    return (
+        on_keys.unionByName(bursts, allowMissingColumns=True)
+        .where("a.acc_num = b.acc_num OR NOT (a.in_crowd AND b.in_crowd)")
+        .select(*pair, "n_txns", "min_gap_s")
+        .union(loops.selectExpr("acc_num", "acc_num", "false", "n_txns", "NULL"))
+        .groupBy(*PAIR)
+        .agg(*named(same_ring="any(same_ring)", n_txns="max(n_txns)", min_gap_s="min(min_gap_s)"))
+    )
+
+
+def _listed_degrees(pairs: DataFrame, holds: Mapping[str, str]) -> DataFrame:
+    """For each end of a pair and each graph: whether it adds a neighbor, and one of its ring."""
+    counts = {}
+    for name, linked in holds.items():
+        counts[name] = f"IF({linked}, 1L, 0L)"
+        counts[f"{name}_ring"] = f"IF({linked} AND same_ring, 1L, 0L)"
+    ends = pairs.where("acc_a != acc_b").selectExpr("*", "explode(array(acc_a, acc_b)) AS acc_num")
+    return ends.select("acc_num", *named(**counts))
+
+
+def _crowd_degrees(
+    links: Links, crowd: DataFrame, selections: Mapping[str, tuple[str, str]]
+) -> DataFrame:
+    """The same columns for the neighbors that the accounts of ``crowd`` have among each other."""
+    graph = build_graph(links.among(crowd.select("acc_num")).variants(selections)).without_loops()
+    accounts = in_each_variant(crowd, selections)
+    members = accounts.where("fraud_ring_id != 0")
+    in_rings = graph.neighbor_sums(members, per=["fraud_ring_id"], wanted=members)
+    counts = []
+    for name in selections:
+        for ring in ("IS NULL", "IS NOT NULL"):
+            counts.append(f"IF(variant = '{name}' AND fraud_ring_id {ring}, neighbors, 0L)")
+    both = graph.neighbor_sums(accounts).unionByName(in_rings, allowMissingColumns=True)
+    return both.selectExpr("acc_num", *counts)
+
+
 def compare_spending(profiles: DataFrame, graph: AccountGraph) -> DataFrame:
     """Each account's mean amount beside the mean and the largest of those it is linked to.
 
