@@ -2,49 +2,113 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ringtrace.kernels.arrays import to_matrix, to_vector
+from ringtrace.kernels.arrays import positions, to_matrix, to_vector
 from ringtrace.kernels.network import Network, embed, input_width
 
+_ROWS_AT_ONCE = 1024
+_JUST_AS_NEAR = 2e-9
+
+
+class Division(NamedTuple):
+    """When a cell is small enough, its most pivots, and the copies on each of the next levels."""
+
+    max_accounts: int
+    max_pivots: int
+    copies: Sequence[int]
+
 
 def assign_to_pivots(
     members: pa.Table, pivots: pa.Table, network: Network, copies: int
 ) -> pa.Table:
-    """Put each member into the cells of its ``copies`` nearest pivots.
+    """Give each member the ``cells`` of its ``copies`` nearest pivots."""
+    pivots = pivots.sort_by("child")
+    points, centers = _embeddings(members, network), _embeddings(pivots, network)
+    lots = to_vector(members["lot"]), to_vector(pivots["lot"])
+    nearest = _nearest_pivots(points, centers, *lots, copies)
+    offsets = np.arange(len(points) + 1, dtype=np.int32) * nearest.shape[1]
+    children = pivots["child"].combine_chunks().take(nearest.ravel())
+    cells = pa.ListArray.from_arrays(offsets, children)
+    return members.select(["acc_num", "inputs"]).append_column("cells", cells)
 
-    A tiny pseudo-random term breaks ties, so that equal embeddings divide among equal pivots.
+
+def nearest_in_cell(
+    members: pa.Table, spares: pa.Table, network: Network, count: int, division: Division
+) -> pa.Table:
+    """Each member's ``others`` and their ``distances``, among the members and a few spares.
+
+    The cell is divided further, by the members' ``lots`` and ``pivot_lots`` for each level. A
+    member keeps the ``count`` nearest that it meets in any part, and those that are just as near.
     """
-    members, pivots = members.select(["acc_num", "inputs", "lot"]), pivots.sort_by("child")
-    points = _embeddings(members, network)
-    mixed = to_vector(members["lot"])[:, None] * (to_vector(pivots["lot"]) | 1)
-    noise = mixed / 2.0**63 * 1e-10 * (1.0 + np.square(points).sum(axis=1, keepdims=True))
-    nearest = _smallest(_distance_order(points, _embeddings(pivots, network)) + noise, copies)
-    repeated = members.drop_columns("lot").take(np.repeat(np.arange(len(points)), nearest.shape[1]))
-    return repeated.append_column("cell", pivots["child"].take(nearest.ravel()))
-
-
-def nearest_in_cell(members: pa.Table, spares: pa.Table, network: Network, count: int) -> pa.Table:
-    """Each member's ``count`` nearest others, among the members and a few spare accounts."""
-    members = members.select(spares.column_names)
-    absent = pc.invert(pc.is_in(spares["acc_num"], members["acc_num"].combine_chunks()))
-    others = pa.concat_tables([members, spares.filter(absent).cast(members.schema)])
-    points, own = _embeddings(others, network), np.arange(len(members))
-    order = _distance_order(points[own], points)
-    order[own, own] = np.inf
-    nearest = _smallest(order, min(count, len(others) - 1))
-    rows, matches = np.repeat(own, nearest.shape[1]), nearest.ravel()
+    names = members["acc_num"].combine_chunks()
+    absent = spares.filter(pc.invert(pc.is_in(spares["acc_num"], names)))
+    everyone = members.select(spares.column_names)
+    everyone = pa.concat_tables([everyone, absent.cast(everyone.schema)])
+    points, all_names = _embeddings(everyone, network), everyone["acc_num"].combine_chunks()
+    spare_rows = positions(spares["acc_num"], all_names)
+    lots = [to_matrix(members[name], len(division.copies)).T for name in ("lots", "pivot_lots")]
+    levels = list(zip(*lots, division.copies))
+    parts = _parts(np.arange(len(names)), points, levels, division)
+    found = [matches for part in parts for matches in _search(part, spare_rows, points, count)]
+    rows, others, distances = map(np.concatenate, zip(*found))
+
+    once = np.unique(rows * len(points) + others, return_index=True)[1]
+    once = once[np.lexsort((distances[once], rows[once]))]
+    last = np.searchsorted(rows[once], rows[once]) + min(count, len(points) - 1) - 1
+    kept = once[distances[once] <= distances[once[last]] + _JUST_AS_NEAR]
+    offsets = np.searchsorted(rows[kept], np.arange(len(names) + 1)).astype(np.int32)
     return pa.table(
         {
-            "acc_num": members["acc_num"].take(rows),
-            "other_acc_num": others["acc_num"].take(matches),
-            "distance": np.linalg.norm(points[rows] - points[matches], axis=1),
+            "acc_num": names,
+            "others": pa.ListArray.from_arrays(offsets, all_names.take(others[kept])),
+            "distances": pa.ListArray.from_arrays(offsets, distances[kept]),
         }
     )
 
 
+def _parts(
+    rows: np.ndarray, points: np.ndarray, levels: list[tuple], division: Division
+) -> Iterator[np.ndarray]:
+    if len(rows) <= division.max_accounts or not levels:
+        yield rows
+        return
+    lots, pivot_lots, copies = levels[0]
+    wanted = min(len(rows) * 4 * copies // division.max_accounts, division.max_pivots)
+    pivots = rows[np.argsort(lots[rows])[:wanted]]
+    nearest = _nearest_pivots(points[rows], points[pivots], lots[rows], pivot_lots[pivots], copies)
+    for child in np.unique(nearest):
+        yield from _parts(rows[(nearest == child).any(axis=1)], points, levels[1:], division)
+
+
+def _search(
+    part: np.ndarray, spares: np.ndarray, points: np.ndarray, count: int
+) -> Iterator[tuple]:
+    """Rows of the part, their nearest others within it or among the spares, and the distances."""
+    others = np.concatenate([part, np.setdiff1d(spares, part)])
+    held = points[others]
+    for own in np.array_split(np.arange(len(part)), -(-len(part) // _ROWS_AT_ONCE)):
+        order = _distance_order(held[own], held)
+        order[np.arange(len(own)), own] = np.inf
+        nearest = _smallest(order, min(count, len(others) - 1))
+        rows, matches = np.repeat(own, nearest.shape[1]), nearest.ravel()
+        yield part[rows], others[matches], np.linalg.norm(held[rows] - held[matches], axis=1)
+
+
+def _nearest_pivots(
+    points: np.ndarray, pivots: np.ndarray, lots: np.ndarray, pivot_lots: np.ndarray, copies: int
+) -> np.ndarray:
+    """A tiny pseudo-random term breaks ties, so that equal embeddings divide among equal pivots."""
+    mixed = lots[:, None] * (pivot_lots | 1)
+    noise = mixed / 2.0**63 * 1e-10 * (1.0 + np.square(points).sum(axis=1, keepdims=True))
+    return _smallest(_distance_order(points, pivots) + noise, copies)
+
+
 def _embeddings(table: pa.Table, network: Network) -> np.ndarray:
     return embed(network, to_matrix(table["inputs"], input_width(network)))
 

@@ -2,7 +2,8 @@
 
 Accounts are divided around random pivots, level by level, until every cell is small; distances are
 only taken within a cell. On the upper levels an account joins several nearby cells, so that close
-accounts are rarely parted for good. Rows carry the 20 inputs, and tasks embed them.
+accounts are rarely parted for good. Rows carry the 20 inputs, and tasks embed them. A cell that
+fits a task is divided to the end there, so its further copies are never shuffled.
 
 One such pass finds less as the accounts grow in number, so passes with new pivots are added. The
 share of a pass's matches that were known before estimates the recall, and says when to stop.
@@ -16,8 +17,8 @@ from functools import partial, reduce
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ringtrace.functions.columns import named
-from ringtrace.kernels.nearest import assign_to_pivots, nearest_in_cell
+from ringtrace.functions.columns import listed, named
+from ringtrace.kernels.nearest import Division, assign_to_pivots, nearest_in_cell
 from ringtrace.kernels.network import Network
 from ringtrace.learning.neighborhoods import Neighborhoods
 from ringtrace.operators.ordering import top_per_group
@@ -33,8 +34,11 @@ MAX_CELL_ACCOUNTS = 1024
 MAX_PIVOTS = 1000
 MEMBERS_PER_TASK = 10_000
 COPIES_PER_LEVEL = (3, 2, 2)
+LEVELS_IN_TASK = 6
 TARGET_RECALL = 0.93
 
+_MATCHES = "acc_num string, others array<string>, distances array<double>"
+
 
 def most_similar(neighborhoods: Neighborhoods, network: Network, count: int = 5) -> DataFrame:
     """For each account ``count`` near others, with their true distance and ``match_rank``."""
@@ -42,12 +46,23 @@ def most_similar(neighborhoods: Neighborhoods, network: Network, count: int = 5)
     # Offered in every cell, so that an account in a tiny one still gets all its matches.
     spares = points.orderBy("acc_num").limit(count + 1).toArrow()
 
-    def search(members: pa.Table) -> pa.Table:
-        return nearest_in_cell(members, spares, network, count)
+    def search(members: DataFrame, seed: int, level: int) -> DataFrame:
+        levels = range(level, level + LEVELS_IN_TASK)
+        division = Division(MAX_CELL_ACCOUNTS, MAX_PIVOTS, list(map(_copies, levels)))
+        lots = named(
+            lots=f"array({listed(_lot(seed, n) for n in levels)})",
+            pivot_lots=f"array({listed(f'xxhash64({_lot(seed, n)})' for n in levels)})",
+        )
+
+        def in_cell(cell: pa.Table) -> pa.Table:
+            return nearest_in_cell(cell, spares, network, count, division)
+
+        cells = members.repartition("cell").select("*", *lots).groupBy("cell")
+        return cells.applyInArrow(in_cell, _MATCHES)
 
     def one_pass(seed: int) -> DataFrame:
-        cells = _small_cells(points, network, seed).groupBy("cell")
-        return cells.applyInArrow(search, "acc_num string, other_acc_num string, distance double")
+        levels = enumerate(_cells_for_tasks(points, network, seed))
+        return reduce(DataFrame.union, [search(cells, seed, level) for level, cells in levels])
 
     best = None
     for seed in itertools.count(SEED):
@@ -63,7 +78,12 @@ def _merge(best: DataFrame | None, found: DataFrame, count: int) -> tuple[DataFr
     """The best matches of both, how many were ``found`` now, and how many of those ``known``."""
     matches = found.selectExpr("*", "true AS found", "false AS known")
     if best is not None:
-        matches = matches.union(best.selectExpr(*found.columns, "false", "true"))
+        lists = named(others="collect_list(other_acc_num)", distances="collect_list(distance)")
+        known = best.groupBy("acc_num").agg(*lists)
+        matches = matches.union(known.selectExpr("*", "false", "true"))
+    # An account lies in few cells, so one shuffle by account serves both of the next steps.
+    each = "inline(arrays_zip(others, distances)) AS (other_acc_num, distance)"
+    matches = matches.repartition("acc_num").selectExpr("acc_num", "found", "known", each)
     merged = matches.groupBy("acc_num", "other_acc_num").agg(
         *named(distance="min(distance)", found="any(found)", known="any(known)")
     )
@@ -73,25 +93,38 @@ def _merge(best: DataFrame | None, found: DataFrame, count: int) -> tuple[DataFr
     return materialize_measured(kept, found="count_if(found)", known="count_if(found AND known)")
 
 
-def _small_cells(points: DataFrame, network: Network, seed: int) -> DataFrame:
+def _cells_for_tasks(points: DataFrame, network: Network, seed: int) -> list[DataFrame]:
+    """For each level, the members of the cells that have come to fit a task on it."""
     members, finished = points.selectExpr("*", "'' AS cell"), []
-    for level, copies in enumerate(itertools.chain(COPIES_PER_LEVEL, itertools.repeat(1))):
+    limit = max(MEMBERS_PER_TASK, MAX_CELL_ACCOUNTS)
+    for level in itertools.count():
         sizes = members.groupBy("cell").agg(*named(size="count(*)"))
-        large, remaining = materialize_counted(sizes.where(f"size > {MAX_CELL_ACCOUNTS}"))
+        large, remaining = materialize_counted(sizes.where(f"size > {limit}"))
         if not remaining:
-            return reduce(DataFrame.unionByName, finished, members)
+            return [*finished, members]
         finished.append(members.join(large, "cell", "left_anti"))
-        lot = f"xxhash64({seed}, {level}, acc_num) AS lot"
-        drawn = members.join(large, "cell").selectExpr("*", lot)
-        members = materialize(_divide(drawn, network, copies))
+        drawn = members.join(large, "cell").selectExpr("*", f"{_lot(seed, level)} AS lot")
+        divided = materialize(_divide(drawn, network, _copies(level)))
+        members = divided.selectExpr("acc_num", "inputs", "explode(cells) AS cell")
+
+
+def _copies(level: int) -> int:
+    return COPIES_PER_LEVEL[level] if level < len(COPIES_PER_LEVEL) else 1
+
+
+def _lot(seed: int, level: int) -> str:
+    return f"xxhash64({seed}, {level}, acc_num)"
 
 
 def _divide(members: DataFrame, network: Network, copies: int) -> DataFrame:
     """Give each cell enough pivots for children of a quarter of the limit, if one level can."""
     last_chunk = f"size DIV {MEMBERS_PER_TASK}"
+    wanted = f"least(size * {4 * copies} DIV {MAX_CELL_ACCOUNTS}, {MAX_PIVOTS})"
+    # Lots are uniform, so the chance that a pivot's lies above this bound is below 1e-20.
+    low_lots = members.where(f"lot / {2**64}D + 0.5D <= (2 * {wanted} + 100) / size")
     pivots = (
-        top_per_group(members, ["cell"], "lot, acc_num", MAX_PIVOTS)
-        .where(f"place <= size * {4 * copies} DIV {MAX_CELL_ACCOUNTS}")
+        top_per_group(low_lots, ["cell"], "lot, acc_num", MAX_PIVOTS)
+        .where(f"place <= {wanted}")
         .selectExpr(
             "cell",
             "inputs",
@@ -108,5 +141,5 @@ def _divide(members: DataFrame, network: Network, copies: int) -> DataFrame:
         members.selectExpr("*", f"pmod(lot, {last_chunk} + 1) AS chunk")
         .groupBy("cell", "chunk")
         .cogroup(materialize(pivots).groupBy("cell", "chunk"))
-        .applyInArrow(assign, "acc_num string, inputs array<double>, cell string")
+        .applyInArrow(assign, "acc_num string, inputs array<double>, cells array<string>")
     )
