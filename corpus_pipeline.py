@@ -42,7 +42,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every row into sequences of 2048 tokens; a row per piece, with its place and its ids."""
-    return packing.pieces_of(packing.pack_documents(docs, word_vocabulary()))
+    pieces = packing.pieces_of(packing.pack_documents(docs, word_vocabulary()))
+    return pieces.selectExpr("doc_id", "start", "length", "* EXCEPT (doc_id, start, length)")
 
 
 STAGES = [
